@@ -2,9 +2,10 @@
 
 Joins follow the reports' business keys: history to work order on the order id, organisation on the
 history row's organisation, item on the order's item and organisation, and status names in language
-``US``. Code tables (status names, transaction types, organisations, work definitions) are broadcast
-behind a row-count check; the large tables meet in shuffle joins that adaptive execution re-plans
-(broadcast when a filtered side turns out small, split partitions when a key is skewed).
+``US``. No join carries a broadcast hint: the planner broadcasts a side only when its estimated size
+is under ``spark.sql.autoBroadcastJoinThreshold`` (code tables such as status names and transaction
+types), and adaptive execution re-checks measured sizes at run time, turning a filtered side that
+proves small into a broadcast and splitting a skewed key's partition. Everything else joins by shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.temporal import DAY_FORMAT, SECOND_FORMAT, local_time_text
 from tallyworks.functions.text import upper_trim
-from tallyworks.operators.aggregates import bounded_broadcast, ordered_text
+from tallyworks.operators.aggregates import ordered_text
 from tallyworks.operators.predicates import date_window
 from tallyworks.tables import TableProvider
 
@@ -27,21 +28,18 @@ WIP_SOURCE_TYPE = 5
 
 
 def status_names(t: TableProvider, language: str = LANGUAGE) -> DataFrame:
-    """``wo_status_id``, ``wo_status_name`` in one language (a small code table, broadcast)."""
-    names = (t("wie_wo_statuses_tl").where(F.col("language") == language)
-             .select("wo_status_id", "wo_status_name"))
-    return bounded_broadcast(names)
+    """``wo_status_id``, ``wo_status_name`` in one language (a small code table)."""
+    return (t("wie_wo_statuses_tl").where(F.col("language") == language)
+            .select("wo_status_id", "wo_status_name"))
 
 
 def organisations(t: TableProvider) -> DataFrame:
-    orgs = t("inv_organization_definitions_v").select("organization_id", "organization_code", "organization_name")
-    return bounded_broadcast(orgs)
+    return t("inv_organization_definitions_v").select("organization_id", "organization_code", "organization_name")
 
 
 def work_definitions(t: TableProvider) -> DataFrame:
-    wd = t("wis_work_definitions").select("work_definition_id", "work_definition_name_id",
-                                          "work_definition_header_name")
-    return bounded_broadcast(wd)
+    return t("wis_work_definitions").select("work_definition_id", "work_definition_name_id",
+                                            "work_definition_header_name")
 
 
 def _work_orders(t: TableProvider) -> DataFrame:
@@ -168,7 +166,7 @@ def _wip_transactions(t: TableProvider, type_filter: Column | None = None) -> Da
     if type_filter is not None:
         types = types.where(type_filter)
     return (t("inv_material_txns").where(F.col("transaction_source_type_id") == WIP_SOURCE_TYPE)
-            .join(bounded_broadcast(types), "transaction_type_id"))
+            .join(types, "transaction_type_id"))
 
 
 def is_issue(name: Column) -> Column:
