@@ -68,7 +68,7 @@ def parse_or_null(col: Column, fmt: str) -> Column:
 
 def parse_date_or_null(col: Column, fmt: str = DAY_FORMAT) -> Column:
     """Text to ``date`` with one format; text that does not parse gives NULL."""
-    return F.try_to_date(col, F.lit(fmt))
+    return F.try_to_date(col, fmt)
 
 
 def parse_any_date(col: Column) -> Column:
@@ -76,8 +76,8 @@ def parse_any_date(col: Column) -> Column:
     iso = F.regexp_extract(col, r"^\s*(\d{4}-\d{2}-\d{2})", 1)
     month_first = F.regexp_extract(col, r"^\s*(\d{1,2}/\d{1,2}/\d{4})", 1)
     return F.coalesce(
-        F.try_to_date(F.nullif(iso, F.lit("")), F.lit("yyyy-MM-dd")),
-        F.try_to_date(F.nullif(month_first, F.lit("")), F.lit("M/d/yyyy")),
+        F.try_to_date(F.nullif(iso, F.lit("")), "yyyy-MM-dd"),
+        F.try_to_date(F.nullif(month_first, F.lit("")), "M/d/yyyy"),
     )
 
 

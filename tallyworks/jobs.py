@@ -8,9 +8,12 @@ sub-folder per run and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyworks.plans import audits, dictionary, items, manufacturing
-from tallyworks.session import pin_session
+from tallyworks.operators import cleaning
+from tallyworks.plans import audits, dictionary, items, manufacturing, refresh, shaping, stored_reports
+from tallyworks.session import new_run_folder, pin_session
+from tallyworks.sources import files, payloads
 from tallyworks.tables import ParquetTables
 
 
@@ -86,3 +89,193 @@ def item_changes_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dictionary_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name columns of user transaction tables in the data dictionary."""
     return dictionary.dictionary_search(_tables(spark, tables_dir))
+
+
+# Cleaning, exports and the refresh registry.
+
+REFRESH_TODAY = "2025-12-31"
+
+
+def clean_extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item table as an incremental extract publishes it: blanks nulled, every value as text."""
+    return cleaning.clean_extract(_tables(spark, tables_dir)("egp_system_items_b"))
+
+
+def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work definitions written as a CSV folder with a header, then read back as text."""
+    source = _tables(spark, tables_dir)("wis_work_definitions")
+    folder = new_run_folder(spark, "csv_export")
+    files.csv_sink(source, folder)
+    return files.csv_scan_text(spark, folder, source.columns)
+
+
+def registry_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refresh registry written as a new JSON Lines version and read back, with its active flag."""
+    registry = _tables(spark, tables_dir)("etl_registry")
+    version = f"{new_run_folder(spark, 'registry')}/v1"
+    files.registry_sink(registry, version)
+    back = files.registry_scan(spark, version)
+    return back.withColumn("active", F.coalesce(F.col("is_active"), F.lit(False)))
+
+
+# Incremental refresh.
+
+def _refresh_once(spark: SparkSession, tables_dir: str) -> refresh.RefreshRun:
+    t = _tables(spark, tables_dir)
+    folder = new_run_folder(spark, "refresh")
+    return refresh.refresh_run(spark, t("etl_registry"), t, f"{folder}/targets", REFRESH_TODAY,
+                               registry_root=f"{folder}/registry")
+
+
+def refresh_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next refresh window and mode of every active registry target on 2025-12-31."""
+    return refresh.refresh_windows(_tables(spark, tables_dir)("etl_registry"), REFRESH_TODAY)
+
+
+def incremental_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One registry-driven refresh on 2025-12-31: status, window and new cursor per active target."""
+    return refresh.run_status(spark, _refresh_once(spark, tables_dir))
+
+
+def advance_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry as saved after one refresh run on 2025-12-31, read back."""
+    run = _refresh_once(spark, tables_dir)
+    return files.registry_scan(spark, run.registry_path)
+
+
+def extract_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, bytes and seconds per target of one refresh run on 2025-12-31."""
+    return refresh.run_audit(spark, _refresh_once(spark, tables_dir))
+
+
+def catch_up_until_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh runs on 2025-12-31 repeated until no active target is still catching up."""
+    t = _tables(spark, tables_dir)
+    folder = new_run_folder(spark, "catch_up")
+    result, _ = refresh.refresh_until_current(spark, t("etl_registry"), t, f"{folder}/targets", REFRESH_TODAY,
+                                              registry_root=f"{folder}/registry")
+    return result
+
+
+def incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Material transactions of 2025-06-01 to 2025-06-15 (closed) as a cleaned text target, read back."""
+    source = _tables(spark, tables_dir)("inv_material_txns")
+    target = f"{new_run_folder(spark, 'extract')}/dw_material_txns"
+    extract = refresh.windowed_extract(source, "transaction_date", "2025-06-01", "2025-06-15")
+    if files.parquet_sink(extract, target, skip_empty=True).status == "written":
+        return spark.read.parquet(target)
+    return extract
+
+
+def backfill_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pending 14-day slices of material transactions from 2025-06-01, written in one job."""
+    source = _tables(spark, tables_dir)("inv_material_txns")
+    target = f"{new_run_folder(spark, 'backfill')}/dw_material_txns"
+    return refresh.backfill_slices(spark, source, "transaction_date", "2025-06-01", REFRESH_TODAY, target)
+
+
+def rolling_refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status history target replaced by the last 30 days; an earlier day's refresh is replaced."""
+    source = _tables(spark, tables_dir)("wie_wo_status_history")
+    target = f"{new_run_folder(spark, 'rolling')}/dw_wo_status_history"
+    refresh.rolling_refresh(source, "status_change_date", target, "2025-12-30")
+    refresh.rolling_refresh(source, "status_change_date", target, REFRESH_TODAY)
+    return spark.read.parquet(target)
+
+
+ACCUMULATE_REGISTRY = [("dw_material_txns", "sql/inv_material_txns.sql", None, "transaction_date",
+                        "2025-06-01", 30, True)]
+
+
+def rolling_refresh_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch-up and rolling refreshes of material transactions into a day-partitioned target."""
+    t = _tables(spark, tables_dir)
+    folder = new_run_folder(spark, "accumulate")
+    registry = spark.createDataFrame(ACCUMULATE_REGISTRY, files.REGISTRY_SCHEMA)
+    refresh.refresh_until_current(spark, registry, t, f"{folder}/targets", REFRESH_TODAY,
+                                  registry_root=f"{folder}/registry", layout="accumulate", day_column="txn_day")
+    return spark.read.parquet(f"{folder}/targets/dw_material_txns")
+
+
+# Stored report responses.
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tables(spark, tables_dir)("report_responses")
+
+
+def payload_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag, decoded size and kind of the file inside every successful response."""
+    return payloads.payload_decode(_responses(spark, tables_dir))
+
+
+def response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses that cannot become rows, with a reason and the service's error message."""
+    return payloads.response_quarantine(_responses(spark, tables_dir))
+
+
+def payload_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell of every good CSV payload as one long text table."""
+    return payloads.payload_cells(payloads.records_of(_responses(spark, tables_dir)))
+
+
+def payload_header_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean, unique column names of every good payload's header."""
+    return payloads.payload_header_names(payloads.records_of(_responses(spark, tables_dir)))
+
+
+def csv_infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred type and missing-cell count of every column of every good payload."""
+    return payloads.csv_infer_types(payloads.records_of(_responses(spark, tables_dir)))
+
+
+def stored_report_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All responses turned into rows per report and an error table; one outcome row per response."""
+    folder = new_run_folder(spark, "stored_reports")
+    return stored_reports.extract_reports(spark, _responses(spark, tables_dir), folder)
+
+
+def _typed_report(spark: SparkSession, tables_dir: str, label: str, build) -> DataFrame:
+    table = build(payloads.records_of(_responses(spark, tables_dir)))
+    target = f"{new_run_folder(spark, label)}/{label}"
+    table.write.mode("overwrite").option("compression", "snappy").parquet(target)
+    return spark.read.parquet(target)
+
+
+def approval_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending approvals with hours in approval and an ageing bucket, written as Parquet."""
+    return _typed_report(spark, tables_dir, "approval_ageing", shaping.approval_ageing)
+
+
+def po_details_shaped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed purchase-order details in their fixed column order."""
+    return _typed_report(spark, tables_dir, "po_details", shaping.po_details)
+
+
+def po_drafts_shaped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed draft purchase orders."""
+    return _typed_report(spark, tables_dir, "po_drafts", shaping.po_drafts)
+
+
+def inbound_transfers_shaped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed inbound and direct transfer lines."""
+    return _typed_report(spark, tables_dir, "transfers", shaping.transfers)
+
+
+def sales_orders_shaped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed open sales lines with stale manual reservations shown as cancelled."""
+    return _typed_report(spark, tables_dir, "sales_orders", shaping.sales_orders)
+
+
+def work_order_list_shaped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed work-order history extract."""
+    return _typed_report(spark, tables_dir, "work_order_list", shaping.work_order_list)
+
+
+def work_order_anomalies_shaped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed completion-before-issue extract."""
+    return _typed_report(spark, tables_dir, "work_order_anomalies", shaping.work_order_anomalies)
+
+
+def vendor_returns_shaped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed return-to-vendor extract."""
+    return _typed_report(spark, tables_dir, "vendor_returns", shaping.vendor_returns)
