@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from tallyworks.operators import cleaning
 from tallyworks.plans import audits, dictionary, items, manufacturing, refresh, shaping, stored_reports
 from tallyworks.session import new_run_folder, pin_session
-from tallyworks.sources import files, payloads
+from tallyworks.sources import files, payloads, sql
+from tallyworks.streaming import anomaly_stream
+from tallyworks.streaming import refresh_stream as refresh_streams
+from tallyworks.streaming import response_stream as response_streams
 from tallyworks.tables import ParquetTables
 
 
@@ -279,3 +282,53 @@ def work_order_anomalies_shaped(spark: SparkSession, tables_dir: str) -> DataFra
 def vendor_returns_shaped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed return-to-vendor extract."""
     return _typed_report(spark, tables_dir, "vendor_returns", shaping.vendor_returns)
+
+
+# Streams. Each reads its table's files as landed input, runs to the end of what has landed, and is
+# then started once more from the same checkpoint, which must add nothing.
+
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str, DataFrame]:
+    """The landing folder, the file-name pattern of the table's files in it, and the table's schema."""
+    tables = _tables(spark, tables_dir)
+    return tables.root, f"{name}{tables.suffix}", tables(name)
+
+
+def refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status history appended continuously to a cleaned target; a restart adds no rows."""
+    landing, pattern, table = _stream_source(spark, tables_dir, "wie_wo_status_history")
+    folder = new_run_folder(spark, "refresh_stream")
+    for _ in range(2):
+        refresh_streams.refresh_stream(spark, landing, table.schema, f"{folder}/target", f"{folder}/checkpoint",
+                                       file_glob=pattern)
+    return spark.read.parquet(f"{folder}/target")
+
+
+def wo_anomaly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completion-before-issue orders kept current over material transactions read as a stream."""
+    landing, pattern, table = _stream_source(spark, tables_dir, "inv_material_txns")
+    types = _tables(spark, tables_dir)("inv_transaction_types_vl")
+    folder = new_run_folder(spark, "anomaly_stream")
+    for _ in range(2):
+        anomaly_stream.start_anomaly_stream(spark, landing, table.schema, types, f"{folder}/log",
+                                            f"{folder}/checkpoint", file_glob=pattern).awaitTermination()
+    return anomaly_stream.current_anomalies(spark, f"{folder}/log")
+
+
+def response_stream_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored report extraction over responses read as a stream; a restart repeats nothing."""
+    landing, pattern, table = _stream_source(spark, tables_dir, "report_responses")
+    folder = new_run_folder(spark, "response_stream")
+    result = None
+    for _ in range(2):
+        result = response_streams.response_stream_extract(spark, landing, table.schema, f"{folder}/out",
+                                                          f"{folder}/checkpoint", file_glob=pattern)
+    return result
+
+
+def sql_query_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionary search as SQL with bound values, returned as CSV text read back."""
+    t = _tables(spark, tables_dir)
+    folder = new_run_folder(spark, "sql_query")
+    args = {"table_like": "%USER%", "tablespace": "TRANSACTION_TABLES", "column_like": "%name%"}
+    return sql.sql_query_csv(spark, sql.DICTIONARY_SEARCH_BOUND_SQL, args,
+                             {"fnd_tables": t("fnd_tables"), "fnd_columns": t("fnd_columns")}, folder)
