@@ -238,7 +238,7 @@ def stored_report_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _typed_report(spark: SparkSession, tables_dir: str, label: str, build) -> DataFrame:
-    table = build(payloads.records_of(_responses(spark, tables_dir)))
+    table = build(_responses(spark, tables_dir))
     target = f"{new_run_folder(spark, label)}/{label}"
     table.write.mode("overwrite").option("compression", "snappy").parquet(target)
     return spark.read.parquet(target)

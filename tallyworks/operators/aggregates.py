@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,3 +58,13 @@ def ordered_text(df: DataFrame, keys: Sequence[str], value: Column, order: Seque
              F.sum("__n").cast("bigint").alias("items"),
              F.min("__lo").alias("first_order"), F.max("__hi").alias("last_order"))
     )
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row.
+
+    Catalyst does not share a subexpression between the branches of a CASE, and a filter pushed below
+    a projection inlines the projected expressions. A value that several branches use (a located XML
+    element, decoded bytes) is therefore bound once: ``transform(array(value), v -> body(v))[0]``.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -12,6 +12,7 @@ repeated batch (a stream restarted after a failure) leaves no duplicates.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +30,9 @@ def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
 
 def extract_batch(responses: DataFrame, folder: str, batch: int = 0) -> None:
     """Decode one batch of responses and write its rows, quarantine and outcomes under ``folder``."""
-    decoded = decode_responses(responses).withColumn("batch", F.lit(batch).cast("bigint"))
+    # The decoded batch feeds three writes; keep it rather than decode every body three times.
+    decoded = decode_responses(responses).withColumn("batch", F.lit(batch).cast("bigint")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     records = payload_records(decoded).withColumn("batch", F.lit(batch).cast("bigint"))
     _write(records.withColumn("report", report_name(F.col("report_path"))), f"{folder}/rows", ["batch", "report"])
     _write(decoded.where(F.col("reason").isNotNull())
@@ -42,6 +45,7 @@ def extract_batch(responses: DataFrame, folder: str, batch: int = 0) -> None:
     outcomes = (decoded.select("response_id", "report_path", "outcome", "reason", "batch")
                 .join(counts, "response_id", "left"))
     _write(outcomes, f"{folder}/outcomes", ["batch"])
+    decoded.unpersist()
 
 
 def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.functions.names import dedupe_names_col, normalize_name_col
+from tallyworks.operators.aggregates import bind
 
 NS2_TAG = "ns2:reportBytes"
 PLAIN_TAG = "reportBytes"
@@ -44,12 +45,21 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
-def _element_text(body: Column, tag: str) -> Column:
-    return F.regexp_extract(body, rf"(?s)<{tag}(?:\s[^>]*)?>(.*?)</{tag}>", 1)
+def spread(responses: DataFrame) -> DataFrame:
+    """Responses spread over at least as many partitions as the cluster has cores.
+
+    A payload cannot be split, so parallelism comes from spreading payloads over tasks. Input read from
+    many files already is; input from a few large files arrives in few partitions and only then are
+    its rows redistributed.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores)
+    return responses
 
 
-def _has_element(body: Column, tag: str) -> Column:
-    return body.rlike(rf"(?s)<{tag}(?:\s[^>]*)?>.*?</{tag}>")
+def _element_pattern(tag: str) -> str:
+    return rf"(?s)<{tag}(?:\s[^>]*)?>.*?</{tag}>"
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -59,35 +69,46 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     ``spreadsheet_payload`` that applies, NULL for a good response. The base64 text must be strict:
     white space is removed, then only the base64 alphabet, padding at the end and a length that is a
     multiple of four are accepted.
+
+    Every intermediate value (the located element, the base64 text, the decoded bytes, their first
+    four bytes) is bound once (``bind``), so each body is scanned once for each tag however the
+    optimizer places the expression.
     """
     body = F.col("body")
-    has_ns2 = _has_element(body, NS2_TAG)
-    has_plain = _has_element(body, PLAIN_TAG)
-    tag = F.when(has_ns2, F.lit(NS2_TAG)).when(has_plain, F.lit(PLAIN_TAG))
-    text = F.when(has_ns2, _element_text(body, NS2_TAG)).when(has_plain, _element_text(body, PLAIN_TAG))
-    compact = F.regexp_replace(text, r"\s+", "")
-    well_formed = compact.rlike(r"^[A-Za-z0-9+/]*={0,2}$") & (F.length(compact) % 4 == 0)
-    payload = F.when(well_formed, F.try_to_binary(compact, F.lit("base64")))
-    magic = F.hex(F.substring(payload, 1, 4))
-    kind = (F.when(payload.isNull(), F.lit(None).cast("string"))
+
+    def classify(tag: Column, payload: Column) -> Column:
+        return bind(F.hex(F.substring(payload, 1, 4)), lambda magic: F.struct(
+            tag.alias("tag"),
+            payload.alias("payload"),
+            F.length(payload).cast("bigint").alias("payload_bytes"),
+            F.when(payload.isNull(), F.lit(None).cast("string"))
             .when(magic == SPREADSHEET_MAGIC, F.lit("spreadsheet"))
             .when(magic == ZIP_MAGIC, F.lit("zip"))
-            .otherwise(F.lit("csv")))
-    detail = F.get_json_object(body, "$.detail")
-    reason = (F.when(F.col("status") != 200, F.lit("http_error"))
-              .when(tag.isNull(), F.lit("no_payload_tag"))
-              .when(payload.isNull(), F.lit("bad_base64"))
-              .when(kind == "zip", F.lit("zip_payload"))
-              .when(kind == "spreadsheet", F.lit("spreadsheet_payload")))
-    return (responses
-            .withColumn("tag", tag)
-            .withColumn("payload", payload)
-            .withColumn("payload_bytes", F.length("payload").cast("bigint"))
-            .withColumn("kind", kind)
-            .withColumn("reason", reason)
+            .otherwise(F.lit("csv")).alias("kind"),
+            F.when(F.col("status") != 200, F.lit("http_error"))
+            .when(tag.isNull(), F.lit("no_payload_tag"))
+            .when(payload.isNull(), F.lit("bad_base64"))
+            .when(magic == ZIP_MAGIC, F.lit("zip_payload"))
+            .when(magic == SPREADSHEET_MAGIC, F.lit("spreadsheet_payload")).alias("reason"),
+        ))
+
+    def decode_text(tag: Column, element: Column) -> Column:
+        compact = F.regexp_replace(F.regexp_replace(element, r"^<[^>]*>|</[^>]*>$", ""), r"\s+", "")
+        return bind(compact, lambda b64: classify(tag, F.when(
+            b64.rlike(r"^[A-Za-z0-9+/]*={0,2}$") & (F.length(b64) % 4 == 0),
+            F.try_to_binary(b64, F.lit("base64")))))
+
+    def locate(ns2: Column) -> Column:
+        element = F.coalesce(ns2, F.regexp_substr(body, F.lit(_element_pattern(PLAIN_TAG))))
+        return bind(element, lambda found: decode_text(
+            F.when(ns2.isNotNull(), F.lit(NS2_TAG)).when(found.isNotNull(), F.lit(PLAIN_TAG)), found))
+
+    decoded = bind(F.regexp_substr(body, F.lit(_element_pattern(NS2_TAG))), locate)
+    return (spread(responses).withColumn("__decoded", decoded)
+            .select("*", "__decoded.*").drop("__decoded")
             .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined")))
-            .withColumn("message", F.when(F.col("reason") == "http_error",
-                                          F.concat(F.lit(ERROR_PREFIX), F.coalesce(detail, F.lit(UNKNOWN_ERROR))))))
+            .withColumn("message", F.when(F.col("reason") == "http_error", F.concat(
+                F.lit(ERROR_PREFIX), F.coalesce(F.get_json_object(body, "$.detail"), F.lit(UNKNOWN_ERROR))))))
 
 
 def payload_decode(responses: DataFrame) -> DataFrame:
@@ -127,7 +148,11 @@ def payload_records(decoded: DataFrame) -> DataFrame:
     return good.mapInPandas(_split_csv, RECORD_SCHEMA)
 
 
-def records_of(responses: DataFrame) -> DataFrame:
+def records_of(responses: DataFrame, report_files: list[str] | None = None) -> DataFrame:
+    """CSV records of the good responses, only of the named report files when given (filtered before
+    anything is decoded)."""
+    if report_files:
+        responses = responses.where(report_name(F.col("report_path")).isin(report_files))
     return payload_records(decode_responses(responses))
 
 
@@ -158,28 +183,30 @@ def csv_infer_types(records: DataFrame) -> DataFrame:
 
     NA-like tokens and empty cells are missing. ``bigint``: every cell is a signed integer fitting 64
     bits and none is missing; ``double``: every present cell is a number (so integers with gaps, or a
-    column of only missing cells); otherwise ``string``, also for a header without records.
+    column of only missing cells); otherwise ``string``, also for a header without records. One pass:
+    the header line contributes each column's name and no cells.
     """
-    cells = payload_cells(records)
-    v = F.col("value")
-    missing = v.isNull() | v.isin(NA_TOKENS_INFER)
+    cells = records.select("response_id", "line_no", "fields", F.posexplode("header").alias("pos", "column_name"))
+    raw = F.get(F.col("fields"), F.col("pos"))
+    v = F.when((F.col("line_no") > 0) & (raw != ""), raw)
+    data = F.col("line_no") > 0
+    missing = data & (v.isNull() | v.isin(NA_TOKENS_INFER))
+    present = data & ~missing
     is_int = v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull()
     is_num = v.rlike(NUMBER_TEXT)
-    stats = cells.groupBy("response_id", "column_no").agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.sum(F.when(missing, 1).otherwise(0)).alias("null_cells"),
-        F.sum(F.when(~missing & ~is_int, 1).otherwise(0)).alias("not_int"),
-        F.sum(F.when(~missing & ~is_num, 1).otherwise(0)).alias("not_num"),
+    stats = cells.groupBy("response_id", "pos").agg(
+        F.max(F.when(~data, F.col("column_name"))).alias("column_name"),
+        F.sum(data.cast("int")).alias("cells"),
+        F.sum(missing.cast("int")).alias("null_cells"),
+        F.sum((present & ~F.coalesce(is_int, F.lit(False))).cast("int")).alias("not_int"),
+        F.sum((present & ~F.coalesce(is_num, F.lit(False))).cast("int")).alias("not_num"),
     )
-    header = payload_header_names(records).select("response_id", F.col("position").alias("column_no"),
-                                                  F.col("raw_name").alias("column_name"))
-    kinds = (F.when(F.col("cells").isNull(), F.lit("string"))
+    kinds = (F.when(F.col("cells") == 0, F.lit("string"))
              .when((F.col("not_int") == 0) & (F.col("null_cells") == 0), F.lit("bigint"))
              .when(F.col("not_num") == 0, F.lit("double"))
              .otherwise(F.lit("string")))
-    return header.join(stats, ["response_id", "column_no"], "left").select(
-        "response_id", F.col("column_no").alias("position"), "column_name", kinds.alias("inferred_type"),
-        F.coalesce(F.col("null_cells"), F.lit(0)).cast("bigint").alias("null_cells"))
+    return stats.select("response_id", (F.col("pos") + 1).cast("bigint").alias("position"), "column_name",
+                        kinds.alias("inferred_type"), F.col("null_cells").cast("bigint").alias("null_cells"))
 
 
 def stored_report_outcomes(decoded: DataFrame, records: DataFrame) -> DataFrame:
