@@ -27,7 +27,7 @@ def plain_decimal_text(text: Column) -> Column:
 
     Text without an exponent passes through. The digits are moved, never re-rounded.
     """
-    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    pattern = r"^(-?)(\d)(?:\.(\d+))?[eE]([+-]?\d+)$"
     sign = F.regexp_extract(text, pattern, 1)
     lead = F.regexp_extract(text, pattern, 2)
     frac = F.regexp_extract(text, pattern, 3)
@@ -44,10 +44,29 @@ def plain_decimal_text(text: Column) -> Column:
 
 
 def double_text(col: Column) -> Column:
-    """A double as shortest decimal text, without exponent or a trailing ``.0``; NaN gives NULL."""
-    plain = plain_decimal_text(col.cast("string"))
-    trimmed = F.regexp_replace(plain, r"\.0$", "")
-    return F.when(F.isnan(col), F.lit(None).cast("string")).otherwise(trimmed)
+    """A double as its shortest round-trip decimal text, without exponent or a trailing ``.0``.
+
+    The value is written with 15, then 16, then 17 significant digits and the first that reads back as
+    the same double is kept (trailing zeros dropped), so the digits do not depend on how the JVM
+    prints doubles (older JVMs sometimes print one digit too many). Subnormal values, whose printed
+    digits can be off in the last place, try every length from 1 digit up. NaN gives NULL.
+    """
+    def digits(n: int) -> Column:
+        return F.format_string(f"%.{n - 1}e", col)
+
+    def first_round_trip(lengths: range) -> Column:
+        out = None
+        for n in lengths[:-1]:
+            ok = digits(n).cast("double") == col
+            out = F.when(ok, digits(n)) if out is None else out.when(ok, digits(n))
+        return out.otherwise(digits(lengths[-1]))
+
+    subnormal = (col != 0) & (F.abs(col) < F.lit(2.2250738585072014e-308))
+    shortest = F.when(subnormal, first_round_trip(range(1, 18))).otherwise(first_round_trip(range(15, 18)))
+    finite = ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
+    return (F.when(F.isnan(col), F.lit(None).cast("string"))
+            .when(finite, plain_decimal_text(shortest))
+            .otherwise(col.cast("string")))
 
 
 def decimal_text(col: Column) -> Column:

@@ -14,8 +14,8 @@ from tallyworks.functions.text import value_text
 
 # Text values that pandas-based extracts print for missing cells; they become NULL.
 PLACEHOLDER_TEXT = ["nan", "None", "NaT"]
-# Empty or only white space, Unicode-aware, including tab, no-break space and the information separators.
-BLANK_TEXT = r"(?U)^[\s\x{1c}-\x{1f}\x{a0}\x{2007}\x{202f}\x{feff}]*$"
+# Empty or only white space: Unicode white space (tab, no-break space, ...) and the information separators.
+BLANK_TEXT = r"(?U)^[\s\x{1c}-\x{1f}]*$"
 
 
 def blank_to_null(col: Column) -> Column:
