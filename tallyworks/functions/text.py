@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.functions.temporal import SECOND_FORMAT
+from tallyworks.operators.aggregates import bind
 
 
 def upper_trim(col: Column) -> Column:
@@ -28,19 +29,19 @@ def plain_decimal_text(text: Column) -> Column:
     Text without an exponent passes through. The digits are moved, never re-rounded.
     """
     pattern = r"^(-?)(\d)(?:\.(\d+))?[eE]([+-]?\d+)$"
-    sign = F.regexp_extract(text, pattern, 1)
-    lead = F.regexp_extract(text, pattern, 2)
-    frac = F.regexp_extract(text, pattern, 3)
-    exp = F.regexp_extract(text, pattern, 4)
-    digits = F.concat(lead, F.regexp_replace(frac, "0+$", ""))
-    point = F.lit(1) + F.when(exp == "", F.lit(0)).otherwise(exp.cast("int"))
-    n = F.length(digits)
-    shifted = (
-        F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
-    )
-    return F.when(text.rlike(pattern), F.concat(sign, shifted)).otherwise(text)
+
+    def rewrite(s: Column) -> Column:
+        digits = F.concat(F.regexp_extract(s, pattern, 2), F.regexp_replace(F.regexp_extract(s, pattern, 3), "0+$", ""))
+        point = F.lit(1) + F.regexp_extract(s, pattern, 4).cast("int")
+        n = F.length(digits)
+        shifted = (
+            F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
+            .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
+        )
+        return F.when(s.rlike(pattern), F.concat(F.regexp_extract(s, pattern, 1), shifted)).otherwise(s)
+
+    return bind(text, rewrite)
 
 
 def double_text(col: Column) -> Column:
@@ -54,18 +55,20 @@ def double_text(col: Column) -> Column:
     def digits(n: int) -> Column:
         return F.format_string(f"%.{n - 1}e", col)
 
-    def first_round_trip(lengths: range) -> Column:
-        out = None
-        for n in lengths[:-1]:
-            ok = digits(n).cast("double") == col
-            out = F.when(ok, digits(n)) if out is None else out.when(ok, digits(n))
-        return out.otherwise(digits(lengths[-1]))
+    def first_fit(n: int) -> Column:
+        if n == 17:
+            return digits(17)
+        return bind(digits(n), lambda text: F.when(text.cast("double") == col, text).otherwise(first_fit(n + 1)))
 
+    any_length = F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit(16)),
+                    lambda p: F.printf(F.concat(F.lit("%."), p.cast("string"), F.lit("e")), col)),
+        lambda text: text.cast("double") == col)[0]
     subnormal = (col != 0) & (F.abs(col) < F.lit(2.2250738585072014e-308))
-    shortest = F.when(subnormal, first_round_trip(range(1, 18))).otherwise(first_round_trip(range(15, 18)))
     finite = ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
     return (F.when(F.isnan(col), F.lit(None).cast("string"))
-            .when(finite, plain_decimal_text(shortest))
+            .when(subnormal, plain_decimal_text(any_length))
+            .when(finite, plain_decimal_text(first_fit(15)))
             .otherwise(col.cast("string")))
 
 

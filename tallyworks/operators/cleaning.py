@@ -49,7 +49,13 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def clean_extract(df: DataFrame, rename: bool = True) -> DataFrame:
     """Name cleaning, blank nulling and text conversion, as refresh extracts publish tables.
 
-    Applying it twice changes nothing.
+    One projection: text columns get blank nulling, every other column its text form (a converted
+    number or time is never blank; NaN becomes NULL). Applying it twice changes nothing.
     """
     out = normalize_columns(df) if rename else df
-    return nullify_blanks(stringify(nullify_blanks(out)))
+    cols = []
+    for field in out.schema.fields:
+        c = F.col(f"`{field.name}`")
+        text = blank_to_null(c) if isinstance(field.dataType, T.StringType) else value_text(c, field.dataType)
+        cols.append(text.alias(field.name))
+    return out.select(*cols)
