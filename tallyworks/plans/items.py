@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.rules import lot_control_label
 from tallyworks.operators.predicates import OptionalFilter, date_window, optional_filters
+from tallyworks.sources.files import csv_scan_text, csv_sink
 from tallyworks.tables import TableProvider
 
 WINDOW_START = "2025-01-01"
@@ -143,3 +144,11 @@ JOIN inv_organization_definitions_v o ON o.organization_id = i.organization_id
 WHERE i.last_update_date >= TIMESTAMP '2025-01-01 00:00:00' AND i.last_update_date < TIMESTAMP '2025-04-01 00:00:00'
   AND i.item_number LIKE 'RM-%' ESCAPE '\\' AND i.description NOT LIKE '%recycled%' ESCAPE '\\'
 ORDER BY item_code, organization_code"""
+
+
+def item_master_export(t: TableProvider, path: str, start=WINDOW_START, end=WINDOW_END,
+                       filters: Sequence[OptionalFilter] | None = None) -> DataFrame:
+    """The full item list written as a CSV folder with a header; returns the file read back as text."""
+    report = item_master(t, start, end, filters)
+    csv_sink(report, path)
+    return csv_scan_text(report.sparkSession, path, report.columns)
