@@ -18,18 +18,6 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(dim) if fits else dim
 
 
-def earliest_by(keys: Sequence[str], order: Sequence[Column], values: Sequence[Column],
-                df: DataFrame) -> DataFrame:
-    """First row per key by ``order`` (ties broken by the values themselves), as a partial aggregate.
-
-    ``min`` over a struct is algebraic, so each map task sends one row per key to the shuffle; a key
-    holding a large share of the rows does not land in one task as a window would.
-    """
-    names = [f"__o{i}" for i in range(len(order))] + [f"__v{i}" for i in range(len(values))]
-    packed = F.min(F.struct(*[c.alias(n) for c, n in zip(list(order) + list(values), names)]))
-    return df.groupBy(*keys).agg(packed.alias("__first"))
-
-
 def ordered_text(df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[Column],
                  sep: str, bucket: Column, distinct_on: Sequence[Column] = ()) -> DataFrame:
     """Per key, the values joined by ``sep`` in ``order``, computed in two levels.

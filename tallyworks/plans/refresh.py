@@ -26,7 +26,7 @@ import re
 import time
 from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +137,6 @@ class RefreshRun:
     registry_rows: list[dict]
     outcomes: list[TargetOutcome | None]
     registry_path: str | None = None
-    extra: dict = field(default_factory=dict)
 
     def status_rows(self) -> list[tuple]:
         return [(o.target_table, o.mode, o.window_start, o.window_end, o.status, o.rows_written, o.new_cursor)
@@ -214,7 +213,7 @@ def plan_rows(registry: DataFrame, today) -> list[dict]:
 
 def run_planned(spark: SparkSession, planned: list[dict], sources: TableProvider, target_root: str,
                 layout: str = "snapshot", day_column: str = "txn_day", only: set[int] | None = None,
-                max_parallel: int = 4, measure_bytes: bool = True) -> list[TargetOutcome | None]:
+                max_parallel: int = 8, measure_bytes: bool = True) -> list[TargetOutcome | None]:
     """Run the active rows of a planned registry. Rows sharing a target run in registry order."""
     groups: OrderedDict[str, list[int]] = OrderedDict()
     for pos, row in enumerate(planned):
@@ -250,7 +249,7 @@ def registry_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 def refresh_run(spark: SparkSession, registry: DataFrame, sources: TableProvider, target_root: str, today,
                 registry_root: str | None = None, layout: str = "snapshot", day_column: str = "txn_day",
-                max_parallel: int = 4) -> RefreshRun:
+                max_parallel: int = 8) -> RefreshRun:
     """One refresh: plan windows, extract and write each active target, then save the moved cursors.
 
     The registry is saved (all rows, inactive ones too) to a new version folder after every target's
@@ -288,7 +287,7 @@ CATCH_UP_SCHEMA = T.StructType([
 def refresh_runs_stepwise(spark: SparkSession, registry: DataFrame, sources: TableProvider, target_root: str,
                           today, registry_root: str | None = None, layout: str = "snapshot",
                           day_column: str = "txn_day", max_runs: int = 10_000,
-                          max_parallel: int = 4) -> tuple[DataFrame, list[dict]]:
+                          max_parallel: int = 8) -> tuple[DataFrame, list[dict]]:
     """Repeat refresh runs with a fixed ``today`` until no active target can still move, one run at a time.
 
     This is the literal form of :func:`refresh_until_current` (which plans all runs at once); it is
@@ -388,7 +387,7 @@ def _settle_target(spark: SparkSession, row: dict, sources: TableProvider, targe
 
 def refresh_until_current(spark: SparkSession, registry: DataFrame, sources: TableProvider, target_root: str,
                           today, registry_root: str | None = None, layout: str = "snapshot",
-                          day_column: str = "txn_day", max_parallel: int = 4) -> tuple[DataFrame, list[dict]]:
+                          day_column: str = "txn_day", max_parallel: int = 8) -> tuple[DataFrame, list[dict]]:
     """Refresh runs with a fixed ``today`` until no active target is still catching up.
 
     All runs are planned at once (:func:`catch_up_plan`); the data work then happens once per target

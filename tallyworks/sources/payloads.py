@@ -123,19 +123,41 @@ def response_quarantine(responses: DataFrame) -> DataFrame:
             .select("response_id", "report_path", "status", "reason", "message"))
 
 
+RECORDS_PER_CHUNK = 50_000
+
+
+def _chunk(rid, path, header, first_line: int, fields: list, records: int | None) -> pd.DataFrame:
+    """Rows ``first_line``, ``first_line + 1``, ... of one payload; ``records`` is set on the header row."""
+    n = len(fields)
+    counts = [records if first_line + i == 0 else None for i in range(n)]
+    return pd.DataFrame({"response_id": [rid] * n, "report_path": [path] * n,
+                         "line_no": list(range(first_line, first_line + n)), "header": [header] * n,
+                         "fields": fields, "records": counts})
+
+
 def _split_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One header row (``line_no`` 0, with the record count) and one row per record of every payload."""
+    """One header row (``line_no`` 0, with the record count) and one row per record of every payload.
+
+    Records are emitted in chunks, so a large payload never sits in memory as one frame of rows; the
+    header row comes last, once its record count is known.
+    """
     for batch in batches:
         for rid, path, data in zip(batch["response_id"], batch["report_path"], batch["payload"]):
             text = bytes(data).decode("utf-8-sig", errors="replace")
-            reader = csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True, strict=False)
-            records = [row for row in reader if row]
-            header = records[0] if records else []
-            body = records[1:]
-            out = {"response_id": [rid] * (len(body) + 1), "report_path": [path] * (len(body) + 1),
-                   "line_no": list(range(len(body) + 1)), "header": [header] * (len(body) + 1),
-                   "fields": [header] + body, "records": [len(body)] + [None] * len(body)}
-            yield pd.DataFrame(out)
+            rows = (row for row in csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True,
+                                              strict=False) if row)
+            header = next(rows, [])
+            count, pending = 0, []
+            for row in rows:
+                pending.append(row)
+                if len(pending) == RECORDS_PER_CHUNK:
+                    yield _chunk(rid, path, header, count + 1, pending, None)
+                    count += len(pending)
+                    pending = []
+            if pending:
+                yield _chunk(rid, path, header, count + 1, pending, None)
+                count += len(pending)
+            yield _chunk(rid, path, header, 0, [header], count)
 
 
 def payload_records(decoded: DataFrame) -> DataFrame:
