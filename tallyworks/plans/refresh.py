@@ -35,8 +35,8 @@ from pyspark.sql import types as T
 from tallyworks.functions.temporal import date_literal
 from tallyworks.operators.cleaning import clean_extract
 from tallyworks.operators.predicates import date_window
-from tallyworks.sources.files import (REGISTRY_SCHEMA, active_targets, parquet_sink, registry_sink,
-                                      written_bytes)
+from tallyworks.sources.files import (REGISTRY_SCHEMA, active_targets, clustered_for_partitions, parquet_sink,
+                                      registry_sink, written_bytes)
 from tallyworks.tables import TableProvider
 
 DEFAULT_LOOKBACK_DAYS = 30
@@ -160,8 +160,8 @@ def write_accumulate(spark: SparkSession, extract: DataFrame, date_column: str,
     written = 0
     present: set[dt.date] = set()
     if not dated.isEmpty():
-        (dated.observe(observed, F.count(F.lit(1)).alias("rows"),
-                       F.array_sort(F.collect_set(day_column)).alias("days"))
+        (clustered_for_partitions(dated, [day_column])
+         .observe(observed, F.count(F.lit(1)).alias("rows"), F.array_sort(F.collect_set(day_column)).alias("days"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
          .partitionBy(day_column).parquet(path))
         written = int(observed.get["rows"])
@@ -455,7 +455,8 @@ def backfill_slices(spark: SparkSession, source: DataFrame, date_column: str, cu
     day = F.to_date(F.substr(F.col(date_column), F.lit(1), F.lit(10)))
     offset = F.floor(F.datediff(day, date_literal(first)) / step_days).cast("int")
     tagged = cleaned.withColumn("slice_start", F.date_add(date_literal(first), offset * step_days))
-    tagged.write.mode("overwrite").option("compression", "snappy").partitionBy("slice_start").parquet(target)
+    (clustered_for_partitions(tagged, ["slice_start"]).write.mode("overwrite").option("compression", "snappy")
+     .partitionBy("slice_start").parquet(target))
     counts = spark.read.parquet(target).groupBy("slice_start").agg(F.count(F.lit(1)).alias("rows"))
     return (slices.join(counts, "slice_start", "left")
             .select("slice_start", "slice_end", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

@@ -103,3 +103,14 @@ def registry_sink(registry: DataFrame, path: str) -> None:
     """Write every registry row, inactive ones included, as JSON Lines to a new version folder."""
     registry.select(*[F.col(f.name).cast(f.dataType) for f in REGISTRY_SCHEMA.fields]).coalesce(1) \
         .write.mode("errorifexists").json(path)
+
+
+def clustered_for_partitions(df: DataFrame, partition_cols: list[str], writers_per_partition: int = 4) -> DataFrame:
+    """Rows grouped by output partition before a partitioned write, so each partition gets at most
+    ``writers_per_partition`` files instead of one per task.
+
+    The spread within a partition is a hash of the whole row, so a partition holding a large share of
+    the rows is still written by several tasks, and a retried task sees the same rows.
+    """
+    salt = F.pmod(F.hash(*[F.col(f"`{c}`") for c in df.columns]), F.lit(writers_per_partition))
+    return df.repartition(*[F.col(c) for c in partition_cols], salt)
