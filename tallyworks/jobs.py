@@ -332,3 +332,18 @@ def sql_query_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
     args = {"table_like": "%USER%", "tablespace": "TRANSACTION_TABLES", "column_like": "%name%"}
     return sql.sql_query_csv(spark, sql.DICTIONARY_SEARCH_BOUND_SQL, args,
                              {"fnd_tables": t("fnd_tables"), "fnd_columns": t("fnd_columns")}, folder)
+
+
+# Reference SQL (DuckDB) for the registry and CSV round trips: every row back unchanged (text for the
+# CSV, with NULL for empty text and timestamps to the second).
+REGISTRY_ROUNDTRIP_SQL = """
+SELECT target_table, sql_url, date_filter_pattern, date_column, cursor_date, lookback_days, is_active,
+  coalesce(is_active, false) AS active
+FROM etl_registry"""
+
+CSV_EXPORT_ROUNDTRIP_SQL = """
+SELECT CAST(work_definition_id AS VARCHAR) AS work_definition_id, CAST(organization_id AS VARCHAR) AS organization_id,
+  CAST(work_definition_name_id AS VARCHAR) AS work_definition_name_id,
+  NULLIF(work_definition_header_name, '') AS work_definition_header_name,
+  strftime(creation_date, '%Y-%m-%d %H:%M:%S') AS creation_date
+FROM wis_work_definitions"""

@@ -469,3 +469,38 @@ def rolling_refresh(source: DataFrame, date_column: str, target: str, today,
     end = _today(today)
     extract = windowed_extract(source, date_column, end - dt.timedelta(days=days), end)
     return parquet_sink(extract, target, skip_empty=True).status
+
+
+# Reference SQL (DuckDB) for the windows of the test registry on 2025-12-31, and for the pending
+# 14-day slices of material transactions from a 2025-06-01 cursor.
+REFRESH_WINDOWS_SQL = """
+WITH r AS (
+  SELECT target_table, cursor_date,
+    CASE WHEN lookback_days IS NULL OR lookback_days = 0 THEN 30 ELSE lookback_days END AS lookback,
+    cursor_date IS NOT NULL AND cursor_date <> '' AS has_cursor,
+    CASE WHEN regexp_full_match(cursor_date, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(cursor_date AS DATE) END AS parsed
+  FROM etl_registry WHERE is_active
+), s AS (
+  SELECT *, CASE WHEN has_cursor THEN parsed ELSE DATE '2025-12-31' - CAST(lookback AS INTEGER) END AS start
+  FROM r
+)
+SELECT target_table,
+  CASE WHEN has_cursor AND parsed IS NULL THEN 'failed'
+       WHEN DATE '2025-12-31' - start <= 30 THEN 'caught_up' ELSE 'catch_up' END AS mode,
+  CASE WHEN has_cursor AND parsed IS NULL THEN NULL
+       WHEN DATE '2025-12-31' - start <= 30 THEN DATE '2025-12-01' ELSE start END AS window_start,
+  CASE WHEN has_cursor AND parsed IS NULL THEN NULL
+       WHEN DATE '2025-12-31' - start <= 30 THEN DATE '2025-12-31'
+       ELSE least(start + 14, DATE '2025-12-31') END AS window_end
+FROM s"""
+
+BACKFILL_SLICES_SQL = """
+WITH slices AS (
+  SELECT DATE '2025-06-01' + CAST(14 * k AS INTEGER) AS slice_start,
+    DATE '2025-06-01' + CAST(14 * (k + 1) AS INTEGER) AS slice_end
+  FROM range(0, 100) t(k) WHERE DATE '2025-12-31' - (DATE '2025-06-01' + CAST(14 * k AS INTEGER)) > 30
+)
+SELECT s.slice_start, s.slice_end, count(m.transaction_id) AS rows
+FROM slices s LEFT JOIN inv_material_txns m
+  ON m.transaction_date >= s.slice_start AND m.transaction_date < s.slice_end
+GROUP BY s.slice_start, s.slice_end ORDER BY s.slice_start"""
