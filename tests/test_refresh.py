@@ -7,6 +7,8 @@ import os
 import tempfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyworks.plans import refresh
@@ -170,3 +172,54 @@ def test_incremental_extract_window_is_closed(spark, name):
         "SELECT transaction_id FROM inv_material_txns WHERE transaction_date >= TIMESTAMP '2025-06-01' "
         "AND transaction_date <= TIMESTAMP '2025-06-15'").fetchall())
     assert ids == want
+
+
+def simulate(cursor: dt.date | None, lookback: int | None, today: dt.date, has_date: bool):
+    """The window rule applied run after run in plain Python: (moves, final cursor, final mode, windows)."""
+    lb = 30 if not lookback else lookback
+    moves, windows = 0, []
+    while True:
+        start = cursor if cursor is not None else today - dt.timedelta(days=lb)
+        if (today - start).days <= 30:
+            windows.append((today - dt.timedelta(days=30), today))
+            return moves, cursor, "caught_up", windows
+        end = min(start + dt.timedelta(days=14), today)
+        windows.append((start, end))
+        if not has_date:
+            return moves, cursor, "catch_up", windows
+        cursor, moves = end, moves + 1
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-60, 900)), st.one_of(st.none(), st.integers(-10, 500)),
+                          st.booleans()), min_size=1, max_size=8))
+def test_catch_up_plan_matches_run_by_run_rule(spark, rows):
+    today = D(2025, 12, 31)
+    registry = [(f"t{i}", "sql/x.sql", None, "d" if has_date else None,
+                 None if back is None else (today - dt.timedelta(days=back)).isoformat(), lookback, True)
+                for i, (back, lookback, has_date) in enumerate(rows)]
+    plan = refresh.catch_up_plan(spark.createDataFrame(registry, files.REGISTRY_SCHEMA), today).collect()
+    for row, (back, lookback, has_date) in zip(plan, rows):
+        cursor = None if back is None else today - dt.timedelta(days=back)
+        moves, final_cursor, mode, windows = simulate(cursor, lookback, today, has_date)
+        assert row.moves == moves and row.final_mode == mode
+        assert row.final_cursor == (final_cursor.isoformat() if final_cursor else None)
+        # Consecutive windows leave no gap: each starts where the previous ended.
+        assert all(a[1] == b[0] for a, b in zip(windows[:-2], windows[1:-1]))
+        assert windows[-1] == (row.final_start, row.final_end)
+
+
+def test_repeated_refresh_changes_nothing(spark, small_tables):
+    root = tempfile.mkdtemp(prefix="rerun-")
+    targets = os.path.join(root, "t")
+    registry = small_tables("etl_registry")
+    first = refresh.refresh_run(spark, registry, small_tables, targets, TODAY)
+    def rows_of(name):
+        rows = spark.read.parquet(os.path.join(targets, name)).collect()
+        return sorted((tuple(r) for r in rows), key=lambda r: tuple((x is None, x or "") for x in r))
+
+    contents = {o.target_table: rows_of(o.target_table) for o in first.outcomes if o is not None and o.status == "written"}
+    second = refresh.refresh_run(spark, registry, small_tables, targets, TODAY)
+    assert first.status_rows() == second.status_rows() and first.registry_rows == second.registry_rows
+    for name, rows in contents.items():
+        assert rows_of(name) == rows
