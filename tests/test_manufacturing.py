@@ -30,3 +30,32 @@ def test_status_changes_sorted_by_work_order(tables):
 
 def test_completed_before_issue_flags_rows(tables):
     assert m.wo_completed_before_issue(tables).count() > 0
+
+
+def test_status_path_with_a_hot_order(spark):
+    """One order holds a third of the history, spread over many days, with ties and exact repeats."""
+    import datetime as dt
+    import random
+
+    from tallyworks.tables import MappingTables
+
+    rng = random.Random(7)
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    for i in range(3000):
+        order = 1 if i % 3 == 0 else 2 + i % 50
+        at = base + dt.timedelta(hours=rng.randrange(0, 24 * 90))
+        created = at + dt.timedelta(minutes=rng.choice([0, 5]))
+        rows.append((order, 10, rng.choice([None, 3, 4]), rng.randrange(1, 13), rng.choice(["a", " b", None]),
+                     at, created))
+    rows += rows[:200]  # exact repeats count once
+    schema = ("work_order_id bigint, organization_id bigint, old_status_id bigint, new_status_id bigint, "
+              "reason string, status_change_date timestamp_ntz, creation_date timestamp_ntz")
+    tables = MappingTables({"wie_wo_status_history": spark.createDataFrame(rows, schema).repartition(7)})
+    got = {r.work_order_id: r for r in m.wo_status_path(tables).collect()}
+    distinct = sorted(set(rows), key=lambda r: (r[0], r[5], r[6], r[3]))
+    for order in {r[0] for r in rows}:
+        mine = [r for r in distinct if r[0] == order]
+        path = ">".join(str(r[3]) for r in mine)
+        assert got[order].status_path == path and got[order].transitions == len(mine)
+        assert (got[order].first_change, got[order].last_change) == (min(r[5] for r in mine), max(r[5] for r in mine))
