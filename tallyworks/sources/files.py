@@ -114,3 +114,43 @@ def clustered_for_partitions(df: DataFrame, partition_cols: list[str], writers_p
     """
     salt = F.pmod(F.hash(*[F.col(f"`{c}`") for c in df.columns]), F.lit(writers_per_partition))
     return df.repartition(*[F.col(c) for c in partition_cols], salt)
+
+
+# Cell texts read as missing when types are inferred from CSV files.
+CSV_NA_TOKENS = ["", "NA", "N/A", "NULL", "null", "nan", "NaN", "None", "#N/A", "n/a", "<NA>", "#N/A N/A", "#NA",
+                 "-NaN", "-nan", "1.#IND", "1.#QNAN", "-1.#IND", "-1.#QNAN"]
+
+
+def csv_scan_infer(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV folder and give each column a type inferred from all of its values.
+
+    NA-like tokens are missing. A column whose present values are all 64-bit integers and that has no
+    missing value is ``bigint``; one whose present values are all numbers is ``double``; otherwise
+    ``string``. Codes with leading zeros become numbers unless some value of the column is not a number;
+    read such columns with ``csv_scan_text``. The inference is one aggregation over the data, then one
+    cast per column.
+    """
+    text = csv_scan_text(spark, path)
+    cols = [F.when(~F.col(f"`{c}`").isin(CSV_NA_TOKENS), F.col(f"`{c}`")).alias(c) for c in text.columns]
+    cleaned = text.select(*cols)
+    checks = []
+    for i, c in enumerate(cleaned.columns):
+        v = F.col(f"`{c}`")
+        is_int = v.rlike(r"^[+-]?\d+$") & v.try_cast("bigint").isNotNull()
+        is_num = v.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+        checks += [F.sum(v.isNull().cast("int")).alias(f"n{i}"),
+                   F.sum((v.isNotNull() & ~is_int).cast("int")).alias(f"i{i}"),
+                   F.sum((v.isNotNull() & ~is_num).cast("int")).alias(f"d{i}"),
+                   F.count(F.lit(1)).alias(f"c{i}")]
+    stats = cleaned.agg(*checks).first()
+    typed = []
+    for i, c in enumerate(cleaned.columns):
+        rows, nulls, not_int, not_num = stats[f"c{i}"], stats[f"n{i}"] or 0, stats[f"i{i}"] or 0, stats[f"d{i}"] or 0
+        if rows and not_int == 0 and nulls == 0:
+            kind = "bigint"
+        elif rows and not_num == 0:
+            kind = "double"
+        else:
+            kind = "string"
+        typed.append(F.col(f"`{c}`").try_cast(kind).alias(c) if kind != "string" else F.col(f"`{c}`"))
+    return cleaned.select(*typed)

@@ -153,3 +153,27 @@ def test_code_labels(spark):
         ("Interfaced to Shipping", "Ready to Release", "PRINTED", "Full Lot Control"),
         ("Order Management interface error", "Q", "NOT PRINTED", "No Control"),
         (None, None, "PRINTED", "No Control")]
+
+
+def test_column_steps_check_names(spark):
+    from tallyworks.operators.columns import drop_columns, lowercase_names, rename_columns, reorder_columns
+
+    df = spark.createDataFrame([(1, 2, 3, 4)], "A bigint, B bigint, C bigint, D bigint")
+    assert reorder_columns(df, ["D", "B"]).columns == ["A", "D", "C", "B"]
+    assert rename_columns(df, {"A": "Inventory Organization"}).columns[0] == "Inventory Organization"
+    assert drop_columns(df, ["C"]).columns == ["A", "B", "D"]
+    assert lowercase_names(df).columns == ["a", "b", "c", "d"]
+    for step, arg in ((drop_columns, ["X"]), (rename_columns, {"X": "Y"}), (reorder_columns, ["X"])):
+        with pytest.raises(KeyError):
+            step(df, arg)
+
+
+def test_csv_scan_infer(spark):
+    # Made-up CSV for the test.
+    folder = tempfile.mkdtemp(prefix="infer-")
+    with open(os.path.join(folder, "part.csv"), "w") as fh:
+        fh.write('id,qty,code,gap,note\n1,1.5,007,NA,"a, b"\n2,2,X1,,x\n3,1e3,008,4,\n')
+    df = files.csv_scan_infer(spark, folder)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "double", "string", "double", "string"]
+    rows = [tuple(r) for r in df.orderBy("id").collect()]
+    assert rows == [(1, 1.5, "007", None, "a, b"), (2, 2.0, "X1", None, "x"), (3, 1000.0, "008", 4.0, None)]
