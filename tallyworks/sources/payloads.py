@@ -157,11 +157,14 @@ def _split_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if pending:
                 yield _chunk(rid, path, header, count + 1, pending, None)
                 count += len(pending)
-            yield _chunk(rid, path, header, 0, [header], count)
+            # The header row carries no fields: whatever order filters run in, no typed parse of a data
+            # column ever sees header text.
+            yield _chunk(rid, path, header, 0, [None], count)
 
 
 def payload_records(decoded: DataFrame) -> DataFrame:
-    """CSV records of every good payload: ``line_no`` 0 is the header (with ``records``), then 1, 2, ...
+    """CSV records of every good payload: ``line_no`` 0 is the header (with ``records`` and no
+    ``fields``), then 1, 2, ...
 
     ``fields`` holds the field texts after unquoting, nothing trimmed; a CR before a line end is not
     part of a value.
