@@ -84,3 +84,9 @@ def parse_any_date(col: Column) -> Column:
 def shift_months(col: Column, months: int) -> Column:
     """Calendar month shift of a date, clamped to the month end."""
     return F.add_months(col, months)
+
+
+def as_of_clock(as_of: str | dt.date | dt.datetime | None = None) -> Column:
+    """The reference time of a report: the given time as ``timestamp_ntz``, else the session's local
+    time now. Pass it explicitly, in the same zone as the data, for repeatable results."""
+    return F.localtimestamp() if as_of is None else ntz_literal(as_of)
