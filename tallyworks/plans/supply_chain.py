@@ -33,68 +33,68 @@ def inbound_transfers(t: TableProvider, start, end) -> DataFrame:
     """Transfer-order lines created in the window (end day included, up to the next midnight) with header,
     both organisations, destination item, shipment lines and headers, and delivery details."""
     lines = (t("inv_transfer_order_lines").where(date_window(F.col("creation_date"), start, end, "closed_plus_day"))
-             .transform(lambda d: _prefixed(d, "itol_")))
-    headers = _prefixed(t("inv_transfer_order_headers"), "itoh_")
+             .transform(lambda d: _prefixed(d, "line_")))
+    headers = _prefixed(t("inv_transfer_order_headers"), "header_")
     orgs = t("inv_organization_definitions_v").select("organization_id", "organization_name")
-    source_org = orgs.toDF("itol_source_organization_id", "source_org_name")
-    dest_org = orgs.toDF("itol_destination_organization_id", "dest_org_name")
-    items = t("egp_system_items_b").select(F.col("inventory_item_id").alias("itol_inventory_item_id"),
-                                           F.col("organization_id").alias("itol_destination_organization_id"),
+    source_org = orgs.toDF("line_source_organization_id", "source_org_name")
+    dest_org = orgs.toDF("line_destination_organization_id", "dest_org_name")
+    items = t("egp_system_items_b").select(F.col("inventory_item_id").alias("line_inventory_item_id"),
+                                           F.col("organization_id").alias("line_destination_organization_id"),
                                            "item_number")
-    ship_lines = _prefixed(t("rcv_shipment_lines"), "rsl_")
-    ship_headers = _prefixed(t("rcv_shipment_headers"), "rsh_")
-    details = _prefixed(t("wsh_delivery_details"), "wdd_")
+    ship_lines = _prefixed(t("rcv_shipment_lines"), "shipline_")
+    ship_headers = _prefixed(t("rcv_shipment_headers"), "shipment_")
+    details = _prefixed(t("wsh_delivery_details"), "detail_")
     rows = (
-        lines.join(headers, F.col("itol_header_id") == F.col("itoh_header_id"))
-        .join(source_org, "itol_source_organization_id")
-        .join(dest_org, "itol_destination_organization_id")
-        .join(items, ["itol_inventory_item_id", "itol_destination_organization_id"], "left")
-        .join(ship_lines, (F.col("itol_header_id") == F.col("rsl_transfer_order_header_id"))
-              & (F.col("itol_inventory_item_id") == F.col("rsl_item_id")), "left")
-        .join(ship_headers, F.col("rsl_shipment_header_id") == F.col("rsh_shipment_header_id"), "left")
-        .join(details, (F.col("itoh_header_number") == F.col("wdd_sales_order_number"))
-              & (F.col("itol_inventory_item_id") == F.col("wdd_inventory_item_id")), "left")
+        lines.join(headers, F.col("line_header_id") == F.col("header_header_id"))
+        .join(source_org, "line_source_organization_id")
+        .join(dest_org, "line_destination_organization_id")
+        .join(items, ["line_inventory_item_id", "line_destination_organization_id"], "left")
+        .join(ship_lines, (F.col("line_header_id") == F.col("shipline_transfer_order_header_id"))
+              & (F.col("line_inventory_item_id") == F.col("shipline_item_id")), "left")
+        .join(ship_headers, F.col("shipline_shipment_header_id") == F.col("shipment_shipment_header_id"), "left")
+        .join(details, (F.col("header_header_number") == F.col("detail_sales_order_number"))
+              & (F.col("line_inventory_item_id") == F.col("detail_inventory_item_id")), "left")
     )
     c = F.col
-    return rows.orderBy(F.asc_nulls_last("wdd_source_line_id"), F.asc_nulls_last("source_org_name")).select(
-        c("rsh_receipt_source_code").alias("receipt_source_code"),
-        c("itoh_ordered_date").alias("order_date"),
-        c("itol_status_lookup").alias("to_status"),
+    return rows.orderBy(F.asc_nulls_last("detail_source_line_id"), F.asc_nulls_last("source_org_name")).select(
+        c("shipment_receipt_source_code").alias("receipt_source_code"),
+        c("header_ordered_date").alias("order_date"),
+        c("line_status_lookup").alias("to_status"),
         c("source_org_name").alias("to_source_org"),
         c("dest_org_name").alias("to_destination_org"),
-        c("itoh_header_number").alias("to_number"),
-        c("itol_created_by").alias("created_by"),
-        interface_status_label(c("itol_interface_status_lookup")).alias("to_interface_status"),
-        fulfillment_status(c("itol_requested_qty"), c("itol_shipped_qty"), c("itol_delivered_qty"),
-                           c("itol_received_qty"), c("itol_status_lookup")).alias("to_fulfillment_status"),
-        c("itol_need_by_date").alias("to_rq_dlv_date"),
-        local_time_text(c("itoh_creation_date")).alias("to_sch_ship_date"),
-        local_time_text(c("wdd_last_update_date")).alias("to_last_update"),
-        c("rsh_shipment_header_id").alias("shipment_header_id"),
-        c("rsh_shipment_num").alias("shipment_number"),
-        c("rsh_gl_date").alias("gl_date"),
-        c("rsh_expected_receipt_date").alias("expected_receipt_date"),
-        c("rsh_shipped_date").alias("act_shipped_date"),
-        c("rsh_attribute1").alias("rcv_input_by"),
-        release_status_label(c("wdd_released_status")).alias("reserve_status"),
-        c("wdd_batch_id").alias("no_pickwave"),
-        c("wdd_source_line_number").alias("to_lines"),
-        c("rsl_line_num").alias("rcv_lines"),
+        c("header_header_number").alias("to_number"),
+        c("line_created_by").alias("created_by"),
+        interface_status_label(c("line_interface_status_lookup")).alias("to_interface_status"),
+        fulfillment_status(c("line_requested_qty"), c("line_shipped_qty"), c("line_delivered_qty"),
+                           c("line_received_qty"), c("line_status_lookup")).alias("to_fulfillment_status"),
+        c("line_need_by_date").alias("to_rq_dlv_date"),
+        local_time_text(c("header_creation_date")).alias("to_sch_ship_date"),
+        local_time_text(c("detail_last_update_date")).alias("to_last_update"),
+        c("shipment_shipment_header_id").alias("shipment_header_id"),
+        c("shipment_shipment_num").alias("shipment_number"),
+        c("shipment_gl_date").alias("gl_date"),
+        c("shipment_expected_receipt_date").alias("expected_receipt_date"),
+        c("shipment_shipped_date").alias("act_shipped_date"),
+        c("shipment_attribute1").alias("rcv_input_by"),
+        release_status_label(c("detail_released_status")).alias("reserve_status"),
+        c("detail_batch_id").alias("no_pickwave"),
+        c("detail_source_line_number").alias("to_lines"),
+        c("shipline_line_num").alias("rcv_lines"),
         c("item_number"),
-        c("rsl_item_description").alias("item_desc"),
-        c("wdd_lot_number").alias("lot_number"),
-        c("rsl_requested_amount").alias("requested_amount"),
-        c("rsl_quantity_shipped").alias("shipped_qty"),
-        c("rsl_quantity_received").alias("received_qty"),
-        (c("rsl_quantity_shipped") - c("rsl_quantity_received")).alias("intransit_exp_qty"),
-        c("rsl_uom_code").alias("uom_code"),
-        c("rsl_shipment_line_status_code").alias("status"),
-        c("itol_header_id").alias("itol_header"),
-        c("itol_requested_qty").alias("itol_rq_qty"),
-        c("itol_interface_status_lookup").alias("interface_status_lookup"),
-        c("itol_delivered_qty").alias("delivered_qty"),
-        c("itol_received_qty").alias("received_qty_1"),
-        local_time_text(c("itol_creation_date")).alias("to_creation_date"),
+        c("shipline_item_description").alias("item_desc"),
+        c("detail_lot_number").alias("lot_number"),
+        c("shipline_requested_amount").alias("requested_amount"),
+        c("shipline_quantity_shipped").alias("shipped_qty"),
+        c("shipline_quantity_received").alias("received_qty"),
+        (c("shipline_quantity_shipped") - c("shipline_quantity_received")).alias("intransit_exp_qty"),
+        c("shipline_uom_code").alias("uom_code"),
+        c("shipline_shipment_line_status_code").alias("status"),
+        c("line_header_id").alias("itol_header"),
+        c("line_requested_qty").alias("itol_rq_qty"),
+        c("line_interface_status_lookup").alias("interface_status_lookup"),
+        c("line_delivered_qty").alias("delivered_qty"),
+        c("line_received_qty").alias("received_qty_1"),
+        local_time_text(c("line_creation_date")).alias("to_creation_date"),
     )
 
 
@@ -106,56 +106,56 @@ def open_sales_lines(t: TableProvider, start, end, language: str = LANGUAGE) ->
     """
     headers = (t("doo_headers_all").where(date_window(F.col("creation_date"), start, end, "whole_day")
                                           & (F.col("status_code") != "doo_reference"))
-               .transform(lambda d: _prefixed(d, "dha_")))
-    lines = _prefixed(t("doo_lines_all"), "dla_")
-    fulfil = _prefixed(t("doo_fulfill_lines_all"), "dfl_")
+               .transform(lambda d: _prefixed(d, "order_")))
+    lines = _prefixed(t("doo_lines_all"), "oline_")
+    fulfil = _prefixed(t("doo_fulfill_lines_all"), "fulfil_")
     ext = (t("doo_headers_eff_b").where(F.col("context_code") == "Global")
-           .select(F.col("header_id").alias("dha_header_id"), F.col("attribute_char1").alias("input_by")))
-    items = t("egp_system_items_b").select(F.col("inventory_item_id").alias("dfl_inventory_item_id"),
-                                           F.col("organization_id").alias("dfl_inventory_organization_id"),
+           .select(F.col("header_id").alias("order_header_id"), F.col("attribute_char1").alias("input_by")))
+    items = t("egp_system_items_b").select(F.col("inventory_item_id").alias("fulfil_inventory_item_id"),
+                                           F.col("organization_id").alias("fulfil_inventory_organization_id"),
                                            "item_number")
     names = (t("egp_system_items_tl").where(F.col("language") == language)
-             .select(F.col("inventory_item_id").alias("dfl_inventory_item_id"),
-                     F.col("organization_id").alias("dfl_inventory_organization_id"),
+             .select(F.col("inventory_item_id").alias("fulfil_inventory_item_id"),
+                     F.col("organization_id").alias("fulfil_inventory_organization_id"),
                      F.col("description").alias("item_description")))
-    fulfil_orgs = t("inv_organization_definitions_v").select(F.col("organization_id").alias("dfl_fulfill_org_id"),
+    fulfil_orgs = t("inv_organization_definitions_v").select(F.col("organization_id").alias("fulfil_fulfill_org_id"),
                                                              F.col("organization_name").alias("io_name"))
-    units = t("fun_all_business_units_v").select(F.col("bu_id").alias("dha_org_id"), "bu_name")
-    parties = t("hz_parties").select(F.col("party_id").alias("dha_sold_to_party_id"),
+    units = t("fun_all_business_units_v").select(F.col("bu_id").alias("order_org_id"), "bu_name")
+    parties = t("hz_parties").select(F.col("party_id").alias("order_sold_to_party_id"),
                                      F.col("party_name").alias("customer_name"))
-    accounts = t("hz_cust_accounts").select(F.col("cust_account_id").alias("dha_sold_to_party_id"))
+    accounts = t("hz_cust_accounts").select(F.col("cust_account_id").alias("order_sold_to_party_id"))
     status_ids = t("doo_statuses_b").select("status_code", "status_id")
     status_names = (t("doo_statuses_tl").where(F.col("language") == language)
                     .select("status_id", "display_name"))
     status = status_ids.join(status_names, "status_id", "left")
     order_types = (t("fnd_lookup_values_vl")
                    .where((F.col("lookup_type") == ORDER_TYPE_LOOKUP) & (F.col("view_application_id") == 0))
-                   .select(F.col("lookup_code").alias("dha_order_type_code"), F.col("meaning").alias("order_type")))
+                   .select(F.col("lookup_code").alias("order_order_type_code"), F.col("meaning").alias("order_type")))
     rows = (
-        headers.join(lines, F.col("dha_header_id") == F.col("dla_header_id"))
-        .join(fulfil, F.col("dla_line_id") == F.col("dfl_line_id"))
-        .join(ext, "dha_header_id")
-        .join(items, ["dfl_inventory_item_id", "dfl_inventory_organization_id"], "left")
-        .join(names, ["dfl_inventory_item_id", "dfl_inventory_organization_id"], "left")
-        .join(fulfil_orgs, "dfl_fulfill_org_id", "left")
-        .join(units, "dha_org_id", "left")
-        .join(parties, "dha_sold_to_party_id", "left")
-        .join(accounts, "dha_sold_to_party_id", "left")
-        .join(status.toDF("order_status_id", "dha_status_code", "order_status"), "dha_status_code", "left")
-        .join(status.toDF("line_status_id", "dfl_status_code", "line_status"), "dfl_status_code", "left")
-        .join(order_types, "dha_order_type_code", "left")
+        headers.join(lines, F.col("order_header_id") == F.col("oline_header_id"))
+        .join(fulfil, F.col("oline_line_id") == F.col("fulfil_line_id"))
+        .join(ext, "order_header_id")
+        .join(items, ["fulfil_inventory_item_id", "fulfil_inventory_organization_id"], "left")
+        .join(names, ["fulfil_inventory_item_id", "fulfil_inventory_organization_id"], "left")
+        .join(fulfil_orgs, "fulfil_fulfill_org_id", "left")
+        .join(units, "order_org_id", "left")
+        .join(parties, "order_sold_to_party_id", "left")
+        .join(accounts, "order_sold_to_party_id", "left")
+        .join(status.toDF("order_status_id", "order_status_code", "order_status"), "order_status_code", "left")
+        .join(status.toDF("line_status_id", "fulfil_status_code", "line_status"), "fulfil_status_code", "left")
+        .join(order_types, "order_order_type_code", "left")
         .where(~F.col("line_status").isin(CLOSED_LINE_STATUSES))
     )
     c = F.col
-    return rows.orderBy(F.desc_nulls_last("dha_order_number"), F.asc_nulls_last("dha_creation_date"),
-                        F.asc_nulls_last("dla_line_number")).select(
-        "bu_name", c("dha_creation_date").alias("creation_date"),
-        F.to_date("dha_creation_date").alias("creation_date2"), c("dha_ordered_date").alias("ordered_date"),
-        c("dha_order_number").alias("order_number"), "order_status",
-        c("dha_customer_po_number").alias("customer_po_number"), "customer_name", "order_type", "input_by",
-        c("dla_line_number").alias("line_number"), c("item_number").alias("item_code"), "item_description",
-        c("dla_ordered_qty").alias("quantity"), c("dla_ordered_uom").alias("uom"),
-        c("dfl_request_ship_date").alias("request_ship_date"), c("dfl_actual_ship_date").alias("actual_ship_date"),
+    return rows.orderBy(F.desc_nulls_last("order_order_number"), F.asc_nulls_last("order_creation_date"),
+                        F.asc_nulls_last("oline_line_number")).select(
+        "bu_name", c("order_creation_date").alias("creation_date"),
+        F.to_date("order_creation_date").alias("creation_date2"), c("order_ordered_date").alias("ordered_date"),
+        c("order_order_number").alias("order_number"), "order_status",
+        c("order_customer_po_number").alias("customer_po_number"), "customer_name", "order_type", "input_by",
+        c("oline_line_number").alias("line_number"), c("item_number").alias("item_code"), "item_description",
+        c("oline_ordered_qty").alias("quantity"), c("oline_ordered_uom").alias("uom"),
+        c("fulfil_request_ship_date").alias("request_ship_date"), c("fulfil_actual_ship_date").alias("actual_ship_date"),
         "line_status", "io_name")
 
 
@@ -204,13 +204,13 @@ def vendor_returns(t: TableProvider, start, end) -> DataFrame:
     txns = (t("rcv_transactions").where((F.col("transaction_type") == RETURN_TO_VENDOR)
                                         & date_window(F.col("transaction_date"), start, end, "closed")))
     headers = t("rcv_shipment_headers").select("shipment_header_id", "receipt_num")
-    lines = t("rcv_shipment_lines").select("shipment_line_id", F.col("item_id").alias("rsl_item_id"),
+    lines = t("rcv_shipment_lines").select("shipment_line_id", F.col("item_id").alias("shipline_item_id"),
                                            "item_description")
     pos = t("po_headers_all").select("po_header_id", F.col("segment1").alias("po_number"))
     suppliers = t("poz_suppliers").select("vendor_id", "party_id")
     parties = t("hz_parties").select("party_id", F.col("party_name").alias("vendor_name"))
     sites = t("poz_supplier_sites_all_m").select("vendor_site_id", "vendor_site_code")
-    items = t("egp_system_items_b").select(F.col("inventory_item_id").alias("rsl_item_id"), "organization_id",
+    items = t("egp_system_items_b").select(F.col("inventory_item_id").alias("shipline_item_id"), "organization_id",
                                            "item_number")
     params = t("inv_org_parameters_v").select("organization_id", F.col("organization_code").alias("inv_org_code"),
                                               "business_unit_id")
@@ -219,7 +219,7 @@ def vendor_returns(t: TableProvider, start, end) -> DataFrame:
                                                  F.col("bu_name").alias("business_unit_name"))
     rows = (txns.join(headers, "shipment_header_id").join(lines, "shipment_line_id").join(pos, "po_header_id")
             .join(suppliers, "vendor_id").join(parties, "party_id").join(sites, "vendor_site_id", "left")
-            .join(items, ["rsl_item_id", "organization_id"], "left").join(params, "organization_id", "left")
+            .join(items, ["shipline_item_id", "organization_id"], "left").join(params, "organization_id", "left")
             .join(org_names, "organization_id", "left").join(units, "business_unit_id", "left"))
     out = rows.select(
         "transaction_id", F.date_format("transaction_date", SECOND_FORMAT).alias("transaction_date"), "po_number",

@@ -169,3 +169,21 @@ def test_vendor_returns(spark):
                      "M01", "Plant A", "BU Jakarta"),
                     (1, "2025-01-02 03:04:05", "PO-7", "R-5", "RM-10@source", "bolt", 2.0, "EA", "Acme", "JKT",
                      "M01", "Plant A", "BU Jakarta")]
+
+
+# Output columns of each report, in order.
+INBOUND_COLUMNS = (
+    "receipt_source_code order_date to_status to_source_org to_destination_org to_number created_by "
+    "to_interface_status to_fulfillment_status to_rq_dlv_date to_sch_ship_date to_last_update shipment_header_id "
+    "shipment_number gl_date expected_receipt_date act_shipped_date rcv_input_by reserve_status no_pickwave to_lines "
+    "rcv_lines item_number item_desc lot_number requested_amount shipped_qty received_qty intransit_exp_qty uom_code "
+    "status itol_header itol_rq_qty interface_status_lookup delivered_qty received_qty_1 to_creation_date").split()
+SALES_COLUMNS = (
+    "bu_name creation_date creation_date2 ordered_date order_number order_status customer_po_number customer_name "
+    "order_type input_by line_number item_code item_description quantity uom request_ship_date actual_ship_date "
+    "line_status io_name").split()
+
+
+def test_report_columns(transfer_tables, sales_tables):
+    assert sc.inbound_transfers(transfer_tables, "2025-01-01", "2025-01-31").columns == INBOUND_COLUMNS
+    assert sc.open_sales_lines(sales_tables, "2025-01-01", "2025-01-31").columns == SALES_COLUMNS
