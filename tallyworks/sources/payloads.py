@@ -257,3 +257,46 @@ def record_values(records: DataFrame, na_tokens: list[str] | None = None) -> Dat
 def report_name(path: Column) -> Column:
     """The report's file name, such as ``PO_DRAFT_EXTRACT.xdo``."""
     return F.regexp_extract(path, r"([^/]+)$", 1)
+
+
+# Reference SQL (DuckDB): the same location, strict base64 and sniffing rules, over report_responses.
+_DECODED_SQL = r"""
+WITH located AS (
+  SELECT response_id, report_path, status, body,
+    regexp_extract(body, '(?s)<ns2:reportBytes(?:\s[^>]*)?>.*?</ns2:reportBytes>') AS ns2,
+    regexp_extract(body, '(?s)<reportBytes(?:\s[^>]*)?>.*?</reportBytes>') AS plain
+  FROM report_responses
+), texts AS (
+  SELECT *, CASE WHEN ns2 <> '' THEN 'ns2:reportBytes' WHEN plain <> '' THEN 'reportBytes' END AS tag,
+    regexp_replace(regexp_replace(CASE WHEN ns2 <> '' THEN ns2 WHEN plain <> '' THEN plain END,
+                                  '^<[^>]*>|</[^>]*>$', '', 'g'), '\s+', '', 'g') AS b64
+  FROM located
+), decoded AS (
+  SELECT *, CASE WHEN regexp_full_match(b64, '[A-Za-z0-9+/]*={0,2}') AND length(b64) % 4 = 0
+                 THEN TRY(from_base64(b64)) END AS payload
+  FROM texts
+), sniffed AS (
+  SELECT *, upper(hex(payload[1:4])) AS magic FROM decoded
+)
+"""
+
+PAYLOAD_DECODE_SQL = _DECODED_SQL + """
+SELECT response_id, tag, CAST(octet_length(payload) AS BIGINT) AS payload_bytes,
+  CASE WHEN payload IS NULL THEN NULL WHEN magic = 'D0CF11E0' THEN 'spreadsheet' WHEN magic = '504B0304' THEN 'zip'
+       ELSE 'csv' END AS kind
+FROM sniffed WHERE status = 200"""
+
+RESPONSE_QUARANTINE_SQL = _DECODED_SQL + """
+, reasons AS (
+  SELECT *, CASE WHEN status <> 200 THEN 'http_error' WHEN tag IS NULL THEN 'no_payload_tag'
+                 WHEN payload IS NULL THEN 'bad_base64' WHEN magic = '504B0304' THEN 'zip_payload'
+                 WHEN magic = 'D0CF11E0' THEN 'spreadsheet_payload' END AS reason
+  FROM sniffed
+)
+SELECT response_id, report_path, status, reason,
+  CASE WHEN reason = 'http_error' THEN 'API Error Details: ' || coalesce(
+    CASE WHEN json_valid(body) THEN CASE WHEN json_type(body, '$.detail') = 'VARCHAR' THEN body ->> '$.detail'
+                                         WHEN json_type(body, '$.detail') = 'NULL' THEN NULL
+                                         ELSE CAST(json(body -> '$.detail') AS VARCHAR) END END,
+    'Unknown Extraction Error') END AS message
+FROM reasons WHERE reason IS NOT NULL"""

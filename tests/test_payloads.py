@@ -190,3 +190,13 @@ def test_hand_built_edge_cases(spark):
     assert typed[(9, 1)] == "string" and typed[(1, 3)] == "double"
     maps = payloads.record_values(records).where("response_id = 1 AND line_no = 1").first().cells
     assert maps == {"A": 'x, "y"', "B": "  padded ", "A_1": "1"}
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_decode_matches_reference_sql(spark, name):
+    from tests.conftest import assert_same_rows, duck_for
+
+    df = spark.read.parquet(os.path.join(table_dir(name), "report_responses.parquet"))
+    duck = duck_for(table_dir(name))
+    assert_same_rows(payloads.payload_decode(df), duck.execute(payloads.PAYLOAD_DECODE_SQL))
+    assert_same_rows(payloads.response_quarantine(df), duck.execute(payloads.RESPONSE_QUARANTINE_SQL))
