@@ -4,12 +4,14 @@ Per work order the stream keeps two values in checkpointed state: the earliest c
 earliest issue day. Both are minimums, so late, repeated or replayed rows cannot move them the wrong
 way. Each micro-batch's updated orders are written to a log partition named by the batch id (a
 replayed batch replaces its own partition), and the current result is the minimum per order over the
-log. There is no watermark: the rule needs an order's whole history, so state holds one small row per
-work order (use the RocksDB state store provider for large order counts).
+log; ``compact_log`` folds the log into a base snapshot so reads stay bounded. There is no watermark:
+the rule needs an order's whole history, so state holds one small row per work order (kept in the
+RocksDB state store by the library's session settings).
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,9 +53,46 @@ def start_anomaly_stream(spark: SparkSession, landing: str, schema: T.StructType
     return writer.start()
 
 
-def current_anomalies(spark: SparkSession, log: str) -> DataFrame:
-    """Orders whose first completion day is before their first issue day, from the update log."""
-    latest = (spark.read.parquet(log).groupBy("work_order_id")
-              .agg(F.min("first_completion_day").alias("first_completion_day"),
-                   F.min("first_issue_day").alias("first_issue_day")))
+def _fold(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("work_order_id").agg(F.min("first_completion_day").alias("first_completion_day"),
+                                                F.min("first_issue_day").alias("first_issue_day"))
+
+
+def _latest_base(spark: SparkSession, base_root: str | None) -> tuple[DataFrame | None, int]:
+    if not base_root:
+        return None, -1
+    try:
+        bases = spark.read.parquet(base_root)
+    except AnalysisException:
+        return None, -1
+    upto = bases.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return bases.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def compact_log(spark: SparkSession, log: str, base_root: str) -> int:
+    """Fold the update log, up to its latest batch, into a new base snapshot under ``base_root``.
+
+    Readers then read the latest base and only the batches after it, so reading stays bounded however
+    many micro-batches have run. Nothing is deleted; a base is written once per compaction.
+    Returns the last batch folded in.
+    """
+    base, upto = _latest_base(spark, base_root)
+    newer = spark.read.parquet(log).where(F.col("batch") > upto)
+    last = newer.agg(F.max("batch")).first()[0]
+    if last is None:
+        return upto
+    updates = newer.where(F.col("batch") <= last).drop("batch")
+    folded = _fold(updates if base is None else base.unionByName(updates))
+    folded.write.mode("overwrite").option("compression", "snappy").parquet(f"{base_root}/upto={int(last)}")
+    return int(last)
+
+
+def current_anomalies(spark: SparkSession, log: str, base_root: str | None = None) -> DataFrame:
+    """Orders whose first completion day is before their first issue day: the latest base snapshot
+    (if any) merged with the update-log batches written after it."""
+    base, upto = _latest_base(spark, base_root)
+    newer = spark.read.parquet(log).where(F.col("batch") > upto).drop("batch")
+    latest = _fold(newer if base is None else base.unionByName(newer))
     return latest.where(F.col("first_completion_day") < F.col("first_issue_day")).select(*RESULT_COLUMNS)

@@ -73,3 +73,19 @@ def test_response_stream_equals_batch_extract(spark):
     want = sorted(map(tuple, extract_reports(spark, source, os.path.join(root, "batch")).collect()))
     assert got == want
     assert len({r[0] for r in got}) == len(got) == source.count()
+
+
+def test_anomaly_log_compaction_keeps_the_result(spark):
+    source, parts = land_in_rounds(spark, "inv_material_txns", "transaction_id", rounds=4)
+    types = spark.read.parquet(os.path.join(table_dir("sf0.001"), "inv_transaction_types_vl.parquet"))
+    root = tempfile.mkdtemp(prefix="compact-")
+    landing, log, ckpt, base = (os.path.join(root, n) for n in ("landing", "log", "ckpt", "base"))
+    for i, part in enumerate(parts):
+        land(spark, part, landing, i)
+        anomaly_stream.start_anomaly_stream(spark, os.path.join(landing, "*"), source.schema, types, log,
+                                            ckpt).awaitTermination()
+        if i in (1, 2):
+            anomaly_stream.compact_log(spark, log, base)
+    with_base = sorted(map(tuple, anomaly_stream.current_anomalies(spark, log, base).collect()))
+    log_only = sorted(map(tuple, anomaly_stream.current_anomalies(spark, log).collect()))
+    assert with_base == log_only and len(with_base) > 0
