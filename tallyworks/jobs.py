@@ -347,3 +347,21 @@ SELECT CAST(work_definition_id AS VARCHAR) AS work_definition_id, CAST(organizat
   NULLIF(work_definition_header_name, '') AS work_definition_header_name,
   strftime(creation_date, '%Y-%m-%d %H:%M:%S') AS creation_date
 FROM wis_work_definitions"""
+
+# Reference SQL (DuckDB) for the item table as cleaned text.
+CLEAN_EXTRACT_TEXT_SQL = f"""
+SELECT CAST(inventory_item_id AS VARCHAR) AS inventory_item_id, CAST(organization_id AS VARCHAR) AS organization_id,
+  {cleaning.sql_clean_text('item_number')} AS item_number, {cleaning.sql_clean_text('description')} AS description,
+  {cleaning.sql_clean_text('primary_uom_code')} AS primary_uom_code,
+  {cleaning.sql_clean_text('secondary_uom_code')} AS secondary_uom_code,
+  CAST(item_catalog_group_id AS VARCHAR) AS item_catalog_group_id, CAST(sales_account AS VARCHAR) AS sales_account,
+  CAST(lot_control_code AS VARCHAR) AS lot_control_code, {cleaning.sql_clean_text('planner_code')} AS planner_code,
+  {cleaning.sql_clean_text('qty_rcv_exception_code')} AS qty_rcv_exception_code,
+  {cleaning.sql_clean_number('qty_rcv_tolerance')} AS qty_rcv_tolerance,
+  {cleaning.sql_clean_text('created_by')} AS created_by, {cleaning.sql_clean_text('enabled_flag')} AS enabled_flag,
+  {cleaning.sql_clean_text('lot_status_enabled')} AS lot_status_enabled,
+  {cleaning.sql_clean_text('lot_split_enabled')} AS lot_split_enabled,
+  {cleaning.sql_clean_text('inventory_item_status_code')} AS inventory_item_status_code,
+  {cleaning.sql_clean_text('customer_order_enabled_flag')} AS customer_order_enabled_flag,
+  {cleaning.sql_clean_time('creation_date')} AS creation_date, {cleaning.sql_clean_time('last_update_date')} AS last_update_date
+FROM egp_system_items_b"""

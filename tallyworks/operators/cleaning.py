@@ -59,3 +59,21 @@ def clean_extract(df: DataFrame, rename: bool = True) -> DataFrame:
         text = blank_to_null(c) if isinstance(field.dataType, T.StringType) else value_text(c, field.dataType)
         cols.append(text.alias(field.name))
     return out.select(*cols)
+
+
+# Reference SQL (DuckDB) pieces for cleaned text: Unicode white space (as Java's \s in Unicode mode)
+# plus the information separators, and numbers in plain form.
+SQL_BLANK_CLASS = r"[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]*"
+
+
+def sql_clean_text(column: str) -> str:
+    return (f"CASE WHEN regexp_full_match({column}, '{SQL_BLANK_CLASS}') OR {column} IN ('nan', 'None', 'NaT') "
+            f"THEN NULL ELSE {column} END")
+
+
+def sql_clean_number(column: str) -> str:
+    return f"CASE WHEN isnan({column}) THEN NULL ELSE regexp_replace(CAST({column} AS VARCHAR), '\\.0$', '') END"
+
+
+def sql_clean_time(column: str) -> str:
+    return f"strftime({column}, '%Y-%m-%d %H:%M:%S')"

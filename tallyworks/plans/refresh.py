@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.functions.temporal import date_literal
-from tallyworks.operators.cleaning import clean_extract
+from tallyworks.operators.cleaning import clean_extract, sql_clean_number, sql_clean_text, sql_clean_time
 from tallyworks.operators.predicates import date_window
 from tallyworks.sources.files import (REGISTRY_SCHEMA, active_targets, clustered_for_partitions, parquet_sink,
                                       registry_sink, written_bytes)
@@ -504,3 +504,30 @@ SELECT s.slice_start, s.slice_end, count(m.transaction_id) AS rows
 FROM slices s LEFT JOIN inv_material_txns m
   ON m.transaction_date >= s.slice_start AND m.transaction_date < s.slice_end
 GROUP BY s.slice_start, s.slice_end ORDER BY s.slice_start"""
+
+
+def _history_text_sql(where: str) -> str:
+    return f"""
+SELECT CAST(work_order_id AS VARCHAR) AS work_order_id, CAST(organization_id AS VARCHAR) AS organization_id,
+  CAST(old_status_id AS VARCHAR) AS old_status_id, CAST(new_status_id AS VARCHAR) AS new_status_id,
+  {sql_clean_text('reason')} AS reason, {sql_clean_time('status_change_date')} AS status_change_date,
+  {sql_clean_time('creation_date')} AS creation_date
+FROM wie_wo_status_history {where}"""
+
+
+# Reference SQL (DuckDB): the last 30 days of status history as cleaned text (today 2025-12-31), the
+# whole history as cleaned text (what the continuous refresh ends with), and material transactions of
+# 2025-06-01 to 2025-06-15 (closed) as cleaned text.
+ROLLING_REFRESH_SNAPSHOT_SQL = _history_text_sql(
+    "WHERE status_change_date >= TIMESTAMP '2025-12-01 00:00:00' AND status_change_date <= TIMESTAMP '2025-12-31 00:00:00'")
+REFRESH_STREAM_SQL = _history_text_sql("")
+INCREMENTAL_EXTRACT_SQL = f"""
+SELECT CAST(transaction_id AS VARCHAR) AS transaction_id, CAST(inventory_item_id AS VARCHAR) AS inventory_item_id,
+  CAST(organization_id AS VARCHAR) AS organization_id, CAST(transaction_source_id AS VARCHAR) AS transaction_source_id,
+  CAST(transaction_source_type_id AS VARCHAR) AS transaction_source_type_id,
+  CAST(transaction_type_id AS VARCHAR) AS transaction_type_id,
+  {sql_clean_number('transaction_quantity')} AS transaction_quantity, {sql_clean_text('transaction_uom')} AS transaction_uom,
+  {sql_clean_text('subinventory_code')} AS subinventory_code, {sql_clean_time('transaction_date')} AS transaction_date,
+  {sql_clean_time('creation_date')} AS creation_date
+FROM inv_material_txns
+WHERE transaction_date >= TIMESTAMP '2025-06-01 00:00:00' AND transaction_date <= TIMESTAMP '2025-06-15 00:00:00'"""

@@ -177,3 +177,20 @@ def test_csv_scan_infer(spark):
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "double", "string", "double", "string"]
     rows = [tuple(r) for r in df.orderBy("id").collect()]
     assert rows == [(1, 1.5, "007", None, "a, b"), (2, 2.0, "X1", None, "x"), (3, 1000.0, "008", 4.0, None)]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_cleaned_text_matches_reference_sql(spark, name):
+    from tallyworks import jobs
+    from tallyworks.plans import refresh
+    from tallyworks.tables import ParquetTables
+    from tests.conftest import assert_same_rows, duck_for
+
+    tables = ParquetTables(spark, table_dir(name))
+    duck = duck_for(table_dir(name))
+    assert_same_rows(clean_extract(tables("egp_system_items_b")), duck.execute(jobs.CLEAN_EXTRACT_TEXT_SQL))
+    assert_same_rows(refresh.windowed_extract(tables("inv_material_txns"), "transaction_date", "2025-06-01",
+                                              "2025-06-15"), duck.execute(refresh.INCREMENTAL_EXTRACT_SQL))
+    assert_same_rows(refresh.windowed_extract(tables("wie_wo_status_history"), "status_change_date", "2025-12-01",
+                                              "2025-12-31"), duck.execute(refresh.ROLLING_REFRESH_SNAPSHOT_SQL))
+    assert_same_rows(clean_extract(tables("wie_wo_status_history")), duck.execute(refresh.REFRESH_STREAM_SQL))
