@@ -521,13 +521,23 @@ FROM wie_wo_status_history {where}"""
 ROLLING_REFRESH_SNAPSHOT_SQL = _history_text_sql(
     "WHERE status_change_date >= TIMESTAMP '2025-12-01 00:00:00' AND status_change_date <= TIMESTAMP '2025-12-31 00:00:00'")
 REFRESH_STREAM_SQL = _history_text_sql("")
-INCREMENTAL_EXTRACT_SQL = f"""
+
+
+def _txn_text_sql(window_end: str, with_day: bool) -> str:
+    day = ", CAST(transaction_date AS DATE) AS txn_day" if with_day else ""
+    return f"""
 SELECT CAST(transaction_id AS VARCHAR) AS transaction_id, CAST(inventory_item_id AS VARCHAR) AS inventory_item_id,
   CAST(organization_id AS VARCHAR) AS organization_id, CAST(transaction_source_id AS VARCHAR) AS transaction_source_id,
   CAST(transaction_source_type_id AS VARCHAR) AS transaction_source_type_id,
   CAST(transaction_type_id AS VARCHAR) AS transaction_type_id,
   {sql_clean_number('transaction_quantity')} AS transaction_quantity, {sql_clean_text('transaction_uom')} AS transaction_uom,
   {sql_clean_text('subinventory_code')} AS subinventory_code, {sql_clean_time('transaction_date')} AS transaction_date,
-  {sql_clean_time('creation_date')} AS creation_date
+  {sql_clean_time('creation_date')} AS creation_date{day}
 FROM inv_material_txns
-WHERE transaction_date >= TIMESTAMP '2025-06-01 00:00:00' AND transaction_date <= TIMESTAMP '2025-06-15 00:00:00'"""
+WHERE transaction_date >= TIMESTAMP '2025-06-01 00:00:00' AND transaction_date <= TIMESTAMP '{window_end} 00:00:00'"""
+
+
+INCREMENTAL_EXTRACT_SQL = _txn_text_sql("2025-06-15", with_day=False)
+
+# Reference SQL (DuckDB): the day-partitioned target after catching up from 2025-06-01 to 2025-12-31.
+ROLLING_REFRESH_ACCUMULATE_SQL = _txn_text_sql("2025-12-31", with_day=True)

@@ -37,3 +37,13 @@ SELECT ft.application_short_name, ft.table_name, ft.description AS table_desc, f
 FROM fnd_tables ft JOIN fnd_columns fc ON fc.table_id = ft.table_id
 WHERE ft.table_name LIKE :table_like AND ft.tablespace_type = :tablespace AND fc.description LIKE :column_like
 ORDER BY ft.table_name, fc.column_sequence"""
+
+# Reference SQL (DuckDB) for the bound dictionary search read back from CSV as text.
+DICTIONARY_SEARCH_CSV_SQL = """
+SELECT NULLIF(ft.application_short_name, '') AS application_short_name, NULLIF(ft.table_name, '') AS table_name,
+  NULLIF(ft.description, '') AS table_desc, NULLIF(ft.table_type, '') AS table_type,
+  NULLIF(ft.tablespace_type, '') AS tablespace_type, strftime(ft.last_update_date, '%Y-%m-%d %H:%M:%S') AS last_update_date,
+  NULLIF(fc.column_name, '') AS fc_column, NULLIF(fc.column_type, '') AS column_type,
+  NULLIF(fc.description, '') AS description
+FROM fnd_tables ft JOIN fnd_columns fc ON fc.table_id = ft.table_id
+WHERE ft.table_name LIKE '%USER%' AND ft.tablespace_type = 'TRANSACTION_TABLES' AND fc.description LIKE '%name%'"""

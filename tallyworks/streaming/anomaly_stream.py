@@ -96,3 +96,17 @@ def current_anomalies(spark: SparkSession, log: str, base_root: str | None = Non
     newer = spark.read.parquet(log).where(F.col("batch") > upto).drop("batch")
     latest = _fold(newer if base is None else base.unionByName(newer))
     return latest.where(F.col("first_completion_day") < F.col("first_issue_day")).select(*RESULT_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the result once every transaction has arrived.
+WO_ANOMALY_STREAM_SQL = """
+WITH days AS (
+  SELECT m.transaction_source_id AS work_order_id,
+    min(CASE WHEN contains(t.transaction_type_name, 'Product Completion') THEN CAST(m.transaction_date AS DATE) END)
+      AS first_completion_day,
+    min(CASE WHEN contains(t.transaction_type_name, 'Material Issue') THEN CAST(m.transaction_date AS DATE) END)
+      AS first_issue_day
+  FROM inv_material_txns m JOIN inv_transaction_types_vl t ON t.transaction_type_id = m.transaction_type_id
+  WHERE m.transaction_source_type_id = 5
+  GROUP BY 1)
+SELECT * FROM days WHERE first_completion_day < first_issue_day"""
