@@ -18,34 +18,36 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(dim) if fits else dim
 
 
-def ordered_text(df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[Column],
-                 sep: str, bucket: Column, distinct_on: Sequence[Column] = ()) -> DataFrame:
-    """Per key, the values joined by ``sep`` in ``order``, computed in two levels.
-
-    ``bucket`` must be non-decreasing in ``order`` (for example the day of the first order column).
-    Level one orders values within (key, bucket) groups, which spreads a hot key over many tasks; level
-    two joins the bucket texts of a key in bucket order. With ``distinct_on`` rows equal in the order
-    columns and those columns count once. Returns ``keys``, ``text``, ``items`` (rows counted) and
-    ``first_order``/``last_order`` (least and greatest first order column).
+def ordered_text(df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[Column], sep: str,
+                 buckets: Sequence[Column], distinct_on: Sequence[Column] = ()) -> DataFrame:
+    """Per key, the values joined by ``sep`` in ``order``, assembled bottom-up through ``buckets``.
+
+    ``buckets`` go from finest to coarsest (for example hour, then day); each must be non-decreasing in
+    ``order`` and determined by the finer ones. Raw rows are only collected per (key, finest bucket),
+    which spreads a hot key over many small tasks; each coarser level joins the short texts of the
+    level below in bucket order. With ``distinct_on`` rows equal in the order columns and those columns
+    count once. Returns ``keys``, ``text``, ``items`` (rows counted) and ``first_order``/``last_order``
+    (least and greatest first order column).
     """
+    names = [f"__bucket{i}" for i in range(len(buckets))]
     fields = [c.alias(f"__ord{i}") for i, c in enumerate(order)]
     fields += [c.alias(f"__tie{i}") for i, c in enumerate(distinct_on)]
     row = F.struct(*fields, value.alias("__value"))
     rows = F.array_sort(F.collect_set(row) if distinct_on else F.collect_list(row))
-    inner = (
-        df.groupBy(*keys, bucket.alias("__bucket"))
+    level = (
+        df.groupBy(*keys, *[b.alias(n) for b, n in zip(buckets, names)])
         .agg(rows.alias("__rows"), F.min(order[0]).alias("__lo"), F.max(order[0]).alias("__hi"))
-        .select(*keys, "__bucket", "__lo", "__hi",
+        .select(*keys, *names, "__lo", "__hi",
                 F.array_join(F.transform("__rows", lambda s: s["__value"]), sep).alias("__part"),
-                F.size("__rows").alias("__n"))
-    )
-    parts = F.array_sort(F.collect_list(F.struct("__bucket", "__part")))
-    return (
-        inner.groupBy(*keys)
-        .agg(F.array_join(F.transform(parts, lambda s: s["__part"]), sep).alias("text"),
-             F.sum("__n").cast("bigint").alias("items"),
-             F.min("__lo").alias("first_order"), F.max("__hi").alias("last_order"))
+                F.size("__rows").cast("bigint").alias("__n"))
     )
+    for i, name in enumerate(names):
+        parts = F.array_sort(F.collect_list(F.struct(name, "__part")))
+        level = (level.groupBy(*keys, *names[i + 1:])
+                 .agg(F.array_join(F.transform(parts, lambda s: s["__part"]), sep).alias("__part"),
+                      F.sum("__n").alias("__n"), F.min("__lo").alias("__lo"), F.max("__hi").alias("__hi")))
+    return level.select(*keys, F.col("__part").alias("text"), F.col("__n").cast("bigint").alias("items"),
+                        F.col("__lo").alias("first_order"), F.col("__hi").alias("last_order"))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -249,14 +249,15 @@ def wo_completed_before_issue(t: TableProvider, start=WINDOW_START, end=WINDOW_E
 def wo_status_path(t: TableProvider) -> DataFrame:
     """Each order's status changes as one ``>``-joined text, exact repeats counted once.
 
-    Built in two levels (per order and day, then per order) so one order with very many changes is
-    spread over many tasks before its day texts are joined.
+    Built bottom-up (per order and hour, per order and day, then per order) so one order with very many
+    changes is spread over many tasks before its hour and day texts are joined.
     """
     history = t("wie_wo_status_history")
     path = ordered_text(
         history, ["work_order_id"], F.col("new_status_id").cast("string"),
         order=[F.col("status_change_date"), F.col("creation_date"), F.col("new_status_id")],
-        sep=">", bucket=F.to_date("status_change_date"),
+        sep=">", buckets=[F.struct(F.to_date("status_change_date"), F.hour("status_change_date")),
+                          F.to_date("status_change_date")],
         distinct_on=[F.col("old_status_id"), F.col("organization_id"), F.col("reason")],
     )
     return path.select("work_order_id", F.col("items").alias("transitions"), F.col("text").alias("status_path"),
