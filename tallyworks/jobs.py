@@ -59,6 +59,11 @@ def wo_status_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manufacturing.wo_status_path(_tables(spark, tables_dir))
 
 
+def wo_material_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net quantity issued to and completed from every work order."""
+    return manufacturing.wo_material_balance(_tables(spark, tables_dir))
+
+
 def issue_after_close_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed work orders that received material issues after closing."""
     return audits.issue_after_close_audit(_tables(spark, tables_dir))

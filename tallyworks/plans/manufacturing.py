@@ -264,6 +264,32 @@ def wo_status_path(t: TableProvider) -> DataFrame:
                        F.col("first_order").alias("first_change"), F.col("last_order").alias("last_change"))
 
 
+def wo_material_balance(t: TableProvider) -> DataFrame:
+    """Per work order: net quantity issued to it and net quantity completed from it, over all time.
+
+    Issues are negative and their returns positive, so the net issued quantity is minus their sum;
+    completions are positive and completion returns negative. Copies of a transaction (same id) count
+    once: transactions are first reduced to one row per id (a partial aggregate), then summed per order.
+    Only orders with at least one issue or completion appear.
+    """
+    name = F.col("transaction_type_name")
+    txns = (_wip_transactions(t, is_issue(name) | is_completion(name))
+            .groupBy("transaction_id")
+            .agg(F.first("transaction_source_id").alias("work_order_id"), F.first("transaction_type_name").alias("kind"),
+                 F.first("transaction_quantity").alias("quantity"), F.first("transaction_date").alias("transaction_date")))
+    per_order = txns.groupBy("work_order_id").agg(
+        (-F.sum(F.when(is_issue(F.col("kind")), F.col("quantity")))).alias("net_issued_quantity"),
+        F.sum(F.when(is_completion(F.col("kind")), F.col("quantity"))).alias("net_completed_quantity"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.min("transaction_date").alias("first_transaction_date"),
+        F.max("transaction_date").alias("last_transaction_date"))
+    orders = t("wie_work_orders_b").select("work_order_id", "work_order_number", "planned_start_quantity",
+                                           "completed_quantity")
+    return per_order.join(orders, "work_order_id", "left").select(
+        "work_order_id", "work_order_number", "planned_start_quantity", "completed_quantity", "net_issued_quantity",
+        "net_completed_quantity", "transactions", "first_transaction_date", "last_transaction_date")
+
+
 # Reference SQL (DuckDB) for the reports above, over tables registered as views under their own names.
 
 _JAKARTA = "strftime({c} + INTERVAL 7 HOUR, '%y/%m/%d %H:%M')"
@@ -381,3 +407,21 @@ SELECT work_order_id, count(*) AS transitions,
     AS status_path,
   min(status_change_date) AS first_change, max(status_change_date) AS last_change
 FROM d GROUP BY work_order_id"""
+
+WO_MATERIAL_BALANCE_SQL = """
+WITH txns AS (
+  SELECT DISTINCT m.transaction_id, m.transaction_source_id AS work_order_id, ty.transaction_type_name AS kind,
+    m.transaction_quantity AS quantity, m.transaction_date
+  FROM inv_material_txns m JOIN inv_transaction_types_vl ty ON ty.transaction_type_id = m.transaction_type_id
+  WHERE m.transaction_source_type_id = 5
+    AND (contains(ty.transaction_type_name, 'Material Issue') OR contains(ty.transaction_type_name, 'Product Completion'))
+), per_order AS (
+  SELECT work_order_id, -sum(CASE WHEN contains(kind, 'Material Issue') THEN quantity END) AS net_issued_quantity,
+    sum(CASE WHEN contains(kind, 'Product Completion') THEN quantity END) AS net_completed_quantity,
+    count(*) AS transactions, min(transaction_date) AS first_transaction_date,
+    max(transaction_date) AS last_transaction_date
+  FROM txns GROUP BY work_order_id
+)
+SELECT p.work_order_id, w.work_order_number, w.planned_start_quantity, w.completed_quantity, p.net_issued_quantity,
+  p.net_completed_quantity, p.transactions, p.first_transaction_date, p.last_transaction_date
+FROM per_order p LEFT JOIN wie_work_orders_b w ON w.work_order_id = p.work_order_id"""

@@ -15,6 +15,7 @@ CASES = [
     (m.wo_first_last_close, m.WO_FIRST_LAST_CLOSE_SQL),
     (m.first_txn_per_type, m.FIRST_TXN_PER_TYPE_SQL),
     (m.wo_status_path, m.WO_STATUS_PATH_SQL),
+    (m.wo_material_balance, m.WO_MATERIAL_BALANCE_SQL),
 ]
 
 
