@@ -64,6 +64,11 @@ def wo_material_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manufacturing.wo_material_balance(_tables(spark, tables_dir))
 
 
+def wo_open_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work orders still open on 2025-12-31 with their age in hours and an ageing bucket."""
+    return manufacturing.wo_open_ageing(_tables(spark, tables_dir))
+
+
 def issue_after_close_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed work orders that received material issues after closing."""
     return audits.issue_after_close_audit(_tables(spark, tables_dir))

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.temporal import DAY_FORMAT, SECOND_FORMAT, local_time_text
+from tallyworks.functions.rules import ageing_bucket
+from tallyworks.functions.temporal import DAY_FORMAT, SECOND_FORMAT, as_of_clock, hours_between, local_time_text
 from tallyworks.functions.text import upper_trim
 from tallyworks.operators.aggregates import ordered_text
 from tallyworks.operators.predicates import date_window
@@ -290,6 +291,27 @@ def wo_material_balance(t: TableProvider) -> DataFrame:
         "net_completed_quantity", "transactions", "first_transaction_date", "last_transaction_date")
 
 
+FINISHED_STATUSES = ["CLOSED", "COMPLETED", "CANCELED"]
+AGEING_AS_OF = "2025-12-31 00:00:00"
+
+
+def wo_open_ageing(t: TableProvider, as_of: str | None = AGEING_AS_OF) -> DataFrame:
+    """Work orders whose current status (US name, trimmed, upper-cased) is not closed, completed or
+    cancelled, with hours since creation at ``as_of`` and the approval ageing buckets; oldest first.
+
+    An order whose current status has no US name is left out, as in the status reports.
+    """
+    names = status_names(t).toDF("work_order_status_id", "status")
+    orders = t("wie_work_orders_b").select("work_order_id", "work_order_number", "work_order_status_id",
+                                           "creation_date", "released_date")
+    hours = hours_between(F.col("creation_date"), as_of_clock(as_of))
+    return (orders.join(names, "work_order_status_id")
+            .where(~upper_trim(F.col("status")).isin(FINISHED_STATUSES))
+            .select("work_order_id", "work_order_number", "status", "creation_date", "released_date",
+                    hours.alias("age_hours"), ageing_bucket(hours).alias("age_bucket"))
+            .orderBy(F.desc_nulls_last("age_hours"), F.asc_nulls_last("work_order_id")))
+
+
 # Reference SQL (DuckDB) for the reports above, over tables registered as views under their own names.
 
 _JAKARTA = "strftime({c} + INTERVAL 7 HOUR, '%y/%m/%d %H:%M')"
@@ -425,3 +447,16 @@ WITH txns AS (
 SELECT p.work_order_id, w.work_order_number, w.planned_start_quantity, w.completed_quantity, p.net_issued_quantity,
   p.net_completed_quantity, p.transactions, p.first_transaction_date, p.last_transaction_date
 FROM per_order p LEFT JOIN wie_work_orders_b w ON w.work_order_id = p.work_order_id"""
+
+WO_OPEN_AGEING_SQL = """
+WITH aged AS (
+  SELECT w.work_order_id, w.work_order_number, s.wo_status_name AS status, w.creation_date, w.released_date,
+    date_diff('microsecond', w.creation_date, TIMESTAMP '2025-12-31 00:00:00') / 3.6e9 AS age_hours
+  FROM wie_work_orders_b w
+  JOIN wie_wo_statuses_tl s ON s.wo_status_id = w.work_order_status_id AND s.language = 'US'
+  WHERE upper(trim(s.wo_status_name)) NOT IN ('CLOSED', 'COMPLETED', 'CANCELED')
+)
+SELECT *, CASE WHEN age_hours < 24 THEN '0 Day' WHEN age_hours < 48 THEN '1 Day' WHEN age_hours < 72 THEN '2 Day'
+               WHEN age_hours < 120 THEN '3-5 Days' WHEN age_hours < 720 THEN '5-30 Days'
+               WHEN age_hours >= 720 THEN 'more than 30 Days' ELSE '' END AS age_bucket
+FROM aged ORDER BY age_hours DESC, work_order_id"""

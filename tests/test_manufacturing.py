@@ -16,6 +16,7 @@ CASES = [
     (m.first_txn_per_type, m.FIRST_TXN_PER_TYPE_SQL),
     (m.wo_status_path, m.WO_STATUS_PATH_SQL),
     (m.wo_material_balance, m.WO_MATERIAL_BALANCE_SQL),
+    (m.wo_open_ageing, m.WO_OPEN_AGEING_SQL),
 ]
 
 

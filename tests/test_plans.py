@@ -13,7 +13,8 @@ from tests.conftest import table_dir
 REPORTS = [
     manufacturing.wo_completed_before_issue, manufacturing.wo_status_changes, manufacturing.wo_history_with_closes,
     manufacturing.wo_reopened_cross_month, manufacturing.wo_first_last_close, manufacturing.first_txn_per_type,
-    manufacturing.wo_status_path, audits.issue_after_close_audit, audits.completion_before_release_audit,
+    manufacturing.wo_status_path, manufacturing.wo_material_balance, manufacturing.wo_open_ageing,
+    audits.issue_after_close_audit, audits.completion_before_release_audit,
     audits.orphan_status_history, audits.duplicate_history_rows, audits.late_status_rows,
     items.item_changes_listing, dictionary.dictionary_search,
 ]
