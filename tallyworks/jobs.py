@@ -84,6 +84,11 @@ def orphan_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.orphan_status_history(_tables(spark, tables_dir))
 
 
+def orphan_material_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work-order material transactions the reports drop, with the reason."""
+    return audits.orphan_material_txns(_tables(spark, tables_dir))
+
+
 def duplicate_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status-history rows that occur more than once."""
     return audits.duplicate_history_rows(_tables(spark, tables_dir))

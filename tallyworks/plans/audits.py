@@ -94,6 +94,27 @@ def late_status_rows(t: TableProvider, late_after_days: int = LATE_AFTER_DAYS) -
             .select(*HISTORY_COLUMNS, delay.alias("delay_days")))
 
 
+TXN_COLUMNS = ["transaction_id", "inventory_item_id", "organization_id", "transaction_source_id",
+               "transaction_source_type_id", "transaction_type_id", "transaction_quantity", "transaction_uom",
+               "subinventory_code", "transaction_date", "creation_date"]
+
+
+def orphan_material_txns(t: TableProvider) -> DataFrame:
+    """Work-order transactions the manufacturing reports drop silently, with the first failing test.
+
+    Tests in order: ``transaction_type`` (type id not in the type table), ``work_order`` (source id not
+    a work order). Repeated rows are kept. Membership tests are left joins against distinct ids.
+    """
+    txns = t("inv_material_txns").where(F.col("transaction_source_type_id") == 5)
+    types = t("inv_transaction_types_vl").select("transaction_type_id").distinct().withColumn("__type_ok", F.lit(True))
+    orders = (t("wie_work_orders_b").select(F.col("work_order_id").alias("transaction_source_id")).distinct()
+              .withColumn("__order_ok", F.lit(True)))
+    problem = (F.when(F.col("__type_ok").isNull(), F.lit("transaction_type"))
+               .when(F.col("__order_ok").isNull(), F.lit("work_order")))
+    return (txns.join(types, "transaction_type_id", "left").join(orders, "transaction_source_id", "left")
+            .withColumn("problem", problem).where(F.col("problem").isNotNull()).select(*TXN_COLUMNS, "problem"))
+
+
 # Reference SQL (DuckDB) for the audits above.
 
 ISSUE_AFTER_CLOSE_AUDIT_SQL = """
@@ -136,3 +157,11 @@ FROM wie_wo_status_history GROUP BY ALL HAVING count(*) > 1"""
 LATE_STATUS_ROWS_SQL = """
 SELECT *, date_diff('microsecond', status_change_date, creation_date) / 86400e6 AS delay_days
 FROM wie_wo_status_history WHERE creation_date > status_change_date + INTERVAL 30 DAY"""
+
+ORPHAN_MATERIAL_TXNS_SQL = """
+SELECT m.*, CASE WHEN m.transaction_type_id NOT IN (SELECT transaction_type_id FROM inv_transaction_types_vl)
+                   THEN 'transaction_type'
+                 WHEN m.transaction_source_id NOT IN (SELECT work_order_id FROM wie_work_orders_b) THEN 'work_order'
+            END AS problem
+FROM inv_material_txns m
+WHERE m.transaction_source_type_id = 5 AND problem IS NOT NULL"""
