@@ -89,6 +89,16 @@ def orphan_material_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.orphan_material_txns(_tables(spark, tables_dir))
 
 
+def duplicate_material_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Material transactions landed more than once."""
+    return audits.duplicate_material_txns(_tables(spark, tables_dir))
+
+
+def late_material_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Material transactions recorded more than 30 days late."""
+    return audits.late_material_txns(_tables(spark, tables_dir))
+
+
 def duplicate_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status-history rows that occur more than once."""
     return audits.duplicate_history_rows(_tables(spark, tables_dir))

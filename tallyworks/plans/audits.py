@@ -115,6 +115,21 @@ def orphan_material_txns(t: TableProvider) -> DataFrame:
             .withColumn("problem", problem).where(F.col("problem").isNotNull()).select(*TXN_COLUMNS, "problem"))
 
 
+def duplicate_material_txns(t: TableProvider) -> DataFrame:
+    """Transactions landed more than once (copies share their id), with how many copies."""
+    return (t("inv_material_txns").groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))
+
+
+def late_material_txns(t: TableProvider, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Transactions recorded more than ``late_after_days`` x 24 hours after their transaction time,
+    which a rolling refresh on transaction time over that many days never sees."""
+    delay = days_between(F.col("transaction_date"), F.col("creation_date"))
+    return (t("inv_material_txns")
+            .where(F.col("creation_date") > F.col("transaction_date") + F.expr(f"INTERVAL {int(late_after_days)} DAYS"))
+            .select(*TXN_COLUMNS, delay.alias("delay_days")))
+
+
 # Reference SQL (DuckDB) for the audits above.
 
 ISSUE_AFTER_CLOSE_AUDIT_SQL = """
@@ -165,3 +180,10 @@ SELECT m.*, CASE WHEN m.transaction_type_id NOT IN (SELECT transaction_type_id F
             END AS problem
 FROM inv_material_txns m
 WHERE m.transaction_source_type_id = 5 AND problem IS NOT NULL"""
+
+DUPLICATE_MATERIAL_TXNS_SQL = """
+SELECT *, count(*) AS copies FROM inv_material_txns GROUP BY ALL HAVING count(*) > 1"""
+
+LATE_MATERIAL_TXNS_SQL = """
+SELECT *, date_diff('microsecond', transaction_date, creation_date) / 86400e6 AS delay_days
+FROM inv_material_txns WHERE creation_date > transaction_date + INTERVAL 30 DAY"""

@@ -16,6 +16,8 @@ CASES = [
     (a.completion_before_release_audit, a.COMPLETION_BEFORE_RELEASE_AUDIT_SQL),
     (a.orphan_status_history, a.ORPHAN_STATUS_HISTORY_SQL),
     (a.orphan_material_txns, a.ORPHAN_MATERIAL_TXNS_SQL),
+    (a.duplicate_material_txns, a.DUPLICATE_MATERIAL_TXNS_SQL),
+    (a.late_material_txns, a.LATE_MATERIAL_TXNS_SQL),
     (a.duplicate_history_rows, a.DUPLICATE_HISTORY_ROWS_SQL),
     (a.late_status_rows, a.LATE_STATUS_ROWS_SQL),
     (i.item_changes_listing, i.ITEM_CHANGES_LISTING_SQL),
