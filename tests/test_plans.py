@@ -16,6 +16,7 @@ REPORTS = [
     manufacturing.wo_status_path, manufacturing.wo_material_balance, manufacturing.wo_open_ageing,
     audits.issue_after_close_audit, audits.completion_before_release_audit,
     audits.orphan_status_history, audits.duplicate_history_rows, audits.late_status_rows,
+    audits.orphan_material_txns, audits.duplicate_material_txns, audits.late_material_txns,
     items.item_changes_listing, dictionary.dictionary_search,
 ]
 
