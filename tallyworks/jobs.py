@@ -69,6 +69,11 @@ def wo_open_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manufacturing.wo_open_ageing(_tables(spark, tables_dir))
 
 
+def wo_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from creation to release, release to completion and completion to close per work order."""
+    return manufacturing.wo_cycle_times(_tables(spark, tables_dir))
+
+
 def issue_after_close_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed work orders that received material issues after closing."""
     return audits.issue_after_close_audit(_tables(spark, tables_dir))

@@ -312,6 +312,18 @@ def wo_open_ageing(t: TableProvider, as_of: str | None = AGEING_AS_OF) -> DataFr
             .orderBy(F.desc_nulls_last("age_hours"), F.asc_nulls_last("work_order_id")))
 
 
+def wo_cycle_times(t: TableProvider) -> DataFrame:
+    """Per work order, signed hours from creation to release, release to completion and completion to
+    close (NULL where either end is missing). Negative values flag out-of-sequence records."""
+    orders = t("wie_work_orders_b")
+    return orders.select(
+        "work_order_id", "work_order_number", "creation_date", "released_date", "actual_completion_date",
+        "closed_date",
+        hours_between(F.col("creation_date"), F.col("released_date")).alias("hours_to_release"),
+        hours_between(F.col("released_date"), F.col("actual_completion_date")).alias("hours_to_complete"),
+        hours_between(F.col("actual_completion_date"), F.col("closed_date")).alias("hours_to_close"))
+
+
 # Reference SQL (DuckDB) for the reports above, over tables registered as views under their own names.
 
 _JAKARTA = "strftime({c} + INTERVAL 7 HOUR, '%y/%m/%d %H:%M')"
@@ -460,3 +472,10 @@ SELECT *, CASE WHEN age_hours < 24 THEN '0 Day' WHEN age_hours < 48 THEN '1 Day'
                WHEN age_hours < 120 THEN '3-5 Days' WHEN age_hours < 720 THEN '5-30 Days'
                WHEN age_hours >= 720 THEN 'more than 30 Days' ELSE '' END AS age_bucket
 FROM aged ORDER BY age_hours DESC, work_order_id"""
+
+WO_CYCLE_TIMES_SQL = """
+SELECT work_order_id, work_order_number, creation_date, released_date, actual_completion_date, closed_date,
+  date_diff('microsecond', creation_date, released_date) / 3.6e9 AS hours_to_release,
+  date_diff('microsecond', released_date, actual_completion_date) / 3.6e9 AS hours_to_complete,
+  date_diff('microsecond', actual_completion_date, closed_date) / 3.6e9 AS hours_to_close
+FROM wie_work_orders_b"""

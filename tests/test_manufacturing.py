@@ -17,6 +17,7 @@ CASES = [
     (m.wo_status_path, m.WO_STATUS_PATH_SQL),
     (m.wo_material_balance, m.WO_MATERIAL_BALANCE_SQL),
     (m.wo_open_ageing, m.WO_OPEN_AGEING_SQL),
+    (m.wo_cycle_times, m.WO_CYCLE_TIMES_SQL),
 ]
 
 
