@@ -271,7 +271,8 @@ def wo_material_balance(t: TableProvider) -> DataFrame:
     Issues are negative and their returns positive, so the net issued quantity is minus their sum;
     completions are positive and completion returns negative. Copies of a transaction (same id) count
     once: transactions are first reduced to one row per id (a partial aggregate), then summed per order.
-    Only orders with at least one issue or completion appear.
+    Sums are rounded to 6 decimals so they do not depend on the order rows are added in. Only orders
+    with at least one issue or completion appear.
     """
     name = F.col("transaction_type_name")
     txns = (_wip_transactions(t, is_issue(name) | is_completion(name))
@@ -279,8 +280,8 @@ def wo_material_balance(t: TableProvider) -> DataFrame:
             .agg(F.first("transaction_source_id").alias("work_order_id"), F.first("transaction_type_name").alias("kind"),
                  F.first("transaction_quantity").alias("quantity"), F.first("transaction_date").alias("transaction_date")))
     per_order = txns.groupBy("work_order_id").agg(
-        (-F.sum(F.when(is_issue(F.col("kind")), F.col("quantity")))).alias("net_issued_quantity"),
-        F.sum(F.when(is_completion(F.col("kind")), F.col("quantity"))).alias("net_completed_quantity"),
+        F.round(-F.sum(F.when(is_issue(F.col("kind")), F.col("quantity"))), 6).alias("net_issued_quantity"),
+        F.round(F.sum(F.when(is_completion(F.col("kind")), F.col("quantity"))), 6).alias("net_completed_quantity"),
         F.count(F.lit(1)).alias("transactions"),
         F.min("transaction_date").alias("first_transaction_date"),
         F.max("transaction_date").alias("last_transaction_date"))
@@ -450,8 +451,9 @@ WITH txns AS (
   WHERE m.transaction_source_type_id = 5
     AND (contains(ty.transaction_type_name, 'Material Issue') OR contains(ty.transaction_type_name, 'Product Completion'))
 ), per_order AS (
-  SELECT work_order_id, -sum(CASE WHEN contains(kind, 'Material Issue') THEN quantity END) AS net_issued_quantity,
-    sum(CASE WHEN contains(kind, 'Product Completion') THEN quantity END) AS net_completed_quantity,
+  SELECT work_order_id, round(-sum(CASE WHEN contains(kind, 'Material Issue') THEN quantity END), 6)
+      AS net_issued_quantity,
+    round(sum(CASE WHEN contains(kind, 'Product Completion') THEN quantity END), 6) AS net_completed_quantity,
     count(*) AS transactions, min(transaction_date) AS first_transaction_date,
     max(transaction_date) AS last_transaction_date
   FROM txns GROUP BY work_order_id
