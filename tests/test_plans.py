@@ -59,3 +59,12 @@ def test_scans_read_only_used_columns(small, plan_text):
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan_text(audits.completion_before_release_audit(small)))
     txns = [sch for sch in schemas if "transaction_date" in sch]
     assert txns and all("subinventory_code" not in sch and "transaction_quantity" not in sch for sch in txns)
+
+
+def test_refresh_extract_window_reaches_the_scan(small, plan_text):
+    from tallyworks.plans import refresh
+
+    extract = refresh.windowed_extract(small("inv_material_txns"), "transaction_date", "2025-06-01", "2025-06-15")
+    text = plan_text(extract)
+    assert "GreaterThanOrEqual(transaction_date,2025-06-01T00:00)" in text
+    assert "LessThanOrEqual(transaction_date,2025-06-15T00:00)" in text
