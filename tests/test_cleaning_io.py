@@ -194,3 +194,14 @@ def test_cleaned_text_matches_reference_sql(spark, name):
     assert_same_rows(refresh.windowed_extract(tables("wie_wo_status_history"), "status_change_date", "2025-12-01",
                                               "2025-12-31"), duck.execute(refresh.ROLLING_REFRESH_SNAPSHOT_SQL))
     assert_same_rows(clean_extract(tables("wie_wo_status_history")), duck.execute(refresh.REFRESH_STREAM_SQL))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.integers(min_value=-10**15, max_value=10**15), min_size=1, max_size=20))
+def test_id_text_gives_digits(spark, ids):
+    from tallyworks.functions.text import id_text
+
+    written = [(f"{n}.0", f"{float(n):.15E}", str(n)) for n in ids]
+    df = spark.createDataFrame(written, "a string, b string, c string")
+    got = df.select(*[id_text(F.col(c)).alias(c) for c in "abc"]).collect()
+    assert [tuple(r) for r in got] == [(str(n), str(n), str(n)) for n in ids]
