@@ -205,3 +205,35 @@ def test_id_text_gives_digits(spark, ids):
     df = spark.createDataFrame(written, "a string, b string, c string")
     got = df.select(*[id_text(F.col(c)).alias(c) for c in "abc"]).collect()
     assert [tuple(r) for r in got] == [(str(n), str(n), str(n)) for n in ids]
+
+
+def _free_form_date(text):
+    import re as _re
+    if text is None:
+        return None
+    m = _re.match(r"\s*(\d{4})-(\d{2})-(\d{2})", text)
+    if m:
+        try:
+            return dt.date(*map(int, m.groups()))
+        except ValueError:
+            pass
+    m = _re.match(r"\s*(\d{1,2})/(\d{1,2})/(\d{4})", text)
+    if m:
+        month, day, year = map(int, m.groups())
+        try:
+            return dt.date(year, month, day)
+        except ValueError:
+            return None
+    return None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(
+    st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2060, 12, 31)).map(lambda d: d.isoformat() + "T10:00:00+07:00"),
+    st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2060, 12, 31)).map(lambda d: f"{d.month}/{d.day}/{d.year}"),
+    st.sampled_from(["2025-02-30", "13/45/2025", "N/A", "", "2025/01/02", None])), min_size=1, max_size=20))
+def test_free_form_dates_match_rule(spark, texts):
+    from tallyworks.functions.temporal import parse_any_date
+
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_any_date(F.col("t"))).collect()]
+    assert got == [_free_form_date(t) for t in texts]
