@@ -237,3 +237,21 @@ def test_free_form_dates_match_rule(spark, texts):
 
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_any_date(F.col("t"))).collect()]
     assert got == [_free_form_date(t) for t in texts]
+
+
+def _bucket(hours):
+    if hours is None:
+        return ""
+    for bound, label in rules.AGEING_BUCKETS:
+        if hours < bound:
+            return label
+    return rules.AGEING_OVERFLOW
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.floats(min_value=-1000, max_value=5000, allow_nan=False),
+                          st.sampled_from([24.0, 48.0, 72.0, 120.0, 720.0, 23.999999])), min_size=1, max_size=25))
+def test_ageing_buckets_match_thresholds(spark, hours):
+    got = [r[0] for r in spark.createDataFrame([(h,) for h in hours], "h double")
+           .select(rules.ageing_bucket(F.col("h"))).collect()]
+    assert got == [_bucket(h) for h in hours]
