@@ -223,3 +223,17 @@ def test_repeated_refresh_changes_nothing(spark, small_tables):
     assert first.status_rows() == second.status_rows() and first.registry_rows == second.registry_rows
     for name, rows in contents.items():
         assert rows_of(name) == rows
+
+
+def test_refresh_run_on_odd_registry(spark):
+    tables = ParquetTables(spark, table_dir("odd"))
+    registry = tables("etl_registry")
+    root = tempfile.mkdtemp(prefix="odd-run-")
+    run = refresh.refresh_run(spark, registry, tables, os.path.join(root, "t"), TODAY,
+                              registry_root=os.path.join(root, "r"))
+    saved = files.registry_scan(spark, run.registry_path)
+    assert saved.count() == registry.count()
+    active = registry.where(F.col("is_active")).count()
+    assert len(run.status_rows()) == active
+    names = [r[0] for r in run.status_rows()]
+    assert sorted(names) == sorted(r.target_table for r in registry.where(F.col("is_active")).collect())
