@@ -46,7 +46,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 def normalised_lines(text: Column) -> Column:
     """Lines in lower case with single spaces and every number as 0; blank ones are left out."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
-    return F.array_remove(F.transform(F.split(plain, "\n"), F.trim), "")
+    return F.array_remove(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), "")
 
 
 def furniture_words(documents: DataFrame, host_column: str, text_column: str, least_documents: int,
