@@ -182,10 +182,10 @@ def extract_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catch_up_until_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh runs on 2025-12-31 repeated until no active target is still catching up."""
+    """Refresh runs on 2025-12-31, each with its extracts and saved registry, until no active target is still catching up."""
     t = _tables(spark, tables_dir)
     folder = new_run_folder(spark, "catch_up")
-    result, _ = refresh.refresh_until_current(spark, t("etl_registry"), t, f"{folder}/targets", REFRESH_TODAY,
+    result, _ = refresh.refresh_runs_stepwise(spark, t("etl_registry"), t, f"{folder}/targets", REFRESH_TODAY,
                                               registry_root=f"{folder}/registry")
     return result
 
@@ -317,51 +317,51 @@ def vendor_returns_shaped(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streams. Each reads its table's files as landed input, runs to the end of what has landed, and is
 # then started once more from the same checkpoint, which must add nothing.
 
-def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str, DataFrame]:
-    """The landing folder, the file-name pattern of the table's files in it, and the table's schema."""
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, DataFrame]:
+    """Where the table's files land, whether it is one file or a folder of them, and the table for its schema.
+
+    A stream reads folders only. A path with a pattern stands for what it matches, so it takes both.
+    """
     tables = _tables(spark, tables_dir)
-    return tables.root, f"{name}{tables.suffix}", tables(name)
+    return tables.path(name).replace(tables.suffix, f"[.]{tables.suffix[1:]}"), tables(name)
 
 
 def refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status history appended continuously to a cleaned target; a restart adds no rows."""
-    landing, pattern, table = _stream_source(spark, tables_dir, "wie_wo_status_history")
+    landing, table = _stream_source(spark, tables_dir, "wie_wo_status_history")
     folder = new_run_folder(spark, "refresh_stream")
     for _ in range(2):
-        refresh_streams.refresh_stream(spark, landing, table.schema, f"{folder}/target", f"{folder}/checkpoint",
-                                       file_glob=pattern)
+        refresh_streams.refresh_stream(spark, landing, table.schema, f"{folder}/target", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/target")
 
 
 def wo_anomaly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completion-before-issue orders kept current over material transactions read as a stream."""
-    landing, pattern, table = _stream_source(spark, tables_dir, "inv_material_txns")
+    landing, table = _stream_source(spark, tables_dir, "inv_material_txns")
     types = _tables(spark, tables_dir)("inv_transaction_types_vl")
     folder = new_run_folder(spark, "anomaly_stream")
     for _ in range(2):
         anomaly_stream.start_anomaly_stream(spark, landing, table.schema, types, f"{folder}/log",
-                                            f"{folder}/checkpoint", file_glob=pattern).awaitTermination()
+                                            f"{folder}/checkpoint").awaitTermination()
     return anomaly_stream.current_anomalies(spark, f"{folder}/log")
 
 
 def response_stream_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored report extraction over responses read as a stream; a restart repeats nothing."""
-    landing, pattern, table = _stream_source(spark, tables_dir, "report_responses")
+    landing, table = _stream_source(spark, tables_dir, "report_responses")
     folder = new_run_folder(spark, "response_stream")
     result = None
     for _ in range(2):
         result = response_streams.response_stream_extract(spark, landing, table.schema, f"{folder}/out",
-                                                          f"{folder}/checkpoint", file_glob=pattern)
+                                                          f"{folder}/checkpoint")
     return result
 
 
 def sql_query_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dictionary search as SQL with bound values, returned as CSV text read back."""
-    t = _tables(spark, tables_dir)
-    folder = new_run_folder(spark, "sql_query")
-    args = {"table_like": "%USER%", "tablespace": "TRANSACTION_TABLES", "column_like": "%name%"}
-    return sql.sql_query_csv(spark, sql.DICTIONARY_SEARCH_BOUND_SQL, args,
-                             {"fnd_tables": t("fnd_tables"), "fnd_columns": t("fnd_columns")}, folder)
+    """Work orders of a unit planned in a period, counted per organisation by SQL with bound values, as CSV."""
+    args = {"unit": "ea", "first_day": "2025-01-01", "end_day": "2025-07-01"}
+    orders = {"wie_work_orders_b": _tables(spark, tables_dir)("wie_work_orders_b")}
+    return sql.sql_query_csv(spark, sql.PLANNED_ORDERS_SQL, args, orders, new_run_folder(spark, "sql_query"))
 
 
 # Reference SQL (DuckDB) for the registry and CSV round trips: every row back unchanged (text for the

@@ -8,16 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``dim`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned unmarked and joins by
-    shuffle; Catalyst and adaptive execution still broadcast it if its measured size is small.
-    """
-    fits = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if fits else dim
-
-
 def ordered_text(df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[Column], sep: str,
                  buckets: Sequence[Column], distinct_on: Sequence[Column] = ()) -> DataFrame:
     """Per key, the values joined by ``sep`` in ``order``, assembled bottom-up through ``buckets``.

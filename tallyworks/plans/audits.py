@@ -21,18 +21,21 @@ LATE_AFTER_DAYS = 30
 def issue_after_close_audit(t: TableProvider) -> DataFrame:
     """Closed work orders that received material issues after their close time.
 
-    Issues are first reduced to distinct (order, transaction time) pairs on the map side, then meet
-    the closed orders in a join on the order id; adaptive execution splits a hot order's partition.
+    The latest issue of each order, summed before the shuffle, tells which orders have late issues. Only
+    those meet their issues again, and the earliest late one is summed in the same way, so an order with
+    very many transactions costs one row per task where the planner broadcasts the late orders.
     """
     issues = (_wip_transactions(t, is_issue(F.col("transaction_type_name")))
-              .select(F.col("transaction_source_id").alias("work_order_id"), "transaction_date").distinct())
+              .select(F.col("transaction_source_id").alias("work_order_id"), "transaction_date"))
+    latest = issues.groupBy("work_order_id").agg(F.max("transaction_date").alias("last_late_issue"))
     closed = (t("wie_work_orders_b").where(F.col("closed_date").isNotNull())
               .select("work_order_id", "work_order_number", "closed_date"))
+    late = latest.join(closed, "work_order_id").where(F.col("last_late_issue") > F.col("closed_date"))
     return (
-        issues.join(closed, "work_order_id")
+        issues.join(late, "work_order_id")
         .where(F.col("transaction_date") > F.col("closed_date"))
         .groupBy("work_order_id", "work_order_number", "closed_date")
-        .agg(F.min("transaction_date").alias("first_late_issue"), F.max("transaction_date").alias("last_late_issue"))
+        .agg(F.min("transaction_date").alias("first_late_issue"), F.max("last_late_issue").alias("last_late_issue"))
     )
 
 
@@ -103,11 +106,12 @@ def orphan_material_txns(t: TableProvider) -> DataFrame:
     """Work-order transactions the manufacturing reports drop silently, with the first failing test.
 
     Tests in order: ``transaction_type`` (type id not in the type table), ``work_order`` (source id not
-    a work order). Repeated rows are kept. Membership tests are left joins against distinct ids.
+    a work order). Repeated rows are kept. Work order ids are unique, so they are joined as they are, which
+    lets adaptive execution split an order with very many transactions.
     """
     txns = t("inv_material_txns").where(F.col("transaction_source_type_id") == 5)
     types = t("inv_transaction_types_vl").select("transaction_type_id").distinct().withColumn("__type_ok", F.lit(True))
-    orders = (t("wie_work_orders_b").select(F.col("work_order_id").alias("transaction_source_id")).distinct()
+    orders = (t("wie_work_orders_b").select(F.col("work_order_id").alias("transaction_source_id"))
               .withColumn("__order_ok", F.lit(True)))
     problem = (F.when(F.col("__type_ok").isNull(), F.lit("transaction_type"))
                .when(F.col("__order_ok").isNull(), F.lit("work_order")))

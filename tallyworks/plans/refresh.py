@@ -286,8 +286,7 @@ CATCH_UP_SCHEMA = T.StructType([
 
 def refresh_runs_stepwise(spark: SparkSession, registry: DataFrame, sources: TableProvider, target_root: str,
                           today, registry_root: str | None = None, layout: str = "snapshot",
-                          day_column: str = "txn_day", max_runs: int = 10_000,
-                          max_parallel: int = 8) -> tuple[DataFrame, list[dict]]:
+                          day_column: str = "txn_day", max_parallel: int = 8) -> tuple[DataFrame, list[dict]]:
     """Repeat refresh runs with a fixed ``today`` until no active target can still move, one run at a time.
 
     This is the literal form of :func:`refresh_until_current` (which plans all runs at once); it is
@@ -302,7 +301,7 @@ def refresh_runs_stepwise(spark: SparkSession, registry: DataFrame, sources: Tab
     last: dict[int, TargetOutcome] = {}
     pending = set(active)
     runs = 0
-    while pending and runs < max_runs:
+    while pending:
         runs += 1
         outcomes = run_planned(spark, planned, sources, target_root, layout, day_column, only=pending,
                                max_parallel=max_parallel, measure_bytes=False)

@@ -118,6 +118,8 @@ def open_sales_lines(t: TableProvider, start, end, language: str = LANGUAGE) ->
              .select(F.col("inventory_item_id").alias("fulfil_inventory_item_id"),
                      F.col("organization_id").alias("fulfil_inventory_organization_id"),
                      F.col("description").alias("item_description")))
+    # The description belongs to the item: a line whose item is missing has none.
+    items = items.join(names, ["fulfil_inventory_item_id", "fulfil_inventory_organization_id"], "left")
     fulfil_orgs = t("inv_organization_definitions_v").select(F.col("organization_id").alias("fulfil_fulfill_org_id"),
                                                              F.col("organization_name").alias("io_name"))
     units = t("fun_all_business_units_v").select(F.col("bu_id").alias("order_org_id"), "bu_name")
@@ -136,7 +138,6 @@ def open_sales_lines(t: TableProvider, start, end, language: str = LANGUAGE) ->
         .join(fulfil, F.col("oline_line_id") == F.col("fulfil_line_id"))
         .join(ext, "order_header_id")
         .join(items, ["fulfil_inventory_item_id", "fulfil_inventory_organization_id"], "left")
-        .join(names, ["fulfil_inventory_item_id", "fulfil_inventory_organization_id"], "left")
         .join(fulfil_orgs, "fulfil_fulfill_org_id", "left")
         .join(units, "order_org_id", "left")
         .join(parties, "order_sold_to_party_id", "left")

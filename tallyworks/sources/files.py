@@ -105,15 +105,13 @@ def registry_sink(registry: DataFrame, path: str) -> None:
         .write.mode("errorifexists").json(path)
 
 
-def clustered_for_partitions(df: DataFrame, partition_cols: list[str], writers_per_partition: int = 4) -> DataFrame:
-    """Rows grouped by output partition before a partitioned write, so each partition gets at most
-    ``writers_per_partition`` files instead of one per task.
+def clustered_for_partitions(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows grouped by output partition before a partitioned write, instead of a small file from every task.
 
-    The spread within a partition is a hash of the whole row, so a partition holding a large share of
-    the rows is still written by several tasks, and a retried task sees the same rows.
+    Adaptive execution sizes the writers by the data: it joins small partitions and splits a large one over as
+    many tasks as it needs.
     """
-    salt = F.pmod(F.hash(*[F.col(f"`{c}`") for c in df.columns]), F.lit(writers_per_partition))
-    return df.repartition(*[F.col(c) for c in partition_cols], salt)
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols])
 
 
 # Cell texts read as missing when types are inferred from CSV files.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -141,6 +142,7 @@ def _split_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Records are emitted in chunks, so a large payload never sits in memory as one frame of rows; the
     header row comes last, once its record count is known.
     """
+    csv.field_size_limit(sys.maxsize)  # a cell may hold a whole document
     for batch in batches:
         for rid, path, data in zip(batch["response_id"], batch["report_path"], batch["payload"]):
             text = bytes(data).decode("utf-8-sig", errors="replace")

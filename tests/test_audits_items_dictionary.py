@@ -9,6 +9,7 @@ from tallyworks.operators.predicates import OptionalFilter
 from tallyworks.plans import audits as a
 from tallyworks.plans import dictionary as d
 from tallyworks.plans import items as i
+from tallyworks.tables import MappingTables
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -21,7 +22,6 @@ CASES = [
     (a.duplicate_history_rows, a.DUPLICATE_HISTORY_ROWS_SQL),
     (a.late_status_rows, a.LATE_STATUS_ROWS_SQL),
     (i.item_changes_listing, i.ITEM_CHANGES_LISTING_SQL),
-    (d.dictionary_search, d.DICTIONARY_SEARCH_SQL),
 ]
 
 
@@ -30,13 +30,18 @@ def test_report_matches_reference_sql(tables, dataset, report, sql):
     assert_same_rows(report(tables), duck_for(dataset).execute(sql))
 
 
-def test_dictionary_sorted_by_table_then_sequence(tables, dataset):
-    got = [tuple(r) for r in d.dictionary_search(tables).select("table_name", "fc_column").collect()]
-    want = duck_for(dataset).execute(
-        "SELECT ft.table_name, fc.column_name FROM fnd_tables ft JOIN fnd_columns fc USING (table_id) "
-        "WHERE ft.table_name LIKE '%USER%' AND ft.tablespace_type = 'TRANSACTION_TABLES' "
-        "AND fc.description LIKE '%name%' ORDER BY ft.table_name, fc.column_sequence, fc.column_name").fetchall()
-    assert got == [tuple(r) for r in want]
+def test_dictionary_search_tests_all_three_and_sorts(spark):
+    tables = spark.createDataFrame(
+        [(1, "HR", "B_USERS", "TRANSACTION_TABLES"), (2, "HR", "A_USER", "TRANSACTION_TABLES"), (3, "HR", "C_user", "TRANSACTION_TABLES"),
+         (4, "HR", "D_USER", "TRANSACTION_TABLES "), (5, "HR", "E_USER", None)],
+        "table_id bigint, application_short_name string, table_name string, tablespace_type string").selectExpr(
+        "*", "'about' AS description", "'TABLE' AS table_type", "timestamp_ntz'2025-01-01' AS last_update_date")
+    columns = spark.createDataFrame(
+        [(table, seq, f"c{table}{seq}", "TEXT", text) for table in range(1, 6) for seq, text in ((2, "a name"), (1, "filename"), (3, "Name"), (4, None))],
+        "table_id bigint, column_sequence bigint, column_name string, column_type string, description string")
+    got = d.dictionary_search(MappingTables({"fnd_tables": tables, "fnd_columns": columns})).collect()
+    assert [(r.table_name, r.fc_column, r.description) for r in got] == [
+        ("A_USER", "c21", "filename"), ("A_USER", "c22", "a name"), ("B_USERS", "c11", "filename"), ("B_USERS", "c12", "a name")]
 
 
 def test_each_item_filter_removes_rows(tables):
