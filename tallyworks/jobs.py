@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import cleaning
-from tallyworks.plans import audits, dictionary, items, manufacturing, refresh, shaping, stored_reports
+from tallyworks.plans import audits, dictionary, items, manufacturing, monthly, refresh, shaping, stored_reports
 from tallyworks.session import new_run_folder, pin_session
 from tallyworks.sources import files, payloads, sql
 from tallyworks.streaming import anomaly_stream
@@ -74,6 +74,21 @@ def wo_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manufacturing.wo_cycle_times(_tables(spark, tables_dir))
 
 
+def wo_month_end_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work orders in each status at every month's end, per organisation."""
+    return monthly.wo_month_end_status(_tables(spark, tables_dir))
+
+
+def stock_roll_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly opening balance, receipts, issues and closing balance of every item."""
+    return monthly.stock_roll_forward(_tables(spark, tables_dir))
+
+
+def on_time_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales lines shipped on time, late or overdue on 2026-01-01, per customer and month."""
+    return monthly.on_time_delivery(_tables(spark, tables_dir))
+
+
 def issue_after_close_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed work orders that received material issues after closing."""
     return audits.issue_after_close_audit(_tables(spark, tables_dir))
@@ -157,7 +172,7 @@ def _refresh_once(spark: SparkSession, tables_dir: str) -> refresh.RefreshRun:
     t = _tables(spark, tables_dir)
     folder = new_run_folder(spark, "refresh")
     return refresh.refresh_run(spark, t("etl_registry"), t, f"{folder}/targets", REFRESH_TODAY,
-                               registry_root=f"{folder}/registry")
+                               registry_root=f"{folder}/registry", log_path=f"{folder}/log")
 
 
 def refresh_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,6 +196,13 @@ def extract_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.run_audit(spark, _refresh_once(spark, tables_dir))
 
 
+def refresh_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved log of the refresh runs of 2025-12-29 to 2025-12-31: what each target did and why a failed one failed."""
+    t = _tables(spark, tables_dir)
+    log = refresh.daily_runs(spark, t("etl_registry"), t, new_run_folder(spark, "daily_runs"), ["2025-12-29", "2025-12-30", REFRESH_TODAY])
+    return log.select("run_date", "target_table", "status", "reason", "rows_written", "new_cursor", "message")
+
+
 def catch_up_until_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh runs on 2025-12-31, each with its extracts and saved registry, until no active target is still catching up."""
     t = _tables(spark, tables_dir)

@@ -22,12 +22,14 @@ independent targets run as concurrent Spark jobs.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
 import time
 from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,9 +38,11 @@ from tallyworks.functions.temporal import date_literal
 from tallyworks.operators.cleaning import clean_extract, sql_clean_number, sql_clean_text, sql_clean_time
 from tallyworks.operators.predicates import date_window
 from tallyworks.sources.files import (REGISTRY_SCHEMA, active_targets, clustered_for_partitions, parquet_sink,
-                                      registry_sink, written_bytes)
+                                      registry_scan, registry_sink, written_bytes)
 from tallyworks.tables import TableProvider
 
+log = logging.getLogger(__name__)
+
 DEFAULT_LOOKBACK_DAYS = 30
 CAUGHT_UP_DAYS = 30
 CATCH_UP_STEP_DAYS = 14
@@ -61,6 +65,23 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("elapsed_seconds", T.DoubleType()),
 ])
 
+RUN_LOG_SCHEMA = T.StructType([
+    T.StructField("run_date", T.DateType()),
+    *RUN_STATUS_SCHEMA.fields,
+    T.StructField("reason", T.StringType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("bytes_written", T.LongType()),
+    T.StructField("elapsed_seconds", T.DoubleType()),
+])
+
+
+class RefreshError(ValueError):
+    """A target that cannot be refreshed, with a short code for the reason."""
+
+    def __init__(self, reason: str, message: str):
+        super().__init__(message)
+        self.reason = reason
+
 
 def _today(today) -> dt.date:
     if isinstance(today, dt.datetime):
@@ -111,11 +132,25 @@ def windowed_extract(source: DataFrame, date_column: str | None, window_start, w
     """Source rows in the closed window (all rows without a date column), cleaned to text."""
     if date_column:
         if date_column not in source.columns:
-            raise ValueError(f"source has no column {date_column!r}")
+            raise RefreshError("no_date_column", f"source has no column {date_column!r}")
         source = source.where(date_window(F.col(date_column), window_start, window_end, "closed"))
     return clean_extract(source)
 
 
+def _source(sources: TableProvider, sql_url: str | None) -> DataFrame:
+    name = source_table_name(sql_url)
+    if name is None:
+        raise RefreshError("no_source", "registry row names no source")
+    try:
+        return sources(name)
+    except KeyError as exc:
+        raise RefreshError("no_source", str(exc)) from exc
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise RefreshError("no_source", str(exc)) from exc
+        raise
+
+
 @dataclass
 class TargetOutcome:
     target_table: str
@@ -127,6 +162,7 @@ class TargetOutcome:
     new_cursor: str | None
     bytes_written: int | None = None
     elapsed_seconds: float = 0.0
+    reason: str | None = None
     error: str | None = None
 
 
@@ -146,6 +182,10 @@ class RefreshRun:
         return [(o.target_table, o.status, o.rows_written, o.bytes_written, float(o.elapsed_seconds))
                 for o in self.outcomes if o is not None]
 
+    def log_rows(self, run_date: dt.date) -> list[tuple]:
+        return [(run_date, *status, o.reason, o.error, o.bytes_written, float(o.elapsed_seconds))
+                for status, o in zip(self.status_rows(), filter(None, self.outcomes))]
+
 
 def day_partition_days(window_start: dt.date, window_end: dt.date) -> list[dt.date]:
     return [window_start + dt.timedelta(days=i) for i in range((window_end - window_start).days + 1)]
@@ -178,15 +218,12 @@ def _run_one(spark: SparkSession, row: dict, sources: TableProvider, target_root
              day_column: str, measure_bytes: bool) -> TargetOutcome:
     began = time.monotonic()
     mode, ws, we = row["mode"], row["window_start"], row["window_end"]
-    status, rows, error, size = "failed", None, None, None
+    status, rows, reason, error, size = "failed", None, None, None, None
     path = f"{target_root}/{row['target_table']}"
     try:
         if mode == "failed":
-            raise ValueError(f"cursor {row['cursor_date']!r} is not a yyyy-MM-dd date")
-        name = source_table_name(row["sql_url"])
-        if name is None:
-            raise ValueError("registry row names no source")
-        extract = windowed_extract(sources(name), row["date_column"], ws, we)
+            raise RefreshError("bad_cursor", f"cursor {row['cursor_date']!r} is not a yyyy-MM-dd date")
+        extract = windowed_extract(_source(sources, row["sql_url"]), row["date_column"], ws, we)
         if layout == "accumulate" and row["date_column"]:
             status, rows = write_accumulate(spark, extract, row["date_column"], path, ws, we, day_column)
         else:
@@ -195,11 +232,13 @@ def _run_one(spark: SparkSession, row: dict, sources: TableProvider, target_root
         if status == "written" and measure_bytes:
             size = written_bytes(spark, path)
     except Exception as exc:  # one target's failure must not stop the others
-        status, rows, error = "failed", None, f"{type(exc).__name__}: {exc}"[:500]
+        log.warning("refresh of %s failed", row["target_table"], exc_info=True)
+        status, rows, error = "failed", None, f"{type(exc).__name__}: {exc}"
+        reason = exc.reason if isinstance(exc, RefreshError) else "extract_failed"
     moved = mode == "catch_up" and bool(row["date_column"]) and status != "failed"
     new_cursor = we.isoformat() if moved else row["cursor_date"]
     return TargetOutcome(row["target_table"], mode, ws, we, status, rows, new_cursor, size,
-                         time.monotonic() - began, error)
+                         time.monotonic() - began, reason, error)
 
 
 def plan_rows(registry: DataFrame, today) -> list[dict]:
@@ -249,12 +288,13 @@ def registry_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 def refresh_run(spark: SparkSession, registry: DataFrame, sources: TableProvider, target_root: str, today,
                 registry_root: str | None = None, layout: str = "snapshot", day_column: str = "txn_day",
-                max_parallel: int = 8) -> RefreshRun:
+                max_parallel: int = 8, log_path: str | None = None) -> RefreshRun:
     """One refresh: plan windows, extract and write each active target, then save the moved cursors.
 
     The registry is saved (all rows, inactive ones too) to a new version folder after every target's
     data is written, so a crash between the two leaves the old cursors and a rerun repeats the same,
-    idempotent writes.
+    idempotent writes. With ``log_path`` the run's outcome is added to the log there, one row per active
+    target with its rows, bytes and time, and for a failed one the reason and the error's text.
     """
     planned = plan_rows(registry, today)
     outcomes = run_planned(spark, planned, sources, target_root, layout, day_column, max_parallel=max_parallel)
@@ -263,7 +303,24 @@ def refresh_run(spark: SparkSession, registry: DataFrame, sources: TableProvider
     if registry_root:
         path = f"{registry_root}/v{time.strftime('%Y%m%d%H%M%S')}-{time.monotonic_ns()}"
         registry_sink(registry_frame(spark, rows), path)
-    return RefreshRun(rows, outcomes, path)
+    run = RefreshRun(rows, outcomes, path)
+    if log_path:
+        spark.createDataFrame(run.log_rows(_today(today)), RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    return run
+
+
+def run_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The outcomes of all runs saved at ``log_path``."""
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
+
+
+def daily_runs(spark: SparkSession, registry: DataFrame, sources: TableProvider, folder: str, days: list[str]) -> DataFrame:
+    """One refresh run per day, each on the registry that the run before saved; returns their saved log."""
+    for day in days:
+        run = refresh_run(spark, registry, sources, f"{folder}/targets", day, registry_root=f"{folder}/registry",
+                          log_path=f"{folder}/log")
+        registry = registry_scan(spark, run.registry_path)
+    return run_log(spark, f"{folder}/log")
 
 
 def run_status(spark: SparkSession, run: RefreshRun) -> DataFrame:
@@ -359,10 +416,7 @@ def _settle_target(spark: SparkSession, row: dict, sources: TableProvider, targe
         return "failed", None
     path = f"{target_root}/{row['target_table']}"
     try:
-        name = source_table_name(row["sql_url"])
-        if name is None:
-            raise ValueError("registry row names no source")
-        source = sources(name)
+        source = _source(sources, row["sql_url"])
         date_column = row["date_column"]
         if layout == "accumulate" and date_column:
             # Consecutive windows are contiguous and each replaces its own days, so together they
@@ -381,6 +435,7 @@ def _settle_target(spark: SparkSession, row: dict, sources: TableProvider, targe
                     break
         return result.status, result.rows
     except Exception:  # the first run fails the same way, so the target never moves
+        log.warning("refresh of %s failed", row["target_table"], exc_info=True)
         return "failed", None
 
 

@@ -237,3 +237,21 @@ def test_refresh_run_on_odd_registry(spark):
     assert len(run.status_rows()) == active
     names = [r[0] for r in run.status_rows()]
     assert sorted(names) == sorted(r.target_table for r in registry.where(F.col("is_active")).collect())
+
+
+def test_saved_log_tells_why_a_target_failed(spark, small_tables):
+    rows = [("bad_cursor", "sql/wis_work_definitions.sql", None, "creation_date", "2025/06/01", 30, True),
+            ("no_source", "sql/missing_table.sql", None, "creation_date", None, 30, True),
+            ("no_date_column", "sql/wis_work_definitions.sql", None, "missing_column", None, 30, True),
+            ("moves", "sql/wis_work_definitions.sql", None, "creation_date", "2023-01-01", 30, True),
+            ("whole", "sql/inv_organization_definitions_v.sql", None, None, None, 30, True),
+            ("inactive", "sql/wis_work_definitions.sql", None, None, None, 30, False)]
+    folder = tempfile.mkdtemp(prefix="log-")
+    saved = refresh.daily_runs(spark, spark.createDataFrame(rows, files.REGISTRY_SCHEMA), small_tables, folder,
+                               ["2025-12-30", TODAY]).collect()
+    assert len(saved) == 10 and {r.run_date for r in saved} == {D(2025, 12, 30), D(2025, 12, 31)}
+    for r in saved:
+        failed = r.target_table in ("bad_cursor", "no_source", "no_date_column")
+        assert (r.status == "failed") == failed and r.reason == (r.target_table if failed else None)
+        assert bool(r.message) == failed and (r.rows_written is None) == failed
+    assert [r.new_cursor for r in sorted(saved) if r.target_table == "moves"] == ["2023-01-15", "2023-01-29"]
