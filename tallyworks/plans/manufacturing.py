@@ -10,6 +10,8 @@ proves small into a broadcast and splitting a skewed key's partition. Everything
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tallyworks.functions.rules import ageing_bucket
 from tallyworks.functions.temporal import DAY_FORMAT, SECOND_FORMAT, as_of_clock, hours_between, local_time_text
 from tallyworks.functions.text import upper_trim
 from tallyworks.operators.aggregates import ordered_text
-from tallyworks.operators.predicates import date_window
+from tallyworks.operators.predicates import OptionalFilter, date_window, optional_filters
 from tallyworks.tables import TableProvider
 
 WINDOW_START = "2025-01-01"
@@ -137,8 +139,13 @@ def wo_history_with_closes(t: TableProvider, start=WINDOW_START, end=WINDOW_END)
     return _sorted(rows.select(*_transition_columns("close_date_system", with_closes=True)))
 
 
-def wo_reopened_cross_month(t: TableProvider, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
-    """Closed-to-Completed transitions whose last close is in another month than the planned start (UTC)."""
+def wo_reopened_cross_month(t: TableProvider, start=WINDOW_START, end=WINDOW_END,
+                            filters: Iterable[OptionalFilter] = ()) -> DataFrame:
+    """Closed-to-Completed transitions whose last close is in another month than the planned start (UTC).
+
+    ``filters`` name columns of the joined tables, such as ``work_order_number``, ``item_number`` or
+    ``organization_name``; those without a value are skipped.
+    """
     rows = status_transitions(t, start, end, require_current_status=False).join(
         close_times(t), "work_order_id", "left")
     def month(c: Column) -> Column:
@@ -149,6 +156,7 @@ def wo_reopened_cross_month(t: TableProvider, start=WINDOW_START, end=WINDOW_END
         & (upper_trim(F.col("to_status")) == "COMPLETED")
         & F.col("last_close").isNotNull()
         & (month(F.col("planned_start_date")) != month(F.col("last_close")))
+        & optional_filters(filters)
     )
     return _sorted(rows.select(*_transition_columns("close_date_system", with_closes=True)))
 

@@ -62,3 +62,49 @@ def test_status_path_with_a_hot_order(spark):
         path = ">".join(str(r[3]) for r in mine)
         assert got[order].status_path == path and got[order].transitions == len(mine)
         assert (got[order].first_change, got[order].last_change) == (min(r[5] for r in mine), max(r[5] for r in mine))
+
+
+@pytest.fixture(scope="module")
+def reopened(spark):
+    """Orders 1 to 4, all planned for January and closed for good in March; made up for the test."""
+    import datetime as dt
+
+    from tallyworks.tables import MappingTables
+
+    at, end = dt.datetime(2025, 3, 30), dt.datetime(2025, 3, 31)
+    history = [(order, 10, 1, 2, None, time, time) for order, time in
+               [(1, at), (2, end), (3, end + dt.timedelta(seconds=1)), (4, at)]]  # order 3 reopens after the window
+    history += [(order, 10, 2, 3, None, dt.datetime(2025, 3, 1), at) for order in (1, 2, 3)]
+    history += [(4, 10, 2, 3, None, dt.datetime(2025, 1, 9), at), (1, 10, None, 2, None, at, at)]  # 4 closed as planned
+    orders = [(n, 10, 5, None, 99, f"WO-{n}", "ea", 1.0, 1.0, *[dt.datetime(2025, 1, 2)] * 6) for n in (1, 2, 3, 4)]
+    times = ["creation_date", "planned_start_date", "released_date", "actual_completion_date", "closed_date", "canceled_date"]
+    return MappingTables({
+        "wie_wo_status_history": spark.createDataFrame(history, (
+            "work_order_id bigint, organization_id bigint, old_status_id bigint, new_status_id bigint, reason string, "
+            "status_change_date timestamp_ntz, creation_date timestamp_ntz")),
+        "wie_work_orders_b": spark.createDataFrame(orders, (
+            "work_order_id bigint, organization_id bigint, inventory_item_id bigint, work_definition_id bigint, "
+            "work_order_status_id bigint, work_order_number string, uom_code string, planned_start_quantity double, "
+            "completed_quantity double, " + ", ".join(f"{c} timestamp_ntz" for c in times))),
+        "inv_organization_definitions_v": spark.createDataFrame(
+            [(10, "A", "Plant"), (10, "B", "Old name")], "organization_id bigint, organization_code string, organization_name string"),
+        "egp_system_items_b": spark.createDataFrame([(5, 10, "RM-5")], "inventory_item_id bigint, organization_id bigint, item_number string"),
+        "wie_wo_statuses_tl": spark.createDataFrame([(1, "US", "CLOSED "), (2, "US", "Completed"), (3, "US", "Closed")],
+                                                    "wo_status_id bigint, language string, wo_status_name string"),
+        "wis_work_definitions": spark.createDataFrame(
+            [], "work_definition_id bigint, work_definition_name_id bigint, work_definition_header_name string")})
+
+
+@pytest.mark.parametrize("column,op,value,want", [
+    (None, None, None, ["WO-1", "WO-1", "WO-2", "WO-2"]),  # an organisation with two names gives two rows
+    ("organization_name", "eq", "Plant", ["WO-1", "WO-2"]),
+    ("work_order_number", "like", "%-2", ["WO-2", "WO-2"]),
+    ("item_number", "not_like", "RM%", []),
+    ("item_number", "in", "", ["WO-1", "WO-1", "WO-2", "WO-2"]),
+])
+def test_reopened_orders_and_their_filters(reopened, column, op, value, want):
+    from tallyworks.operators.predicates import OptionalFilter
+
+    filters = [OptionalFilter(column, op, value)] if column else []
+    rows = m.wo_reopened_cross_month(reopened, "2025-01-01", "2025-03-31", filters).collect()
+    assert [r.work_order_name for r in rows] == want
