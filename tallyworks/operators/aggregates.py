@@ -40,6 +40,23 @@ def ordered_text(df: DataFrame, keys: Sequence[str], value: Column, order: Seque
                         F.col("__lo").alias("first_order"), F.col("__hi").alias("last_order"))
 
 
+def join_spreading_hot_keys(rows: DataFrame, keyed: DataFrame, key: str, rows_per_part: int = 1_000_000) -> DataFrame:
+    """Inner join of many ``rows`` to ``keyed`` on ``key``, with a hot key's rows spread over several tasks.
+
+    A key with more than ``rows_per_part`` rows is cut into parts by a hash of the row, and its ``keyed`` row is
+    repeated once per part. The list of such keys is broadcast: it has at most one entry per ``rows_per_part`` rows.
+    Adaptive execution can't split such a join itself when ``keyed`` is computed by the same key.
+    """
+    hot = (rows.groupBy(key).agg(F.count("*").alias("__n")).where(F.col("__n") > rows_per_part)
+           .select(key, F.ceil(F.col("__n") / rows_per_part).cast("int").alias("__parts")))
+    parts = F.coalesce("__parts", F.lit(1))
+    spread = (rows.withColumn("__hash", F.xxhash64(*rows.columns)).join(F.broadcast(hot), key, "left")
+              .withColumn("__part", F.pmod("__hash", parts).cast("int")).drop("__hash", "__parts"))
+    repeated = (keyed.join(F.broadcast(hot), key, "left")
+                .withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("__parts"))
+    return spread.join(repeated, [key, "__part"]).drop("__part")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.rules import ageing_bucket
 from tallyworks.functions.temporal import DAY_FORMAT, SECOND_FORMAT, as_of_clock, hours_between, local_time_text
 from tallyworks.functions.text import upper_trim
-from tallyworks.operators.aggregates import ordered_text
+from tallyworks.operators.aggregates import join_spreading_hot_keys, ordered_text
 from tallyworks.operators.predicates import OptionalFilter, date_window, optional_filters
 from tallyworks.tables import TableProvider
 
@@ -59,9 +59,12 @@ def _items_by_order_org(t: TableProvider) -> DataFrame:
 
 
 def status_transitions(t: TableProvider, start=WINDOW_START, end=WINDOW_END,
-                       require_current_status: bool = True) -> DataFrame:
+                       require_current_status: bool = True, with_closes: bool = False) -> DataFrame:
     """Windowed history rows with their order, organisation, item and US status names (raw values).
 
+    ``with_closes`` adds each order's ``first_close`` and ``last_close``. They join the orders, one row each, before
+    the history does, so the history is shuffled by order once, and a hot order's rows are spread over tasks.
+
     Every join but the work definition is inner, so a row missing any of them is dropped; a repeated
     dimension key multiplies rows.
     """
@@ -69,9 +72,13 @@ def status_transitions(t: TableProvider, start=WINDOW_START, end=WINDOW_END,
                .where(date_window(F.col("status_change_date"), start, end, "closed"))
                .withColumnRenamed("creation_date", "date_change"))
     names = status_names(t)
+    orders = _work_orders(t).drop("creation_date")
+    if with_closes:
+        matched = join_spreading_hot_keys(history, orders.join(close_times(t), "work_order_id", "left"), "work_order_id")
+    else:
+        matched = history.join(orders, "work_order_id")
     rows = (
-        history.join(_work_orders(t).drop("creation_date"), "work_order_id")
-        .join(organisations(t).drop("organization_code"), "organization_id")
+        matched.join(organisations(t).drop("organization_code"), "organization_id")
         .join(_items_by_order_org(t), ["inventory_item_id", "wo_organization_id"])
         .join(names.toDF("old_status_id", "from_status"), "old_status_id")
         .join(names.toDF("new_status_id", "to_status"), "new_status_id")
@@ -135,7 +142,7 @@ def close_times(t: TableProvider) -> DataFrame:
 
 def wo_history_with_closes(t: TableProvider, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Windowed transitions plus each order's first and last close over its whole history."""
-    rows = status_transitions(t, start, end).join(close_times(t), "work_order_id", "left")
+    rows = status_transitions(t, start, end, with_closes=True)
     return _sorted(rows.select(*_transition_columns("close_date_system", with_closes=True)))
 
 
@@ -146,8 +153,8 @@ def wo_reopened_cross_month(t: TableProvider, start=WINDOW_START, end=WINDOW_END
     ``filters`` name columns of the joined tables, such as ``work_order_number``, ``item_number`` or
     ``organization_name``; those without a value are skipped.
     """
-    rows = status_transitions(t, start, end, require_current_status=False).join(
-        close_times(t), "work_order_id", "left")
+    rows = status_transitions(t, start, end, require_current_status=False, with_closes=True)
+
     def month(c: Column) -> Column:
         return F.year(c) * 100 + F.month(c)
 

@@ -191,22 +191,38 @@ def day_partition_days(window_start: dt.date, window_end: dt.date) -> list[dt.da
     return [window_start + dt.timedelta(days=i) for i in range((window_end - window_start).days + 1)]
 
 
+def _rows_after(spark: SparkSession, extract: DataFrame, date_column: str, partition: str, end: dt.date) -> DataFrame | None:
+    """Rows of a day's partition after its midnight; None if the target lacks that day."""
+    try:
+        day = spark.read.schema(extract.schema).parquet(partition)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return day.where(F.col(date_column).try_cast("timestamp_ntz") > date_literal(end).cast("timestamp_ntz"))
+
+
 def write_accumulate(spark: SparkSession, extract: DataFrame, date_column: str, path: str,
                      window_start: dt.date, window_end: dt.date, day_column: str) -> tuple[str, int]:
-    """Replace only the window's day partitions of ``path``; days of the window that got no rows are
-    cleared. Rows outside the window's days are left alone."""
-    dated = extract.withColumn(day_column, F.to_date(F.substr(F.col(date_column), F.lit(1), F.lit(10))))
+    """Replace only the window's days in ``path``; days of the window that got no rows are cleared.
+
+    The window ends at the last day's midnight, so rows that the target holds for later on that day stay."""
+    fresh = extract.withColumn(day_column, F.to_date(F.substr(F.col(date_column), F.lit(1), F.lit(10))))
+    dated = fresh.withColumn("__kept", F.lit(False))
+    later = _rows_after(spark, fresh.drop(day_column), date_column, f"{path}/{day_column}={window_end.isoformat()}", window_end)
+    if later is not None:
+        dated = dated.unionByName(later.withColumns({day_column: date_literal(window_end), "__kept": F.lit(True)}))
     observed = Observation()
     written = 0
     present: set[dt.date] = set()
     if not dated.isEmpty():
         (clustered_for_partitions(dated, [day_column])
-         .observe(observed, F.count(F.lit(1)).alias("rows"), F.array_sort(F.collect_set(day_column)).alias("days"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+         .observe(observed, F.count_if(~F.col("__kept")).alias("rows"), F.array_sort(F.collect_set(day_column)).alias("days"))
+         .drop("__kept").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
          .partitionBy(day_column).parquet(path))
         written = int(observed.get["rows"])
         present = set(observed.get["days"] or [])
-    data_schema = T.StructType([f for f in dated.schema.fields if f.name != day_column])
+    data_schema = fresh.drop(day_column).schema
     for day in day_partition_days(window_start, window_end):
         if day not in present:
             (spark.createDataFrame([], data_schema).write.mode("overwrite").option("compression", "snappy")

@@ -2,22 +2,28 @@
 
 Outputs under one folder:
 
-* ``rows``: every CSV record of every good payload (header line 0 included), partitioned by report;
+* ``rows``: every CSV record of every good payload (header line 0 included), partitioned by report path;
+* ``tables``: one typed table per report path, built from all rows so far (see ``table_folder``);
 * ``quarantine``: responses that cannot become rows, with the reason and the service's message;
 * ``outcomes``: one row per response with ``outcome``, ``reason`` and the number of data rows.
 
-Each output is partitioned by ``batch`` as well, and a batch replaces only its own partitions, so a
+Every output but the tables is partitioned by ``batch`` as well, and a batch replaces only its own partitions, so a
 repeated batch (a stream restarted after a failure) leaves no duplicates.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.sources.payloads import RECORD_SCHEMA, decode_responses, payload_records, report_name
+from tallyworks.functions.names import dedupe_names, normalize_name
+from tallyworks.sources.files import parquet_sink, with_inferred_types
+from tallyworks.sources.payloads import RECORD_SCHEMA, decode_responses, payload_records
 
 ROWS_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("batch", T.LongType()),
                                                    T.StructField("report", T.StringType())])
@@ -30,22 +36,65 @@ def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
 
 def extract_batch(responses: DataFrame, folder: str, batch: int = 0) -> None:
     """Decode one batch of responses and write its rows, quarantine and outcomes under ``folder``."""
-    # The decoded batch feeds three writes; keep it rather than decode every body three times.
-    decoded = decode_responses(responses).withColumn("batch", F.lit(batch).cast("bigint")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    records = payload_records(decoded).withColumn("batch", F.lit(batch).cast("bigint"))
-    _write(records.withColumn("report", report_name(F.col("report_path"))), f"{folder}/rows", ["batch", "report"])
-    _write(decoded.where(F.col("reason").isNotNull())
-           .select("response_id", "report_path", "status", "reason", "message", "batch"),
-           f"{folder}/quarantine", ["batch"])
-    spark = responses.sparkSession
-    counts = (spark.read.schema(ROWS_SCHEMA).parquet(f"{folder}/rows")
-              .where((F.col("batch") == batch) & (F.col("line_no") == 0))
-              .select("response_id", F.col("records").alias("data_rows")))
-    outcomes = (decoded.select("response_id", "report_path", "outcome", "reason", "batch")
-                .join(counts, "response_id", "left"))
-    _write(outcomes, f"{folder}/outcomes", ["batch"])
-    decoded.unpersist()
+    # The decoded batch feeds three writes; keep it, without the bodies, rather than decode every body three times.
+    decoded = (decode_responses(responses).drop("body", "params").withColumn("batch", F.lit(batch).cast("bigint"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        records = payload_records(decoded).withColumn("batch", F.lit(batch).cast("bigint"))
+        _write(records.withColumn("report", F.col("report_path")), f"{folder}/rows", ["batch", "report"])
+        _write(decoded.where(F.col("reason").isNotNull())
+               .select("response_id", "report_path", "status", "reason", "message", "batch"),
+               f"{folder}/quarantine", ["batch"])
+        counts = (_rows(responses.sparkSession, folder).where((F.col("batch") == batch) & (F.col("line_no") == 0))
+                  .select("response_id", F.col("records").alias("data_rows")))
+        outcomes = (decoded.select("response_id", "report_path", "outcome", "reason", "batch")
+                    .join(counts, "response_id", "left"))
+        _write(outcomes, f"{folder}/outcomes", ["batch"])
+    finally:
+        decoded.unpersist()
+
+
+def _rows(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(ROWS_SCHEMA).parquet(f"{folder}/rows")
+
+
+def table_folder(folder: str, report_path: str | None) -> str:
+    """Where a report path's typed table lies: the whole path is its name, so equal file names stay apart."""
+    return f"{folder}/tables/{quote(report_path, safe='') if report_path else 'unnamed'}"
+
+
+def report_table(rows: DataFrame, headers: list[list[str]]) -> DataFrame:
+    """Records of one report as typed columns under clean, unique names.
+
+    ``headers`` are the header lines that the report has had. A record gives NULL for a column that its own
+    header lacks.
+    """
+    cells: dict[str, Column] = {}
+    for header in headers:
+        own = F.col("header") == F.array(*[F.lit(name) for name in header])
+        for place, name in enumerate(dedupe_names([normalize_name(h) for h in header])):
+            value = F.get("fields", F.lit(place))
+            cells[name] = cells[name].when(own, value) if name in cells else F.when(own, value)
+    text = rows.where(F.col("line_no") > 0).select(*[cell.alias(name) for name, cell in cells.items()])
+    return with_inferred_types(text)
+
+
+def write_report_tables(spark: SparkSession, folder: str, parallel: int = 4) -> None:
+    """Replace the typed table of every report path with all of its rows so far.
+
+    Only the reports' different header lines reach the driver.
+    """
+    rows = _rows(spark, folder)
+    headers: dict[str | None, list[list[str]]] = {}
+    for r in rows.where((F.col("line_no") == 0) & (F.size("header") > 0)).select("report", "header").distinct().collect():
+        headers.setdefault(r.report, []).append(r.header)
+
+    def write(report: str | None) -> None:
+        table = report_table(rows.where(F.col("report").eqNullSafe(report)), sorted(headers[report]))
+        parquet_sink(table, table_folder(folder, report), skip_empty=False)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(write, headers))
 
 
 def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +103,7 @@ def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_reports(spark: SparkSession, responses: DataFrame, folder: str) -> DataFrame:
-    """Whole-table extraction in one batch; returns the outcomes read back."""
+    """Whole-table extraction in one batch, typed tables included; returns the outcomes read back."""
     extract_batch(responses, folder, 0)
+    write_report_tables(spark, folder)
     return read_outcomes(spark, folder)

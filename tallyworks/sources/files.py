@@ -120,15 +120,19 @@ CSV_NA_TOKENS = ["", "NA", "N/A", "NULL", "null", "nan", "NaN", "None", "#N/A",
 
 
 def csv_scan_infer(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV folder and give each column a type inferred from all of its values.
+    """Read a CSV folder and give each column a type inferred from all of its values."""
+    return with_inferred_types(csv_scan_text(spark, path))
+
+
+def with_inferred_types(text: DataFrame) -> DataFrame:
+    """Text columns cast to types inferred from all of their values.
 
     NA-like tokens are missing. A column whose present values are all 64-bit integers and that has no
     missing value is ``bigint``; one whose present values are all numbers is ``double``; otherwise
     ``string``. Codes with leading zeros become numbers unless some value of the column is not a number;
-    read such columns with ``csv_scan_text``. The inference is one aggregation over the data, then one
+    keep such columns as text (``csv_scan_text``). The inference is one aggregation over the data, then one
     cast per column.
     """
-    text = csv_scan_text(spark, path)
     cols = [F.when(~F.col(f"`{c}`").isin(CSV_NA_TOKENS), F.col(f"`{c}`")).alias(c) for c in text.columns]
     cleaned = text.select(*cols)
     checks = []

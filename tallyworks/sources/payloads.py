@@ -248,7 +248,8 @@ def record_values(records: DataFrame, na_tokens: list[str] | None = None) -> Dat
     Empty cells and ``na_tokens`` become NULL; a record shorter than the header gets NULLs.
     """
     tokens = NA_TOKENS if na_tokens is None else na_tokens
-    names = dedupe_names_col(F.col("header"))
+    unique = F.size(F.array_distinct("header")) == F.size("header")  # renaming costs far more than this test
+    names = F.when(unique, F.col("header")).otherwise(dedupe_names_col(F.col("header")))
     values = F.transform("header", lambda _, i: F.get(F.col("fields"), i))
     values = F.transform(values, lambda x: F.when((x == "") | x.isin(tokens), F.lit(None).cast("string"))
                          .otherwise(x))

@@ -1,11 +1,14 @@
 """Inputs that grow: long cells, days with many rows, tables stored as folders, and orders with many transactions."""
 
+import base64
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks import jobs
+from tallyworks.operators.aggregates import join_spreading_hot_keys
+from tallyworks.plans import stored_reports
 from tallyworks.plans.shaping import Col, read_cell
 from tallyworks.sources import files, payloads, sql
 from tests.conftest import table_dir
@@ -54,3 +57,40 @@ def test_bound_values_cannot_change_the_query(spark):
     assert [tuple(r) for r in sql.sql_query(spark, sql.PLANNED_ORDERS_SQL, args, {"wie_work_orders_b": orders}).collect()] == [(1, 2, 1, 7.0)]
     args["unit"] = "ea' OR '1'='1"
     assert sql.sql_query(spark, sql.PLANNED_ORDERS_SQL, args, {"wie_work_orders_b": orders}).count() == 0
+
+
+def test_a_hot_key_is_spread_over_tasks(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"), "id")
+    rows = rows.union(spark.createDataFrame([(None, -1)], "k bigint, id bigint"))  # a null key has no match
+    keyed = spark.range(2900).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    adaptive, limit = "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.autoBroadcastJoinThreshold"
+    before = {name: spark.conf.get(name) for name in (adaptive, limit)}
+    try:
+        spark.conf.set(adaptive, "false")
+        spark.conf.set(limit, "-1")
+        joined = join_spreading_hot_keys(rows, keyed, "k", rows_per_part=50)
+        got = joined.select("k", "id", "v", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.k, r.id, r.v) for r in got) == sorted(
+        (k, i, 2 * k) for i in range(3000) for k in [0 if i % 3 == 0 else i] if k < 2900)
+    assert len({r.task for r in got if r.k == 0}) > 4
+
+
+def test_reports_with_one_file_name_get_tables_of_their_own(spark, tmp_path):
+    # Made-up responses: two folders hold a report of the same name, and one of them gained a column.
+    def body(text: str) -> str:
+        return f"<reportBytes>{base64.b64encode(text.encode()).decode()}</reportBytes>"
+
+    landed = [(1, "/a/R.xdo", 200, body("Order No,Qty\n1,2.5\n2,\n")), (2, "/b/R.xdo", 200, body("Name,name\nx,007\n")),
+              (3, "/a/R.xdo", 200, body("Note,Order No\nlate,3\n")), (4, "/a/R.xdo", 500, "{}")]
+    responses = spark.createDataFrame(landed, "response_id bigint, report_path string, status int, body string")
+    outcomes = stored_reports.extract_reports(spark, responses, str(tmp_path))
+    assert {r.response_id: (r.outcome, r.data_rows) for r in outcomes.collect()} == {
+        1: ("ok", 2), 2: ("ok", 1), 3: ("ok", 1), 4: ("quarantined", None)}
+    first = spark.read.parquet(stored_reports.table_folder(str(tmp_path), "/a/R.xdo"))
+    assert dict(first.dtypes) == {"order_no": "bigint", "qty": "double", "note": "string"}
+    assert {(r.order_no, r.qty, r.note) for r in first.collect()} == {(1, 2.5, None), (2, None, None), (3, None, "late")}
+    second = spark.read.parquet(stored_reports.table_folder(str(tmp_path), "/b/R.xdo"))
+    assert [tuple(r) for r in second.collect()] == [("x", 7)] and second.columns == ["name", "name_1"]

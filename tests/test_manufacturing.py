@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyworks.plans import manufacturing as m
+from tallyworks.tables import MappingTables
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -40,8 +41,6 @@ def test_status_path_with_a_hot_order(spark):
     import datetime as dt
     import random
 
-    from tallyworks.tables import MappingTables
-
     rng = random.Random(7)
     base = dt.datetime(2025, 1, 1)
     rows = []
@@ -69,8 +68,6 @@ def reopened(spark):
     """Orders 1 to 4, all planned for January and closed for good in March; made up for the test."""
     import datetime as dt
 
-    from tallyworks.tables import MappingTables
-
     at, end = dt.datetime(2025, 3, 30), dt.datetime(2025, 3, 31)
     history = [(order, 10, 1, 2, None, time, time) for order, time in
                [(1, at), (2, end), (3, end + dt.timedelta(seconds=1)), (4, at)]]  # order 3 reopens after the window
@@ -95,6 +92,25 @@ def reopened(spark):
             [], "work_definition_id bigint, work_definition_name_id bigint, work_definition_header_name string")})
 
 
+def test_status_changes_and_closes(reopened):
+    """No previous status, or a current status without a name, drops a row; the window's last midnight counts."""
+    window = ("2025-01-01", "2025-03-31")
+    assert m.wo_status_changes(reopened, *window).count() == 0  # the orders' status has no name
+    names = reopened("wie_wo_statuses_tl")
+    more = names.union(names.sparkSession.createDataFrame([(99, "US", "Open"), (2, "D", "Fertig")], names.schema))
+    tables = MappingTables({name: more if name == "wie_wo_statuses_tl" else reopened(name) for name in (
+        "wie_wo_status_history", "wie_work_orders_b", "inv_organization_definitions_v", "egp_system_items_b",
+        "wie_wo_statuses_tl", "wis_work_definitions")})
+    changes = [(r.work_order_name, r.from_status, r.to_status) for r in m.wo_status_changes(tables, *window).collect()]
+    again, closed = ("CLOSED ", "Completed"), ("Completed", "Closed")
+    # An organisation with two names gives every row twice; order 3 reopens a second after the window.
+    assert sorted(changes) == sorted(2 * [("WO-1", *again), ("WO-1", *closed), ("WO-2", *again), ("WO-2", *closed), ("WO-3", *closed),
+                                          ("WO-4", *again), ("WO-4", *closed)])
+    closes = {(r.work_order_name, r.first_close_date, r.last_close_date) for r in m.wo_history_with_closes(tables, *window).collect()}
+    assert closes == {("WO-1", *2 * ["25/03/01 07:00"]), ("WO-2", *2 * ["25/03/01 07:00"]), ("WO-3", *2 * ["25/03/01 07:00"]),
+                      ("WO-4", *2 * ["25/01/09 07:00"])}
+
+
 @pytest.mark.parametrize("column,op,value,want", [
     (None, None, None, ["WO-1", "WO-1", "WO-2", "WO-2"]),  # an organisation with two names gives two rows
     ("organization_name", "eq", "Plant", ["WO-1", "WO-2"]),

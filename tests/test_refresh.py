@@ -110,6 +110,25 @@ def test_accumulate_builds_full_history_and_rerun_is_idempotent(spark, small_tab
     assert days.where(~F.col("ok")).count() == 0
 
 
+def test_an_old_window_leaves_the_rest_of_its_last_day(spark, tmp_path):
+    """The window ends at midnight of 3 January; what the target holds for later that day stays."""
+    import datetime as dt
+
+    def write(rows: list[tuple[int, str]], start: int, end: int) -> int:
+        source = spark.createDataFrame(rows, "id int, at string").withColumn("at", F.to_timestamp_ntz("at"))
+        days = dt.date(2025, 1, start), dt.date(2025, 1, end)
+        extract = refresh.windowed_extract(source, "at", *days)
+        return refresh.write_accumulate(spark, extract, "at", str(tmp_path / "t"), *days, "day")[1]
+
+    rows = [(1, "2025-01-01 08:00:00"), (2, "2025-01-02 08:00:00"), (3, "2025-01-03 00:00:00"), (4, "2025-01-03 09:00:00")]
+    assert write(rows, 1, 5) == 4
+    assert write([(7, "2025-01-01 07:00:00"), (8, "2025-01-03 00:00:00")], 1, 3) == 2
+    held = {r.id: str(r.day) for r in spark.read.parquet(str(tmp_path / "t")).collect()}
+    assert held == {"7": "2025-01-01", "8": "2025-01-03", "4": "2025-01-03"}
+    assert write([], 1, 3) == 0
+    assert [r.id for r in spark.read.parquet(str(tmp_path / "t")).collect()] == ["4"]
+
+
 def test_refresh_run_statuses_and_cursors(spark, small_tables):
     root = tempfile.mkdtemp(prefix="run-")
     run = refresh.refresh_run(spark, small_tables("etl_registry"), small_tables, os.path.join(root, "t"), TODAY,
