@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,13 +69,17 @@ def report_table(rows: DataFrame, headers: list[list[str]]) -> DataFrame:
     ``headers`` are the header lines that the report has had. A record gives NULL for a column that its own
     header lacks.
     """
-    cells: dict[str, Column] = {}
-    for header in headers:
-        own = F.col("header") == F.array(*[F.lit(name) for name in header])
-        for place, name in enumerate(dedupe_names([normalize_name(h) for h in header])):
-            value = F.get("fields", F.lit(place))
-            cells[name] = cells[name].when(own, value) if name in cells else F.when(own, value)
-    text = rows.where(F.col("line_no") > 0).select(*[cell.alias(name) for name, cell in cells.items()])
+    places = [{name: place for place, name in enumerate(dedupe_names([normalize_name(h) for h in header]))}
+              for header in headers]
+    names = list(dict.fromkeys(name for own in places for name in own))
+    cells = F.col("fields")
+    if len(headers) > 1:  # bring every record into the same order, once per record
+        cells = F.coalesce(*[
+            F.when(F.col("header") == F.array(*map(F.lit, header)),
+                   F.array(*[F.get("fields", F.lit(own[n])) if n in own else F.lit(None).cast("string") for n in names]))
+            for header, own in zip(headers, places)])
+    text = (rows.where(F.col("line_no") > 0).select(cells.alias("cells"))
+            .select(*[F.get("cells", F.lit(place)).alias(name) for place, name in enumerate(names)]))
     return with_inferred_types(text)
 
 
