@@ -49,12 +49,10 @@ def normalised_lines(text: Column) -> Column:
     return F.array_remove(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), "")
 
 
-def furniture_words(documents: DataFrame, host_column: str, text_column: str, least_documents: int,
-                    least_share: float) -> DataFrame:
-    """(host, text_key, removed): words in lines that more documents of the host share than the limits allow.
+def furniture_words(documents: DataFrame, host_column: str, text_column: str, least_documents: int) -> DataFrame:
+    """(host, text_key, removed): words in lines that over ``least_documents`` different texts of the host hold.
 
-    A line must occur in over ``least_documents`` different texts of the host and in over ``least_share`` of them.
-    Exact copies of a text count once.
+    The limit is the same for hosts of every size. Exact copies of a text count once.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = written(documents.select(F.xxhash64(host_column).alias("host"), F.xxhash64(text).alias("text_key"),
@@ -63,23 +61,22 @@ def furniture_words(documents: DataFrame, host_column: str, text_column: str, le
                     .select("host", "text_key", "place", F.xxhash64("line").alias("line"),
                             (F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1).alias("words"))
                     .distinct(), "document-lines")
-    hosts = lines.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     shared = (lines.select("host", "line", "text_key").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
-              .where(F.col("n") > least_documents).join(hosts, "host").where(F.col("n") > least_share * F.col("texts")))
+              .where(F.col("n") > least_documents))
     shared = written(shared.select("host", "line"), "shared-lines")
     return lines.join(shared, ["host", "line"]).groupBy("host", "text_key").agg(F.sum("words").alias("removed"))
 
 
 def apply_quality_rules(documents: DataFrame, id_column: str = "doc_id", host_column: str = "source", text_column: str = "text",
-                        least_words: int = 50, most_repeated: int = 50, least_documents: int = 100,
-                        least_share: float = 0.01, least_left: float = 0.3) -> DataFrame:
+                        least_words: int = 50, most_repeated: int = 50, least_documents: int = 6,
+                        least_left: float = 0.3) -> DataFrame:
     """Statistics and verdict of every document.
 
     base_failed: fewer than ``least_words`` words, or over ``most_repeated`` percent of the words in repeated 3-word
     windows. kept: the base rules hold, and without the host's shared lines at least ``least_left`` of the words are
     left. Null texts have no words and fail. Rows without host form one host. Repeated rows are judged alike.
     """
-    removed = written(furniture_words(documents, host_column, text_column, least_documents, least_share), "removed-words")
+    removed = written(furniture_words(documents, host_column, text_column, least_documents), "removed-words")
     text = F.coalesce(F.col(text_column), F.lit(""))
     stats = with_statistics(
         documents.select(F.col(id_column).alias("doc_id"), F.xxhash64(host_column).alias("host"), text.alias("text"))
