@@ -4,22 +4,28 @@ One classifier sees the text's character trigrams, the other the page's metadata
 how its characters are made up. Both start from the labelled documents. In every round each one labels the documents of
 an unlabelled pool that it is most certain of, and the other learns from them. At the end both are calibrated on
 labelled documents that neither has seen, and the calibrated views are combined into one score.
+
+Toxicity is learned in the same way from labels of its own. A few words make a text toxic, so there the text's view is
+which words it holds.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.tables import field_type, read_table, written
 
 TRIGRAMS = 2048
+WORDS = 8192
 NAMES = 64  # hashed sources and languages
 PIECE = 1 << 20
 
@@ -34,6 +40,13 @@ def text_view(text: bytes) -> np.ndarray:
     return np.sqrt(counts / max(1, counts.sum())).astype(np.float32)
 
 
+def word_view(text: bytes) -> np.ndarray:
+    """Which hashed words the text holds, in lower case, scaled to length one."""
+    held = np.zeros(WORDS, np.float32)
+    held[[zlib.crc32(word) % WORDS for word in set(re.findall(rb"[a-z\x80-\xff]+", text.lower()))]] = 1
+    return held / np.sqrt(max(1, held.sum()))
+
+
 def metadata_view(text: bytes, source: str | None, language: str | None) -> np.ndarray:
     """Hashed source and language, length, lines, and shares of capitals, digits, marks, blanks and other letters."""
     names = np.zeros(2 * NAMES)
@@ -48,8 +61,10 @@ def metadata_view(text: bytes, source: str | None, language: str | None) -> np.n
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, decay: float = 1e-4, steps: int = 120) -> np.ndarray:
-    """Weights with the intercept last; both classes weigh the same."""
-    x = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
+    """Weights with the intercept last; both classes weigh the same. Rows with a negative label are left out."""
+    known = np.flatnonzero(labels >= 0)
+    x, labels = np.ones((len(known), rows.shape[1] + 1), rows.dtype), labels[known]
+    np.take(rows, known, axis=0, out=x[:, :-1], mode="clip")  # this mode copies straight into place
     positive = min(max(labels.mean(), 1e-3), 1 - 1e-3)
     importance = np.where(labels > 0, 0.5 / positive, 0.5 / (1 - positive)) / len(labels)
     weights, mean, square = (np.zeros(x.shape[1]) for _ in range(3))
@@ -97,7 +112,7 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: i
     pool = np.flatnonzero(labels < 0)
     known = [start.copy(), start.copy()]
     for round_ in range(rounds + 1):
-        models = [fit_logistic(view[seen >= 0], seen[seen >= 0]) for view, seen in zip(views, known, strict=True)]
+        models = [fit_logistic(view, seen) for view, seen in zip(views, known, strict=True)]
         if round_ == rounds or not len(pool):
             break
         for teacher, pupil in ((0, 1), (1, 0)):
@@ -111,11 +126,11 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: i
     return QualityModel(*models, fit_logistic(values, labels[check].astype(float), decay=1e-2))
 
 
-def _view_rows(batch: pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray]]:
+def _view_rows(batch: pa.RecordBatch, of_text: Callable[[bytes], np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Both views of every row of (id, text, source, language)."""
     columns = [batch.column(k).to_pylist() for k in (1, 2, 3)]
     texts = [t or b"" for t in columns[0]]
-    return [text_view(t) for t in texts], [metadata_view(t, *names) for t, *names in zip(texts, *columns[1:], strict=True)]
+    return [of_text(t) for t in texts], [metadata_view(t, *names) for t, *names in zip(texts, *columns[1:], strict=True)]
 
 
 def _inputs(documents: DataFrame) -> DataFrame:
@@ -123,56 +138,94 @@ def _inputs(documents: DataFrame) -> DataFrame:
                             F.col("lang").cast("string"))
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, labelled: int = 2000, pool: int = 2000) -> QualityModel | None:
-    """Co-train on about ``labelled`` labelled documents and a pool of about ``pool`` others, chosen by a hash of their ids.
+def _sampled_views(documents: DataFrame, labels: DataFrame, groups: list[Column], labelled: int, pool: int,
+                   of_text: Callable[[bytes], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Both views and the labels (-1 for the pool) of a sample chosen by a hash of the ids; None if it is empty.
 
-    Null labels and ids are left out; a document with several labels counts with each of them.
+    ``labels`` has (doc_id, label). Each of the ``groups`` of labels gives an equal part of the ``labelled`` documents.
     """
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                text, metadata = _view_rows(part)
+                text, metadata = _view_rows(part, of_text)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row.astype(np.float16).tobytes() for row in text]), pa.array([row.tobytes() for row in metadata]),
+                    [pa.array([zlib.compress(row.astype(np.float16).tobytes(), 1) for row in text]), pa.array([row.tobytes() for row in metadata]),
                      part.column(4)], ["text", "metadata", "label"])
 
     def chosen(rows: DataFrame, most: int, available: int) -> DataFrame:
         limit = int(min(1.0, most / max(1, available)) * (1 << 20))
         return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < limit)
 
-    good = labels.select("doc_id", F.col("quality").cast("int").alias("label")).dropna()
-    total = good.count()
-    sample = written(chosen(good, labelled, total), "sampled-labels")
+    known = labels.dropna()
+    parts = [known.where(group) for group in groups]
+    sample = written(reduce(DataFrame.union, [chosen(part, labelled // len(parts), part.count()) for part in parts]), "sampled-labels")
     known = _inputs(documents).join(sample, "doc_id")
     rest = chosen(_inputs(documents), pool, documents.count()).join(sample, "doc_id", "left_anti").withColumn("label", F.lit(-1))
     rows = known.unionByName(rest).mapInArrow(views, "text binary, metadata binary, label int").toPandas()
     if rows.empty:
         return None
+    rows["text"] = rows["text"].map(zlib.decompress)
     rows = rows.sort_values(["label", "text", "metadata"])
     text = np.frombuffer(b"".join(rows["text"]), np.float16).reshape(len(rows), -1).astype(np.float32)
     metadata = np.frombuffer(b"".join(rows["metadata"]), np.float32).reshape(len(rows), -1)
-    return co_train((text, metadata), rows["label"].to_numpy())
+    return text, metadata, rows["label"].to_numpy()
+
+
+def train_quality(documents: DataFrame, labels: DataFrame, labelled: int = 2000, pool: int = 2000) -> QualityModel | None:
+    """Co-train on about ``labelled`` labelled documents and a pool of about ``pool`` others, chosen by a hash of their ids.
+
+    Null labels and ids are left out; a document with several labels counts with each of them.
+    """
+    good = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
+    sample = _sampled_views(documents, good, [F.lit(True)], labelled, pool, text_view)
+    return co_train(sample[:2], sample[2]) if sample else None
+
+
+def train_toxicity(documents: DataFrame, labels: DataFrame, labelled: int = 4000, pool: int = 1000) -> QualityModel | None:
+    """As ``train_quality``, from the toxic labels; toxic texts are rare, so up to half of the labelled ones are toxic.
+
+    Words weigh by how much more often toxic texts hold them than others.
+    """
+    toxic = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
+    sample = _sampled_views(documents, toxic, [F.col("label") == 1, F.col("label") == 0], labelled, pool, word_view)
+    if not sample:
+        return None
+    words, metadata, known = sample
+    held = [np.count_nonzero(words[known == label], axis=0) + 1 for label in (1, 0)]
+    weight = np.log(held[0] / held[0].sum() / (held[1] / held[1].sum())).astype(np.float32)
+    words *= weight
+    model = co_train((words, metadata), known)
+    return replace(model, text=model.text * np.append(weight, 1)) if model else None
 
 
-def score_quality(documents: DataFrame, model: QualityModel | None, least: float = 0.5) -> DataFrame:
-    """(doc_id, quality, kept) of every row: the calibrated chance that the document is good, and whether it reaches ``least``.
+def score_quality(documents: DataFrame, model: QualityModel | None, least: float = 0.5,
+                  toxicity: QualityModel | None = None) -> DataFrame:
+    """(doc_id, quality, kept, toxicity) of every row.
 
-    Null and empty texts score 0. Without a model every other document scores 0.5. Repeated rows score alike.
+    quality, toxicity: the calibrated chances that the document is good and that it is toxic. kept: quality reaches
+    ``least`` and the document is not toxic (under 0.5). Null and empty texts score 0. Without a model for it, the
+    quality of every other document is 0.5 and toxicity is null. Repeated rows score alike.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                text, metadata = _view_rows(part)
+                text, metadata = _view_rows(part, text_view)
+                filled = np.array([bool(t) for t in part.column(1).to_pylist()])
                 quality = model.score(np.stack(text), np.stack(metadata)) if model else np.full(len(text), 0.5)
-                quality = np.where([bool(t) for t in part.column(1).to_pylist()], quality, 0.0)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(quality), pa.array(quality >= least)], ["doc_id", "quality", "kept"])
+                quality = np.where(filled, quality, 0.0)
+                toxic = np.full(len(text), np.nan)
+                if toxicity:
+                    words = np.stack([word_view(t or b"") for t in part.column(1).to_pylist()])
+                    toxic = np.where(filled, toxicity.score(words, np.stack(metadata)), 0.0)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(quality), pa.array((quality >= least) & ~(toxic >= 0.5)),
+                                                  pa.array(toxic, from_pandas=True)], ["doc_id", "quality", "kept", "toxicity"])
 
-    return _inputs(documents).mapInArrow(score, f"doc_id {field_type(documents, 'doc_id')}, quality double, kept boolean")
+    return _inputs(documents).mapInArrow(score, f"doc_id {field_type(documents, 'doc_id')}, quality double, kept boolean, toxicity double")
 
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of every document, learned from the labels table."""
-    documents = read_table(spark, folder, "documents")
-    return score_quality(documents, train_quality(documents, read_table(spark, folder, "labels")))
+    """Quality and toxicity of every document, learned from the labels table."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return score_quality(documents, train_quality(documents, labels), toxicity=train_toxicity(documents, labels))

@@ -42,6 +42,17 @@ def test_quality_of_held_out_documents(spark):
     assert np.mean(good) > 0.95 and np.mean(bad) < 0.1
 
 
+def test_toxic_documents_are_not_kept(spark):
+    folder = table_dir("sf0.1")
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    toxicity = cotraining.train_toxicity(documents.where(~held), labels)
+    scored = cotraining.score_quality(documents.where(held), cotraining.train_quality(documents.where(~held), labels), toxicity=toxicity)
+    rows = scored.join(labels.select("doc_id", F.col("quality").alias("label"), "toxic"), "doc_id").where("label = 1").collect()
+    toxic, clean = ([r.kept for r in rows if r.toxic == label] for label in (1, 0))
+    assert np.mean(toxic) < 0.3 and np.mean(clean) > 0.9
+
+
 def test_pool_teaches_the_other_view():
     random = np.random.default_rng(0)
     truth = random.integers(0, 2, 600)
