@@ -2,7 +2,7 @@
 
 Patterns find candidates: assigned passwords and tokens, access keys, long hexadecimal strings and other opaque
 tokens. How many owners and repositories hold a candidate's value then shows what it is: a value seen with many
-owners is a published example, one that stays with its owner looks live. Everything runs as column expressions.
+owners, or in many repositories of one owner, is a copied example; one that stays in few places looks live. Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -66,11 +66,12 @@ def ownership(found: DataFrame, repository: str, owner: str) -> DataFrame:
 
 
 def find_secrets(documents: DataFrame, text_column: str = "text", repository: str = "doc_id", owner: str = "source",
-                 most_owners: int = 2) -> tuple[DataFrame, DataFrame]:
+                 most_owners: int = 2, most_repositories: int = 10) -> tuple[DataFrame, DataFrame]:
     """Two tables: (row, text_key, found) per document, and (text_key, live, copied) per text with candidates.
 
     row: the document's other columns. found: its candidate spans, sorted by start, in code points. live: spans
-    whose value at most ``most_owners`` owners hold. copied: the other spans, published examples. Opaque tokens
+    whose value at most ``most_owners`` owners and ``most_repositories`` repositories hold. copied: the other spans,
+    published examples. Opaque tokens
     that overlap another span, or that are copied, are in neither. Null texts count as empty; rows without owner
     or repository share one unnamed one. Repeated rows get the same spans.
     """
@@ -81,7 +82,7 @@ def find_secrets(documents: DataFrame, text_column: str = "text", repository: st
     opaque = F.col("span.rank") == len(BASE_KINDS)
     covered = F.exists("found", lambda s: (s["rank"] < len(BASE_KINDS)) & (s["start"] < F.col("span.end"))
                        & (F.col("span.start") < s["end"]))
-    live = F.col("owners") <= most_owners
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     judged = (spans.where(~(opaque & covered)).select("text_key", "span", F.col("span.value").alias("value"))
               .join(held, "value").where(live | (F.col("span.rank") < len(BASE_KINDS)))
               .groupBy("text_key").agg(F.sort_array(F.collect_list(F.when(live, F.col("span")))).alias("live"),
