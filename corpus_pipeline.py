@@ -14,9 +14,11 @@ from tallyworks.llm.tables import read_table, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a language or without a main one; fills in missing language labels."""
-    found = languages.identify_languages(docs, languages.corpus_model(docs))
-    kept = found.where((F.col("language") != languages.UNKNOWN) & (F.col("score") >= 0.5))
+    """Drops documents without a language and fills in missing labels; mixtures stay. Without any label to learn from, all stay."""
+    model = languages.corpus_model(docs)
+    if model is None:
+        return docs
+    kept = languages.identify_languages(docs, model).where(F.col("language") != languages.UNKNOWN)
     columns = [F.coalesce("document.lang", "language").alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns]
     return kept.select(*columns)
 

@@ -96,6 +96,17 @@ def test_bound_never_exceeds_an_exact_packing():
         assert packing.fewest_bins(np.array([26, 30, 40]), 50) == 3
 
 
+def test_language_stage_keeps_mixtures_and_unlabelled_tables(spark):
+    # Three made-up languages with different words.
+    texts = {"aa": "alto brano cantare dolo " * 30, "bb": "thick whisk fjord glyph " * 30, "cc": "muzeum pokój krzesło " * 30}
+    rows = [(k, t, name) for k, (name, t) in enumerate([*texts.items()] * 10)] + [(100, "".join(texts.values()), None), (101, "12 34", None)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, documents, "").collect()
+    assert {r.doc_id for r in kept} == {r[0] for r in rows} - {101}
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()) == sorted(unlabelled.collect())
+
+
 def test_pipeline_stages_return_documents(spark, odd_documents, no_documents):
     documents = spark.read.parquet(f"{table_dir('sf0.001')}/documents.parquet")
     for source in (documents, odd_documents, no_documents):
