@@ -41,19 +41,15 @@ def trigram_codes(text: bytes) -> np.ndarray:
 
 
 def train_languages(labelled: DataFrame, text_column: str, language_column: str, key_column: str,
-                    documents_per_language: int = 2000, most_languages: int = 200) -> LanguageModel | None:
+                    documents_per_language: int = 2000) -> LanguageModel | None:
     """Count trigrams by language in about ``documents_per_language`` documents of each language.
 
-    The sample follows a hash of ``key_column``. Only the ``most_languages`` most frequent languages are learned.
+    The sample follows a hash of ``key_column``. Every language is learned; the model takes 128 KB for each.
     Rows without language or text are left out; without any row there is no model.
     """
     rows = labelled.select(F.lower(text_column).cast("binary").alias("text"), F.col(language_column).alias("language"),
                            F.pmod(F.xxhash64(key_column), F.lit(1 << 20)).alias("draw")).dropna(subset=["text", "language"])
-    sizes = rows.groupBy("language").count().orderBy(F.desc("count"), "language").limit(most_languages).collect()
-    if not sizes:
-        return None
-    limits = F.create_map(*[F.lit(v) for language, n in sizes
-                            for v in (language, min(1.0, documents_per_language / n) * (1 << 20))])
+    limits = rows.groupBy("language").agg((documents_per_language / F.count("*") * (1 << 20)).alias("limit"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -67,17 +63,19 @@ def train_languages(labelled: DataFrame, text_column: str, language_column: str,
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(codes), pa.string()), pa.array(codes),
                                               pa.array(total[codes])], ["language", "code", "n"])
 
-    counts = (rows.where(F.col("draw") < limits[F.col("language")]).select("text", "language")
+    counts = (rows.join(F.broadcast(limits), "language").where("draw < limit").select("text", "language")
               .mapInArrow(count, "language string, code bigint, n bigint")
               .groupBy("language", "code").agg(F.sum("n").alias("n")).toPandas())
     languages = tuple(sorted(counts["language"].unique()))
     if not languages:
         return None
-    table = np.full((BUCKETS + 1, len(languages)), 0.5)
+    table = np.full((BUCKETS + 1, len(languages)), 0.5, np.float32)
     table[counts["code"], np.searchsorted(languages, counts["language"])] += counts["n"]
-    scores = np.log(table / table[:BUCKETS].sum(axis=0))
+    table /= table[:BUCKETS].sum(axis=0, dtype=np.float64).astype(np.float32)
+    scores = np.log(table, out=table)
     scores[BUCKETS] = 0
-    return LanguageModel(languages, (scores / 3).astype(np.float32))  # each byte lies in three trigrams
+    scores /= 3  # each byte lies in three trigrams
+    return LanguageModel(languages, scores)
 
 
 def _mixture(likelihood: np.ndarray, document: np.ndarray, starts: np.ndarray, allowed: np.ndarray,
@@ -93,12 +91,13 @@ def _mixture(likelihood: np.ndarray, document: np.ndarray, starts: np.ndarray, a
     return share, np.add.reduceat(total, starts)
 
 
-def language_shares(texts: list[bytes], model: LanguageModel, most_mixed: int = 3, penalty: float = 3.0) -> np.ndarray:
+def language_shares(texts: list[bytes], model: LanguageModel, penalty: float = 3.0) -> np.ndarray:
     """Each document's share of every language, zero for languages outside its chosen set.
 
     A further language is taken in only if it raises the log-likelihood by over ``penalty`` times the logarithm
-    of the number of segments.
+    of the number of segments. Sets grow until that stops; up to three languages are always tried.
     """
+    step = max(1, (CHUNK_BYTES * 4 // len(model.languages)) // SEGMENT) * SEGMENT  # bounds the table of looked-up values
     scores, sizes = [], []
     for text in texts:
         size = 0
@@ -106,9 +105,10 @@ def language_shares(texts: list[bytes], model: LanguageModel, most_mixed: int =
             codes = trigram_codes(text[at : at + CHUNK_BYTES])
             if not len(codes):
                 codes = np.array([BUCKETS])
-            parts = np.add.reduceat(model.log_likelihood[codes], np.arange(0, len(codes), SEGMENT), axis=0)
-            scores.append(parts)
-            size += len(parts)
+            for first in range(0, len(codes), step):
+                values = model.log_likelihood[codes[first : first + step]]
+                scores.append(np.add.reduceat(values, np.arange(0, len(values), SEGMENT), axis=0))
+                size += len(scores[-1])
         sizes.append(size)
     scores = np.concatenate(scores).astype(np.float64)
     best = scores.max(axis=1, keepdims=True)
@@ -118,15 +118,20 @@ def language_shares(texts: list[bytes], model: LanguageModel, most_mixed: int =
 
     whole, _ = _mixture(likelihood, document, starts, np.ones((len(texts), len(model.languages))))
     rank = np.argsort(np.argsort(-whole, axis=1, kind="stable"), axis=1)
-    chosen, reached = None, None
-    for size in range(1, min(most_mixed, len(model.languages)) + 1):
-        share, fit = _mixture(likelihood, document, starts, (rank < size).astype(float), rounds=12 if size > 1 else 0)
-        fit = fit - penalty * (size - 1) * np.log(np.array(sizes) + 1)
-        if chosen is None:
-            chosen, reached = share, fit
-        else:
-            better = fit > reached
-            chosen[better], reached = share[better], np.maximum(fit, reached)
+    sizes, chosen, reached = np.array(sizes), np.zeros_like(whole), np.full(len(texts), -np.inf)
+    rising = np.arange(len(texts))
+    for size in range(1, len(model.languages) + 1):
+        part = np.repeat(np.arange(len(rising)), sizes[rising])
+        share, fit = _mixture(likelihood[np.isin(document, rising)], part, np.cumsum(sizes[rising]) - sizes[rising],
+                              (rank[rising] < size).astype(float), rounds=12 if size > 1 else 0)
+        fit = fit - penalty * (size - 1) * np.log(sizes[rising] + 1)
+        better = fit > reached[rising]
+        chosen[rising[better]], reached[rising[better]] = share[better], fit[better]
+        rising = rising[better | (size < 3)]
+        # No log-likelihood is above 0, so a larger set can't win where its penalty alone is too much.
+        rising = rising[reached[rising] < -penalty * size * np.log(sizes[rising] + 1)]
+        if not len(rising):
+            break
     return chosen
 
 
@@ -137,10 +142,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, text_c
     share, or ``und`` if the text is null or has no letter, or if there is no model. score: that share, 0 for
     ``und``. languages: all languages of the document with their shares, such as ``en:0.75 fr:0.25``.
     """
+    most_bytes = min(CHUNK_BYTES, CHUNK_BYTES * 50 // len(model.languages)) if model else CHUNK_BYTES
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, score, mixed = [], [], []
-            for texts in in_chunks([t or b"" for t in batch.column(1).to_pylist()], CHUNK_BYTES):
+            for texts in in_chunks([t or b"" for t in batch.column(1).to_pylist()], most_bytes):
                 if model is None:
                     shares = np.zeros((len(texts), 1))
                 else:

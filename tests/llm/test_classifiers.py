@@ -23,6 +23,28 @@ def test_mixed_documents_get_both_languages(spark):
     assert 0.65 < shares[0, 0] < 0.85 and abs(shares.sum(axis=1) - 1).max() < 1e-6 and shares[1].tolist() == [1, 0]
 
 
+def made_up_languages(number):
+    """A text in each of so many made-up languages, whose words share no trigram."""
+    random = np.random.default_rng(1)
+    return {f"l{k:03}": " ".join("".join(chr(97 + c) for c in random.integers(0, 26, 7)) for _ in range(12)) + " " for k in range(number)}
+
+
+def test_every_labelled_language_is_learned(spark):
+    texts = made_up_languages(230)
+    labelled = spark.createDataFrame([(k, t * 5, name) for k, (name, t) in enumerate(texts.items())], "doc_id int, text string, lang string")
+    model = languages.train_languages(labelled, "text", "lang", "doc_id")
+    shares = languages.language_shares([(t * 5).encode() for t in texts.values()], model)
+    assert [model.languages[k] for k in shares.argmax(axis=1)] == list(texts)
+
+
+def test_five_languages_of_a_document_are_all_found(spark):
+    texts = made_up_languages(8)
+    labelled = spark.createDataFrame([(k, t * 5, name) for k, (name, t) in enumerate(texts.items())], "doc_id int, text string, lang string")
+    model = languages.train_languages(labelled, "text", "lang", "doc_id")
+    shares = languages.language_shares(["".join(t * 20 for t in list(texts.values())[:5]).encode()], model)[0]
+    assert abs(shares[:5] - 0.2).max() < 0.03 and shares[5:].max() < 0.005
+
+
 def test_odd_rows_have_a_language(odd_documents, odd_rows, no_documents):
     model = languages.corpus_model(odd_documents)
     got = languages.identify_languages(odd_documents, model).select("document.doc_id", "language", "score").collect()
