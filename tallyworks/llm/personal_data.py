@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.tables import field_type, read_table
+from tallyworks.llm.tables import field_type, read_table, written
 from tallyworks.llm.tagger import SequenceTagger
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -135,10 +135,13 @@ def all_spans(text: str, tagger: SequenceTagger | None) -> tuple[list, list]:
 
 def train_tagger(documents: DataFrame, text_column: str = "text", key_column: str = "doc_id", sampled: int = 20_000,
                  most_windows: int = 3000) -> SequenceTagger | None:
-    """Learn from windows of about ``sampled`` documents, labelled by the rules' spans; None if they hold no span."""
+    """Learn from windows of about ``sampled`` documents, labelled by the rules' spans; None if they hold no span.
+
+    Equal windows count once. Up to half of the windows hold spans, the same number for every kind that has enough.
+    """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, kinds = [], []
             for text in batch.column(0).to_pylist():
                 tags = np.zeros(len(text) + WINDOW, np.uint8)
                 for kind, start, end in rule_spans(text):
@@ -148,11 +151,19 @@ def train_tagger(documents: DataFrame, text_column: str = "text", key_column: st
                     for row, at in zip(codes, window_starts(start, end), strict=True):
                         own = np.where(np.arange(at, at + WINDOW) < end, tags[at : at + WINDOW], 0).astype(np.uint8)
                         rows.append(row.tobytes() + own.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["row"])
+                        kinds.append(sum(1 << k for k in range(len(KINDS)) if ((own + 1) // 2 == k + 1).any()))
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(kinds, pa.int32())], ["row", "kinds"])
 
     share = int(min(1.0, sampled / max(1, documents.count())) * (1 << 20))
-    rows = (documents.where(F.pmod(F.xxhash64(key_column, F.lit(9)), F.lit(1 << 20)) < share).where(F.col(text_column).rlike("[0-9@]"))
-            .select(text_column).mapInArrow(label, "row binary").orderBy(F.xxhash64("row"), "row").limit(most_windows).toPandas()["row"])
+    windows = written(documents.where(F.pmod(F.xxhash64(key_column, F.lit(9)), F.lit(1 << 20)) < share).where(F.col(text_column).rlike("[0-9@]"))
+                      .select(text_column).mapInArrow(label, "row binary, kinds int").distinct(), "labelled-windows")
+
+    def drawn(group: Column, most: int) -> list[bytes]:
+        return [bytes(r.row) for r in windows.where(group).orderBy(F.xxhash64("row"), "row").limit(most).collect()]
+
+    kinds = [drawn(F.col("kinds").bitwiseAND(1 << k) != 0, most_windows // (2 * len(KINDS))) for k in range(len(KINDS))]
+    held = sorted({row for kind in kinds for row in kind})
+    rows = held + drawn(F.col("kinds") == 0, most_windows - len(held))
     table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), 2, WINDOW).astype(np.int64)
     if not table[:, 1].any():
         return None
