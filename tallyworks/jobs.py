@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import cleaning
-from tallyworks.plans import audits, dictionary, items, manufacturing, monthly, refresh, shaping, stored_reports
+from tallyworks.plans import audits, dictionary, items, manufacturing, monthly, refresh, shaping, stock, stored_reports
 from tallyworks.session import new_run_folder, pin_session
 from tallyworks.sources import files, payloads, sql
+from tallyworks.sources.published import PublishedTable
 from tallyworks.streaming import anomaly_stream
 from tallyworks.streaming import refresh_stream as refresh_streams
 from tallyworks.streaming import response_stream as response_streams
@@ -139,6 +140,32 @@ def dictionary_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dictionary.dictionary_search(_tables(spark, tables_dir))
 
 
+def status_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours that work orders stay in each status, per organisation."""
+    return manufacturing.status_dwell_times(_tables(spark, tables_dir))
+
+
+def duplicate_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of different items whose descriptions say the same."""
+    return items.duplicate_items(_tables(spark, tables_dir))
+
+
+def stock_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the stock on hand on 2026-01-01, per organisation, item and unit."""
+    return stock.stock_ageing(_tables(spark, tables_dir))
+
+
+def delivery_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery details that still wait, by release status, for sales and transfer orders."""
+    return stock.delivery_backlog(_tables(spark, tables_dir))
+
+
+def late_txn_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Material transactions merged month by month as recorded, late ones included; one row per month."""
+    target = PublishedTable(spark, f"{new_run_folder(spark, 'recorded')}/dw_material_txns")
+    return stock.late_txn_merge(spark, _tables(spark, tables_dir)("inv_material_txns"), target)
+
+
 # Cleaning, exports and the refresh registry.
 
 REFRESH_TODAY = "2025-12-31"
@@ -207,19 +234,16 @@ def catch_up_until_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh runs on 2025-12-31, each with its extracts and saved registry, until no active target is still catching up."""
     t = _tables(spark, tables_dir)
     folder = new_run_folder(spark, "catch_up")
-    result, _ = refresh.refresh_runs_stepwise(spark, t("etl_registry"), t, f"{folder}/targets", REFRESH_TODAY,
-                                              registry_root=f"{folder}/registry")
-    return result
+    return refresh.refresh_until_current(spark, t("etl_registry"), t, folder, REFRESH_TODAY)
 
 
 def incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Material transactions of 2025-06-01 to 2025-06-15 (closed) as a cleaned text target, read back."""
     source = _tables(spark, tables_dir)("inv_material_txns")
-    target = f"{new_run_folder(spark, 'extract')}/dw_material_txns"
+    target = PublishedTable(spark, f"{new_run_folder(spark, 'extract')}/dw_material_txns")
     extract = refresh.windowed_extract(source, "transaction_date", "2025-06-01", "2025-06-15")
-    if files.parquet_sink(extract, target, skip_empty=True).status == "written":
-        return spark.read.parquet(target)
-    return extract
+    target.replace(extract)
+    return target.read(extract.schema)
 
 
 def backfill_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,10 +256,10 @@ def backfill_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status history target replaced by the last 30 days; an earlier day's refresh is replaced."""
     source = _tables(spark, tables_dir)("wie_wo_status_history")
-    target = f"{new_run_folder(spark, 'rolling')}/dw_wo_status_history"
+    target = PublishedTable(spark, f"{new_run_folder(spark, 'rolling')}/dw_wo_status_history")
     refresh.rolling_refresh(source, "status_change_date", target, "2025-12-30")
     refresh.rolling_refresh(source, "status_change_date", target, REFRESH_TODAY)
-    return spark.read.parquet(target)
+    return target.read(cleaning.clean_extract(source).schema)
 
 
 ACCUMULATE_REGISTRY = [("dw_material_txns", "sql/inv_material_txns.sql", None, "transaction_date",
@@ -243,13 +267,13 @@ ACCUMULATE_REGISTRY = [("dw_material_txns", "sql/inv_material_txns.sql", None, "
 
 
 def rolling_refresh_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catch-up and rolling refreshes of material transactions into a day-partitioned target."""
+    """Catch-up and rolling refreshes of material transactions into a target kept by day."""
     t = _tables(spark, tables_dir)
     folder = new_run_folder(spark, "accumulate")
     registry = spark.createDataFrame(ACCUMULATE_REGISTRY, files.REGISTRY_SCHEMA)
-    refresh.refresh_until_current(spark, registry, t, f"{folder}/targets", REFRESH_TODAY,
-                                  registry_root=f"{folder}/registry", layout="accumulate", day_column="txn_day")
-    return spark.read.parquet(f"{folder}/targets/dw_material_txns")
+    refresh.refresh_until_current(spark, registry, t, folder, REFRESH_TODAY, layout="accumulate", day_column="txn_day")
+    schema = cleaning.clean_extract(t("inv_material_txns")).schema.add("txn_day", "date")
+    return PublishedTable(spark, f"{folder}/targets/dw_material_txns").read(schema)
 
 
 # Stored report responses.
@@ -289,6 +313,16 @@ def stored_report_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_reports.extract_reports(spark, _responses(spark, tables_dir), folder)
 
 
+def report_type_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed report tables built month by month; when each column got its type and when that widened."""
+    return stored_reports.report_type_history(spark, _responses(spark, tables_dir), new_run_folder(spark, "report_types"))
+
+
+def extract_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored extracts whose header lacks a column that their typed table needs."""
+    return shaping.extract_header_check(_responses(spark, tables_dir))
+
+
 def _typed_report(spark: SparkSession, tables_dir: str, label: str, build) -> DataFrame:
     table = build(_responses(spark, tables_dir))
     target = f"{new_run_folder(spark, label)}/{label}"
@@ -352,9 +386,10 @@ def refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status history appended continuously to a cleaned target; a restart adds no rows."""
     landing, table = _stream_source(spark, tables_dir, "wie_wo_status_history")
     folder = new_run_folder(spark, "refresh_stream")
+    target = PublishedTable(spark, f"{folder}/target")
     for _ in range(2):
-        refresh_streams.refresh_stream(spark, landing, table.schema, f"{folder}/target", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/target")
+        refresh_streams.refresh_stream(spark, landing, table.schema, target, f"{folder}/checkpoint")
+    return target.read(cleaning.clean_extract(table).schema)
 
 
 def wo_anomaly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ All steps are one ``select`` of native expressions, so they stay inside whole-st
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,22 +25,15 @@ def blank_to_null(col: Column) -> Column:
     return F.when(col.rlike(BLANK_TEXT) | col.isin(PLACEHOLDER_TEXT), F.lit(None).cast("string")).otherwise(col)
 
 
-def nullify_blanks(df: DataFrame) -> DataFrame:
-    """Blank and placeholder text and NaN numbers become NULL; other values are unchanged."""
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, T.StringType):
-            c = blank_to_null(c)
-        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            c = F.when(F.isnan(c), F.lit(None).cast(field.dataType)).otherwise(c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
-
+@lru_cache(maxsize=10_000)
+def published_text(name: str, data_type: T.DataType) -> Column:
+    """A column as refresh extracts publish it: text with blanks nulled, any other value as its text, NaN as NULL.
 
-def stringify(df: DataFrame) -> DataFrame:
-    """Every column as text in the published form (see ``value_text``)."""
-    return df.select(*[value_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])
+    Kept for the next extract of the same column: building these expressions takes longer than a small extract runs.
+    """
+    column = F.col(f"`{name}`")
+    text = blank_to_null(column) if isinstance(data_type, T.StringType) else value_text(column, data_type)
+    return text.alias(name)
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -53,12 +48,7 @@ def clean_extract(df: DataFrame, rename: bool = True) -> DataFrame:
     number or time is never blank; NaN becomes NULL). Applying it twice changes nothing.
     """
     out = normalize_columns(df) if rename else df
-    cols = []
-    for field in out.schema.fields:
-        c = F.col(f"`{field.name}`")
-        text = blank_to_null(c) if isinstance(field.dataType, T.StringType) else value_text(c, field.dataType)
-        cols.append(text.alias(field.name))
-    return out.select(*cols)
+    return out.select(*[published_text(field.name, field.dataType) for field in out.schema.fields])
 
 
 # Reference SQL (DuckDB) pieces for cleaned text: Unicode white space (as Java's \s in Unicode mode)

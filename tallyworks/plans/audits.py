@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.temporal import days_between
 from tallyworks.plans.manufacturing import _wip_transactions, is_completion, is_issue, status_names
+from tallyworks.operators.aggregates import join_spreading_hot_keys
 from tallyworks.tables import TableProvider
 
 HISTORY_COLUMNS = ["work_order_id", "organization_id", "old_status_id", "new_status_id", "reason",
@@ -22,8 +23,8 @@ def issue_after_close_audit(t: TableProvider) -> DataFrame:
     """Closed work orders that received material issues after their close time.
 
     The latest issue of each order, summed before the shuffle, tells which orders have late issues. Only
-    those meet their issues again, and the earliest late one is summed in the same way, so an order with
-    very many transactions costs one row per task where the planner broadcasts the late orders.
+    those meet their issues again, with an order's issues spread over several tasks if they are very many, and the
+    earliest late one is summed before its shuffle too.
     """
     issues = (_wip_transactions(t, is_issue(F.col("transaction_type_name")))
               .select(F.col("transaction_source_id").alias("work_order_id"), "transaction_date"))
@@ -32,7 +33,7 @@ def issue_after_close_audit(t: TableProvider) -> DataFrame:
               .select("work_order_id", "work_order_number", "closed_date"))
     late = latest.join(closed, "work_order_id").where(F.col("last_late_issue") > F.col("closed_date"))
     return (
-        issues.join(late, "work_order_id")
+        join_spreading_hot_keys(issues, late, "work_order_id")
         .where(F.col("transaction_date") > F.col("closed_date"))
         .groupBy("work_order_id", "work_order_number", "closed_date")
         .agg(F.min("transaction_date").alias("first_late_issue"), F.max("last_late_issue").alias("last_late_issue"))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.rules import lot_control_label
+from tallyworks.operators.aggregates import join_spreading_hot_keys
+from tallyworks.operators.groups import connected_components
 from tallyworks.operators.predicates import OptionalFilter, date_window, optional_filters
 from tallyworks.sources.files import csv_scan_text, csv_sink
 from tallyworks.tables import TableProvider
@@ -130,6 +132,23 @@ def item_master(t: TableProvider, start=WINDOW_START, end=WINDOW_END,
               F.asc_nulls_last("category_name"))
 
 
+def duplicate_items(t: TableProvider) -> DataFrame:
+    """Different items whose descriptions have the same set of words, in groups.
+
+    Case, white space, order and repetition of words don't matter. An item may have another description in each
+    organisation; items linked through a chain of such matches form one group, named by its smallest item id.
+    """
+    words = F.array_sort(F.array_distinct(F.filter(F.split(F.lower("description"), r"\p{IsWhite_Space}+"), lambda w: w != "")))
+    described = (t("egp_system_items_b").select("inventory_item_id", words.alias("words")).where(F.size("words") > 0)
+                 .select("inventory_item_id", F.sha2(F.array_join("words", " "), 256).alias("words")).distinct())
+    first = described.groupBy("words").agg(F.min("inventory_item_id").alias("first"))
+    links = join_spreading_hot_keys(described, first, "words").where("inventory_item_id > first").select("inventory_item_id", "first")
+    members = connected_components(links).select(F.col("node").alias("inventory_item_id"), F.col("root").alias("group_id"))
+    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_items"))
+    whole = members.union(sizes.select(F.col("group_id").alias("inventory_item_id"), "group_id"))
+    return whole.join(sizes, "group_id").select("inventory_item_id", "group_id", "group_items")
+
+
 # Reference SQL (DuckDB) for the changed-items listing with its default filters.
 ITEM_CHANGES_LISTING_SQL = """
 SELECT i.inventory_item_id, i.item_number AS item_code, i.description AS item_description,

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.rules import ageing_bucket
 from tallyworks.functions.temporal import DAY_FORMAT, SECOND_FORMAT, as_of_clock, hours_between, local_time_text
-from tallyworks.functions.text import upper_trim
+from tallyworks.functions.text import concat_text, upper_trim
 from tallyworks.operators.aggregates import join_spreading_hot_keys, ordered_text
+from tallyworks.operators.ordered import exact_percentiles, with_next
 from tallyworks.operators.predicates import OptionalFilter, date_window, optional_filters
 from tallyworks.tables import TableProvider
 
@@ -214,7 +215,7 @@ def completion_issue_days(per_type: DataFrame) -> DataFrame:
     first_ts = F.col("first_transaction_date")
     history = F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct(first_ts.alias("ts"), name.alias("name")))),
-        lambda s: F.concat(F.date_format(s["ts"], SECOND_FORMAT), F.lit("|"), s["name"])), ";")
+        lambda s: concat_text(F.date_format(s["ts"], SECOND_FORMAT), F.lit("|"), s["name"])), ";")
     return per_type.groupBy("work_order_id").agg(
         F.min(F.when(is_completion(name), F.to_date(first_ts))).alias("first_completion_day"),
         F.min(F.when(is_issue(name), F.to_date(first_ts))).alias("first_issue_day"),
@@ -311,6 +312,29 @@ FINISHED_STATUSES = ["CLOSED", "COMPLETED", "CANCELED"]
 AGEING_AS_OF = "2025-12-31 00:00:00"
 
 
+HOUR_MICROS = 3_600_000_000
+
+
+def status_dwell_times(t: TableProvider) -> DataFrame:
+    """How long work orders stay in each status, per organisation of the order and status.
+
+    A history row starts a stay that ends with the order's next row, whatever its status; the last stay is still open.
+    Repeated rows count once. Median and 90th percentile are exact, over the ended stays in hours.
+    """
+    keys = ["organization_id", "status_id"]
+    orders = t("wie_work_orders_b").select("work_order_id", "organization_id")
+    changes = t("wie_wo_status_history").distinct().select(
+        "work_order_id", "status_change_date", "creation_date", F.col("new_status_id").alias("status_id"))
+    stays = (with_next(changes, "work_order_id", ["status_change_date", "creation_date", "status_id"], F.date_trunc("hour", "status_change_date"))
+             .join(orders, "work_order_id").select(*keys, (F.unix_micros(F.col("next").cast("timestamp"))
+                                                           - F.unix_micros(F.col("status_change_date").cast("timestamp"))).alias("micros")))
+    counts = stays.groupBy(*keys).agg(F.count("micros").alias("stays"), F.count_if(F.col("micros").isNull()).alias("open_stays"))
+    hours = exact_percentiles(stays.where("micros IS NOT NULL"), keys, "micros", {"median": 0.5, "p90": 0.9}, HOUR_MICROS)
+    names = status_names(t).groupBy(F.col("wo_status_id").alias("status_id")).agg(F.min("wo_status_name").alias("status_name"))
+    return counts.join(hours, keys, "left").join(names, "status_id", "left").select(
+        *keys, "status_name", "stays", "open_stays", (F.col("median") / HOUR_MICROS).alias("median_hours"), (F.col("p90") / HOUR_MICROS).alias("p90_hours"))
+
+
 def wo_open_ageing(t: TableProvider, as_of: str | None = AGEING_AS_OF) -> DataFrame:
     """Work orders whose current status (US name, trimmed, upper-cased) is not closed, completed or
     cancelled, with hours since creation at ``as_of`` and the approval ageing buckets; oldest first.
@@ -496,3 +520,15 @@ SELECT work_order_id, work_order_number, creation_date, released_date, actual_co
   date_diff('microsecond', released_date, actual_completion_date) / 3.6e9 AS hours_to_complete,
   date_diff('microsecond', actual_completion_date, closed_date) / 3.6e9 AS hours_to_close
 FROM wie_work_orders_b"""
+
+# Reference SQL (DuckDB) for the time that orders stay in each status.
+STATUS_DWELL_TIMES_SQL = """
+WITH stays AS (
+  SELECT w.organization_id, h.new_status_id AS status_id, epoch_us(lead(h.status_change_date) OVER (PARTITION BY h.work_order_id
+    ORDER BY h.status_change_date, h.creation_date, h.new_status_id)) - epoch_us(h.status_change_date) AS micros
+  FROM (SELECT DISTINCT * FROM wie_wo_status_history) h JOIN wie_work_orders_b w USING (work_order_id)
+)
+SELECT organization_id, status_id, (SELECT min(wo_status_name) FROM wie_wo_statuses_tl n WHERE n.language = 'US' AND n.wo_status_id = status_id)
+    AS status_name, count(micros) AS stays, count(*) - count(micros) AS open_stays,
+  quantile_cont(micros / 3600000000.0, 0.5) AS median_hours, quantile_cont(micros / 3600000000.0, 0.9) AS p90_hours
+FROM stays GROUP BY organization_id, status_id"""

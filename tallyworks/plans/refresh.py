@@ -10,9 +10,10 @@ cursor. Each run gives every active target a window:
 
 The extract is the source rows with ``window_start <= date_column <= window_end`` (midnight, closed),
 or all rows without a date column, cleaned to text. ``snapshot`` targets are replaced by each extract;
-``accumulate`` targets are partitioned by day and only the window's days are replaced, so catch-up
-slices build history. Cursors move to the window end only for catch-up targets with a date column
-whose extract did not fail, empty windows included, and are saved after the data is written.
+``accumulate`` targets are kept by day and only the window's days are replaced, so catch-up
+slices build history. Every target is a published table: an extract that breaks halfway leaves the rows that readers
+had. Cursors move to the window end only for catch-up targets with a date column
+whose extract did not fail, empty windows included, and are saved after the data is published.
 
 Window planning is a Spark expression over the registry; the registry itself (one row per target)
 is the only data that reaches the driver. Each target's extract is one lazy plan ending in a write;
@@ -30,15 +31,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.functions.temporal import date_literal
 from tallyworks.operators.cleaning import clean_extract, sql_clean_number, sql_clean_text, sql_clean_time
 from tallyworks.operators.predicates import date_window
-from tallyworks.sources.files import (REGISTRY_SCHEMA, active_targets, clustered_for_partitions, parquet_sink,
-                                      registry_scan, registry_sink, written_bytes)
+from tallyworks.sources.files import (REGISTRY_SCHEMA, active_targets, clustered_for_partitions, registry_scan,
+                                      registry_sink)
+from tallyworks.sources.published import PublishedTable, Written
 from tallyworks.tables import TableProvider
 
 log = logging.getLogger(__name__)
@@ -164,6 +166,7 @@ class TargetOutcome:
     elapsed_seconds: float = 0.0
     reason: str | None = None
     error: str | None = None
+    moved: bool = False
 
 
 @dataclass
@@ -187,66 +190,41 @@ class RefreshRun:
                 for status, o in zip(self.status_rows(), filter(None, self.outcomes))]
 
 
-def day_partition_days(window_start: dt.date, window_end: dt.date) -> list[dt.date]:
-    return [window_start + dt.timedelta(days=i) for i in range((window_end - window_start).days + 1)]
+def publish_days(table: PublishedTable, extract: DataFrame, date_column: str, window_start: dt.date,
+                 window_end: dt.date, day_column: str) -> Written:
+    """Replace only the window's days of a table kept by day; days that got no rows are cleared.
 
-
-def _rows_after(spark: SparkSession, extract: DataFrame, date_column: str, partition: str, end: dt.date) -> DataFrame | None:
-    """Rows of a day's partition after its midnight; None if the target lacks that day."""
-    try:
-        day = spark.read.schema(extract.schema).parquet(partition)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return day.where(F.col(date_column).try_cast("timestamp_ntz") > date_literal(end).cast("timestamp_ntz"))
-
-
-def write_accumulate(spark: SparkSession, extract: DataFrame, date_column: str, path: str,
-                     window_start: dt.date, window_end: dt.date, day_column: str) -> tuple[str, int]:
-    """Replace only the window's days in ``path``; days of the window that got no rows are cleared.
-
-    The window ends at the last day's midnight, so rows that the target holds for later on that day stay."""
-    fresh = extract.withColumn(day_column, F.to_date(F.substr(F.col(date_column), F.lit(1), F.lit(10))))
-    dated = fresh.withColumn("__kept", F.lit(False))
-    later = _rows_after(spark, fresh.drop(day_column), date_column, f"{path}/{day_column}={window_end.isoformat()}", window_end)
-    if later is not None:
-        dated = dated.unionByName(later.withColumns({day_column: date_literal(window_end), "__kept": F.lit(True)}))
-    observed = Observation()
-    written = 0
-    present: set[dt.date] = set()
-    if not dated.isEmpty():
-        (clustered_for_partitions(dated, [day_column])
-         .observe(observed, F.count_if(~F.col("__kept")).alias("rows"), F.array_sort(F.collect_set(day_column)).alias("days"))
-         .drop("__kept").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
-         .partitionBy(day_column).parquet(path))
-        written = int(observed.get["rows"])
-        present = set(observed.get["days"] or [])
-    data_schema = fresh.drop(day_column).schema
-    for day in day_partition_days(window_start, window_end):
-        if day not in present:
-            (spark.createDataFrame([], data_schema).write.mode("overwrite").option("compression", "snappy")
-             .parquet(f"{path}/{day_column}={day.isoformat()}"))
-    return ("written" if written else "empty"), written
+    The window ends at the last day's midnight, so rows that the table holds for later on that day stay.
+    """
+    before = table.state()
+    dated = extract.withColumn(day_column, F.to_date(F.substr(F.col(date_column), F.lit(1), F.lit(10))))
+    done = table.write(dated, by=F.col(day_column))
+    first, last = window_start.isoformat(), window_end.isoformat()
+    parts = {name: part for name, part in before.parts.items() if not first <= name[:10] <= last}
+    if any(name[:10] == last for name in before.parts):
+        held = table.read(dated.schema, only=lambda name: name[:10] == last)
+        after = F.col(date_column).try_cast("timestamp_ntz") > date_literal(window_end).cast("timestamp_ntz")
+        later = table.write(held.where(after), name=f"{last} after midnight")
+        parts |= later.parts if later.rows else {}
+    table.save(before, parts | done.parts)
+    return done
 
 
 def _run_one(spark: SparkSession, row: dict, sources: TableProvider, target_root: str, layout: str,
-             day_column: str, measure_bytes: bool) -> TargetOutcome:
+             day_column: str) -> TargetOutcome:
     began = time.monotonic()
     mode, ws, we = row["mode"], row["window_start"], row["window_end"]
     status, rows, reason, error, size = "failed", None, None, None, None
-    path = f"{target_root}/{row['target_table']}"
     try:
         if mode == "failed":
             raise RefreshError("bad_cursor", f"cursor {row['cursor_date']!r} is not a yyyy-MM-dd date")
         extract = windowed_extract(_source(sources, row["sql_url"]), row["date_column"], ws, we)
+        table = PublishedTable(spark, f"{target_root}/{row['target_table']}")
         if layout == "accumulate" and row["date_column"]:
-            status, rows = write_accumulate(spark, extract, row["date_column"], path, ws, we, day_column)
+            done = publish_days(table, extract, row["date_column"], ws, we, day_column)
         else:
-            result = parquet_sink(extract, path, skip_empty=True)
-            status, rows = result.status, result.rows
-        if status == "written" and measure_bytes:
-            size = written_bytes(spark, path)
+            done = table.replace(extract)
+        status, rows, size = ("written", done.rows, done.bytes) if done.rows else ("empty", 0, None)
     except Exception as exc:  # one target's failure must not stop the others
         log.warning("refresh of %s failed", row["target_table"], exc_info=True)
         status, rows, error = "failed", None, f"{type(exc).__name__}: {exc}"
@@ -254,7 +232,7 @@ def _run_one(spark: SparkSession, row: dict, sources: TableProvider, target_root
     moved = mode == "catch_up" and bool(row["date_column"]) and status != "failed"
     new_cursor = we.isoformat() if moved else row["cursor_date"]
     return TargetOutcome(row["target_table"], mode, ws, we, status, rows, new_cursor, size,
-                         time.monotonic() - began, reason, error)
+                         time.monotonic() - began, reason, error, moved)
 
 
 def plan_rows(registry: DataFrame, today) -> list[dict]:
@@ -267,19 +245,17 @@ def plan_rows(registry: DataFrame, today) -> list[dict]:
 
 
 def run_planned(spark: SparkSession, planned: list[dict], sources: TableProvider, target_root: str,
-                layout: str = "snapshot", day_column: str = "txn_day", only: set[int] | None = None,
-                max_parallel: int = 8, measure_bytes: bool = True) -> list[TargetOutcome | None]:
+                layout: str = "snapshot", day_column: str = "txn_day", max_parallel: int = 8) -> list[TargetOutcome | None]:
     """Run the active rows of a planned registry. Rows sharing a target run in registry order."""
     groups: OrderedDict[str, list[int]] = OrderedDict()
     for pos, row in enumerate(planned):
-        if row["is_active"] is True and (only is None or pos in only):
+        if row["is_active"] is True:
             groups.setdefault(row["target_table"], []).append(pos)
     outcomes: list[TargetOutcome | None] = [None] * len(planned)
 
     def run_group(positions: list[int]) -> None:
         for pos in positions:
-            outcomes[pos] = _run_one(spark, planned[pos], sources, target_root, layout, day_column,
-                                     measure_bytes)
+            outcomes[pos] = _run_one(spark, planned[pos], sources, target_root, layout, day_column)
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
         list(pool.map(run_group, groups.values()))
@@ -357,145 +333,29 @@ CATCH_UP_SCHEMA = T.StructType([
 ])
 
 
-def refresh_runs_stepwise(spark: SparkSession, registry: DataFrame, sources: TableProvider, target_root: str,
-                          today, registry_root: str | None = None, layout: str = "snapshot",
-                          day_column: str = "txn_day", max_parallel: int = 8) -> tuple[DataFrame, list[dict]]:
-    """Repeat refresh runs with a fixed ``today`` until no active target can still move, one run at a time.
-
-    This is the literal form of :func:`refresh_until_current` (which plans all runs at once); it is
-    kept as its reference. A target is settled once it is caught up, failed, or catching up without a date column (its cursor
-    can never move). A settled target's run would repeat the same idempotent write, so later runs skip
-    it. Returns one row per active target (runs in which its cursor moved, final cursor and mode,
-    ``still_behind`` for targets that never catch up) and the final registry rows.
-    """
-    planned = plan_rows(registry, today)
-    active = [i for i, r in enumerate(planned) if r["is_active"] is True]
-    moves = {i: 0 for i in active}
-    last: dict[int, TargetOutcome] = {}
-    pending = set(active)
-    runs = 0
-    while pending:
-        runs += 1
-        outcomes = run_planned(spark, planned, sources, target_root, layout, day_column, only=pending,
-                               max_parallel=max_parallel, measure_bytes=False)
-        rows = _next_registry(planned, outcomes)
-        if registry_root:
-            registry_sink(registry_frame(spark, rows), f"{registry_root}/run{runs:05d}")
-        for pos in list(pending):
-            out = outcomes[pos]
-            last[pos] = out
-            moved = out.mode == "catch_up" and out.new_cursor != planned[pos]["cursor_date"]
-            if moved:
-                moves[pos] += 1
-            else:
-                pending.discard(pos)
-        planned = plan_rows(registry_frame(spark, rows), today)
-    result = []
-    for pos in active:
-        out = last[pos]
-        behind = out.mode == "catch_up" and not planned[pos]["date_column"]
-        result.append((planned[pos]["target_table"], moves[pos], planned[pos]["cursor_date"], out.mode, behind))
-    return spark.createDataFrame(result, CATCH_UP_SCHEMA), _next_registry(planned, [None] * len(planned))
-
-
-def catch_up_plan(registry: DataFrame, today) -> DataFrame:
-    """For every registry row, the runs a repeated refresh with a fixed ``today`` would make.
-
-    A catch-up target with a date column moves its cursor 14 days per run until the cursor is at most
-    30 days old: ``moves = floor((days_behind - 31) / 14) + 1``; after that it is caught up. Other
-    targets keep their first run's mode and cursor. Adds ``moves``, ``first_mode``, ``final_mode``,
-    ``final_cursor``, ``first_start`` and the final window.
-    """
-    w = window_columns(today)
-    today_c = date_literal(_today(today))
-    has_date = F.col("date_column").isNotNull() & (F.col("date_column") != "")
-    behind = F.datediff(today_c, w["window_start"])
-    moves = F.when((w["mode"] == "catch_up") & has_date,
-                   F.floor((behind - (CAUGHT_UP_DAYS + 1)) / CATCH_UP_STEP_DAYS) + 1).otherwise(F.lit(0))
-    final_cursor_day = F.date_add(w["window_start"], (moves * CATCH_UP_STEP_DAYS).cast("int"))
-    return registry.select(
-        *[F.col(f.name).cast(f.dataType) for f in REGISTRY_SCHEMA.fields],
-        w["mode"].alias("first_mode"), w["window_start"].alias("first_start"), w["window_end"].alias("first_end"),
-        moves.cast("bigint").alias("moves"),
-        F.when(moves > 0, F.lit("caught_up")).otherwise(w["mode"]).alias("final_mode"),
-        F.when(moves > 0, F.date_format(final_cursor_day, "yyyy-MM-dd")).otherwise(F.col("cursor_date"))
-        .alias("final_cursor"),
-        F.when(moves > 0, F.date_sub(today_c, CAUGHT_UP_DAYS)).otherwise(w["window_start"]).alias("final_start"),
-        F.when(moves > 0, today_c).otherwise(w["window_end"]).alias("final_end"),
-    )
-
-
-def _settle_target(spark: SparkSession, row: dict, sources: TableProvider, target_root: str, layout: str,
-                   day_column: str) -> tuple[str, int | None]:
-    """The data work of all runs of one target, done once. Returns (last status, rows of the last run)."""
-    if row["first_mode"] == "failed":
-        return "failed", None
-    path = f"{target_root}/{row['target_table']}"
-    try:
-        source = _source(sources, row["sql_url"])
-        date_column = row["date_column"]
-        if layout == "accumulate" and date_column:
-            # Consecutive windows are contiguous and each replaces its own days, so together they
-            # replace the days from the first window's start to the last window's end.
-            extract = windowed_extract(source, date_column, row["first_start"], row["final_end"])
-            return write_accumulate(spark, extract, date_column, path, row["first_start"], row["final_end"],
-                                    day_column)
-        final = windowed_extract(source, date_column, row["final_start"], row["final_end"])
-        result = parquet_sink(final, path, skip_empty=True)
-        if result.status == "empty" and row["moves"] > 0:
-            # A snapshot target keeps the last non-empty extract of its catch-up slices.
-            for k in range(int(row["moves"]) - 1, -1, -1):
-                ws = row["first_start"] + dt.timedelta(days=k * CATCH_UP_STEP_DAYS)
-                earlier = windowed_extract(source, date_column, ws, ws + dt.timedelta(days=CATCH_UP_STEP_DAYS))
-                if parquet_sink(earlier, path, skip_empty=True).status == "written":
-                    break
-        return result.status, result.rows
-    except Exception:  # the first run fails the same way, so the target never moves
-        log.warning("refresh of %s failed", row["target_table"], exc_info=True)
-        return "failed", None
-
-
-def refresh_until_current(spark: SparkSession, registry: DataFrame, sources: TableProvider, target_root: str,
-                          today, registry_root: str | None = None, layout: str = "snapshot",
-                          day_column: str = "txn_day", max_parallel: int = 8) -> tuple[DataFrame, list[dict]]:
-    """Refresh runs with a fixed ``today`` until no active target is still catching up.
+def refresh_until_current(spark: SparkSession, registry: DataFrame, sources: TableProvider, folder: str, today,
+                          layout: str = "snapshot", day_column: str = "txn_day", max_parallel: int = 8) -> DataFrame:
+    """Refresh runs with a fixed ``today`` until no active target can still move.
 
-    All runs are planned at once (:func:`catch_up_plan`); the data work then happens once per target
-    instead of once per run, with the same final targets: a snapshot target holds the last non-empty
-    extract, an accumulate target every day of its runs' windows. A target whose extract fails fails in
-    its first run and never moves. Returns one row per active target (``runs`` = runs that moved its
-    cursor, ``final_cursor``, ``final_mode``, ``still_behind`` for catch-up targets without a date
-    column) and the final registry rows, which are saved to ``registry_root`` when given.
+    Each is a whole run over every active target, on the registry that the run before saved. The last run is the first
+    in which no cursor moves: by then every target is caught up, fails, or catches up without a date column, so that its
+    cursor stays. Returns one row per active target: the runs in which its cursor moved, its final cursor and mode, and
+    ``still_behind`` for one that never catches up. Targets and registry versions lie under ``folder``.
     """
-    planned = [r.asDict() for r in catch_up_plan(registry, today).collect()]
-    active = [i for i, r in enumerate(planned) if r["is_active"] is True]
-    statuses: dict[int, str] = {}
-
-    def settle(pos: int) -> None:
-        statuses[pos] = _settle_target(spark, planned[pos], sources, target_root, layout, day_column)[0]
-
-    by_target: OrderedDict[str, list[int]] = OrderedDict()
-    for pos in active:
-        by_target.setdefault(planned[pos]["target_table"], []).append(pos)
-    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        list(pool.map(lambda group: [settle(p) for p in group], by_target.values()))
-
-    names = [f.name for f in REGISTRY_SCHEMA.fields]
-    result, final_rows = [], []
-    for pos, row in enumerate(planned):
-        new = {k: row[k] for k in names}
-        if pos in statuses:
-            failed = statuses[pos] == "failed"
-            moves = 0 if failed else int(row["moves"])
-            mode = row["first_mode"] if failed else row["final_mode"]
-            cursor = row["cursor_date"] if failed else row["final_cursor"]
-            new["cursor_date"] = cursor
-            has_date = bool(row["date_column"])
-            result.append((row["target_table"], moves, cursor, mode, mode == "catch_up" and not has_date))
-        final_rows.append(new)
-    if registry_root:
-        registry_sink(registry_frame(spark, final_rows), f"{registry_root}/final")
-    return spark.createDataFrame(result, CATCH_UP_SCHEMA), final_rows
+    moves: dict[int, int] = {}
+    while True:
+        run = refresh_run(spark, registry, sources, f"{folder}/targets", today, f"{folder}/registry", layout, day_column,
+                          max_parallel)
+        moved = {pos for pos, out in enumerate(run.outcomes) if out is not None and out.moved}
+        for pos in moved:
+            moves[pos] = moves.get(pos, 0) + 1
+        if not moved:
+            break
+        registry = registry_frame(spark, run.registry_rows)
+    result = [(out.target_table, moves.get(pos, 0), out.new_cursor, out.mode,
+               out.mode == "catch_up" and not run.registry_rows[pos]["date_column"])
+              for pos, out in enumerate(run.outcomes) if out is not None]
+    return spark.createDataFrame(result, CATCH_UP_SCHEMA)
 
 
 def backfill_slices(spark: SparkSession, source: DataFrame, date_column: str, cursor, today,
@@ -533,12 +393,40 @@ def backfill_slices(spark: SparkSession, source: DataFrame, date_column: str, cu
             .orderBy("slice_start"))
 
 
-def rolling_refresh(source: DataFrame, date_column: str, target: str, today,
-                    days: int = CAUGHT_UP_DAYS) -> str:
+def rolling_refresh(source: DataFrame, date_column: str, target: PublishedTable, today,
+                    days: int = CAUGHT_UP_DAYS) -> Written:
     """Replace ``target`` with the last ``days`` days of the source, ``[today - days, today]`` closed."""
     end = _today(today)
-    extract = windowed_extract(source, date_column, end - dt.timedelta(days=days), end)
-    return parquet_sink(extract, target, skip_empty=True).status
+    return target.replace(windowed_extract(source, date_column, end - dt.timedelta(days=days), end))
+
+
+PUBLISHED_SCHEMA = T.StructType([
+    T.StructField("run_date", T.DateType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("rows_written", T.LongType()),
+    T.StructField("published_rows", T.LongType()),
+    T.StructField("published_first", T.StringType()),
+    T.StructField("published_last", T.StringType()),
+    T.StructField("bytes_written", T.LongType()),
+])
+
+
+def published_after_runs(spark: SparkSession, sources: list[tuple[str, DataFrame]], date_column: str,
+                         target: PublishedTable) -> DataFrame:
+    """Rolling refreshes of one target, each given as (today, source), and what a reader finds after each."""
+    rows = []
+    for today, source in sources:
+        try:
+            done = rolling_refresh(source, date_column, target, today)
+            run = ("written" if done.rows else "empty", done.rows, done.bytes if done.rows else None)
+        except Exception:  # the next day's refresh goes on from what is published
+            log.warning("refresh of %s failed", target.path, exc_info=True)
+            run = ("failed", None, None)
+        held = (0, None, None)
+        if target.state().parts:
+            held = tuple(target.read().agg(F.count("*"), F.min(date_column), F.max(date_column)).first())
+        rows.append((_today(today), run[0], run[1], *held, run[2]))
+    return spark.createDataFrame(rows, PUBLISHED_SCHEMA)
 
 
 # Reference SQL (DuckDB) for the windows of the test registry on 2025-12-31, and for the pending

@@ -1,10 +1,8 @@
-"""File sources and sinks: CSV exports, Parquet targets, the refresh registry, written sizes."""
+"""File sources and sinks: CSV exports and typed reading, the refresh registry, grouped partition writes."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,40 +52,6 @@ def csv_scan_text(spark: SparkSession, path: str, columns: list[str] | None = No
     return reader.csv(path)
 
 
-@dataclass(frozen=True)
-class WriteResult:
-    status: str  # "written" or "empty"
-    rows: int
-
-
-def parquet_sink(df: DataFrame, path: str, skip_empty: bool = True, partition_by: list[str] | None = None,
-                 dynamic_partitions: bool = False) -> WriteResult:
-    """Replace ``path`` with Snappy Parquet and count the rows written in the same pass.
-
-    With ``skip_empty`` an empty result leaves the target alone. With ``dynamic_partitions`` only the
-    partitions that receive rows are replaced.
-    """
-    if skip_empty and df.isEmpty():
-        return WriteResult("empty", 0)
-    observed = Observation()
-    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-    writer = writer.option("compression", "snappy")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if dynamic_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return WriteResult("written", int(observed.get["rows"]))
-
-
-def written_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the Parquet files under ``path``; only file metadata is read, not contents."""
-    sizes = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-             .option("recursiveFileLookup", "true").load(path).agg(F.sum("length").alias("n")))
-    n = sizes.first()["n"]
-    return int(n or 0)
-
-
 def registry_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a registry. ``multi_line`` is for a seed file holding one JSON array; written versions are
     JSON Lines and must be read without it (a JSON Lines file read as multi-line keeps one record)."""
@@ -119,40 +83,37 @@ CSV_NA_TOKENS = ["", "NA", "N/A", "NULL", "null", "nan", "NaN", "None", "#N/A",
                  "-NaN", "-nan", "1.#IND", "1.#QNAN", "-1.#IND", "-1.#QNAN"]
 
 
-def csv_scan_infer(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV folder and give each column a type inferred from all of its values."""
-    return with_inferred_types(csv_scan_text(spark, path))
+WHOLE_NUMBER = r"^-?(0|[1-9][0-9]*)\z"
+POINT_NUMBER = r"^-?(0|[1-9][0-9]*)\.[0-9]+\z"
 
 
-def with_inferred_types(text: DataFrame) -> DataFrame:
-    """Text columns cast to types inferred from all of their values.
+def plain_type_counts(cell: Column, suffix: str = "") -> list[Column]:
+    """Aggregates over a column's cells that ``plain_type`` turns into its type; NULL cells don't count."""
+    whole = cell.isNull() | (cell.rlike(WHOLE_NUMBER) & cell.try_cast("bigint").isNotNull())
+    return [F.count(cell).alias(f"values{suffix}"), F.count_if(~whole).alias(f"not_int{suffix}"),
+            F.count_if(~whole & ~cell.rlike(POINT_NUMBER)).alias(f"not_num{suffix}")]
+
+
+def plain_type(values: int, not_int: int, not_num: int) -> str | None:
+    """``bigint`` if every value is a whole number of 64 bits, ``double`` if every value is such or has a point, else
+    ``string``; None without values.
+
+    Numbers are written plainly: a minus at most, no plus, no leading zeros, no exponent. Codes such as ``007`` thus stay
+    text, and one odd value never costs the others their form.
+    """
+    return None if not values else "bigint" if not not_int else "double" if not not_num else "string"
+
+
+def csv_scan_infer(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV folder and give each column a type inferred from all of its values.
 
-    NA-like tokens are missing. A column whose present values are all 64-bit integers and that has no
-    missing value is ``bigint``; one whose present values are all numbers is ``double``; otherwise
-    ``string``. Codes with leading zeros become numbers unless some value of the column is not a number;
-    keep such columns as text (``csv_scan_text``). The inference is one aggregation over the data, then one
-    cast per column.
+    NA-like tokens are missing. The types are those of ``plain_type``; a column without values is text. The inference is
+    one aggregation over the data, then one cast per column.
     """
-    cols = [F.when(~F.col(f"`{c}`").isin(CSV_NA_TOKENS), F.col(f"`{c}`")).alias(c) for c in text.columns]
-    cleaned = text.select(*cols)
-    checks = []
-    for i, c in enumerate(cleaned.columns):
-        v = F.col(f"`{c}`")
-        is_int = v.rlike(r"^[+-]?\d+$") & v.try_cast("bigint").isNotNull()
-        is_num = v.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-        checks += [F.sum(v.isNull().cast("int")).alias(f"n{i}"),
-                   F.sum((v.isNotNull() & ~is_int).cast("int")).alias(f"i{i}"),
-                   F.sum((v.isNotNull() & ~is_num).cast("int")).alias(f"d{i}"),
-                   F.count(F.lit(1)).alias(f"c{i}")]
-    stats = cleaned.agg(*checks).first()
-    typed = []
-    for i, c in enumerate(cleaned.columns):
-        rows, nulls, not_int, not_num = stats[f"c{i}"], stats[f"n{i}"] or 0, stats[f"i{i}"] or 0, stats[f"d{i}"] or 0
-        if rows and not_int == 0 and nulls == 0:
-            kind = "bigint"
-        elif rows and not_num == 0:
-            kind = "double"
-        else:
-            kind = "string"
-        typed.append(F.col(f"`{c}`").try_cast(kind).alias(c) if kind != "string" else F.col(f"`{c}`"))
-    return cleaned.select(*typed)
+    text = csv_scan_text(spark, path)
+    names = text.columns
+    cells = text.toDF(*[f"c{i}" for i in range(len(names))])
+    cells = cells.select(*[F.when(~F.col(c).isin(CSV_NA_TOKENS), F.col(c)).alias(c) for c in cells.columns])
+    counts = cells.agg(*[n for i, c in enumerate(cells.columns) for n in plain_type_counts(F.col(c), str(i))]).first()
+    return cells.select(*[F.col(c).cast(plain_type(*counts[3 * i:3 * i + 3]) or "string").alias(names[i])
+                          for i, c in enumerate(cells.columns)])

@@ -14,14 +14,15 @@ from __future__ import annotations
 import csv
 import io
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.names import dedupe_names_col, normalize_name_col
+from tallyworks.functions.names import dedupe_names, dedupe_names_col, normalize_name_col
 from tallyworks.operators.aggregates import bind
 
 NS2_TAG = "ns2:reportBytes"
@@ -43,6 +44,7 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("header", T.ArrayType(T.StringType())),
     T.StructField("fields", T.ArrayType(T.StringType())),
     T.StructField("records", T.LongType()),
+    T.StructField("batch", T.LongType()),
 ])
 
 
@@ -127,60 +129,64 @@ def response_quarantine(responses: DataFrame) -> DataFrame:
 RECORDS_PER_CHUNK = 50_000
 
 
-def _chunk(rid, path, header, first_line: int, fields: list, records: int | None) -> pd.DataFrame:
+def _chunk(payload: tuple, header: list, first_line: int, fields: list, records: int | None) -> pd.DataFrame:
     """Rows ``first_line``, ``first_line + 1``, ... of one payload; ``records`` is set on the header row."""
     n = len(fields)
     counts = [records if first_line + i == 0 else None for i in range(n)]
-    return pd.DataFrame({"response_id": [rid] * n, "report_path": [path] * n,
+    return pd.DataFrame({"response_id": [payload[0]] * n, "report_path": [payload[1]] * n,
                          "line_no": list(range(first_line, first_line + n)), "header": [header] * n,
-                         "fields": fields, "records": counts})
+                         "fields": fields, "records": counts, "batch": [payload[2]] * n})
 
 
-def _split_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _split_csv(needed: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One header row (``line_no`` 0, with the record count) and one row per record of every payload.
 
     Records are emitted in chunks, so a large payload never sits in memory as one frame of rows; the
-    header row comes last, once its record count is known.
+    header row comes last, once its record count is known. A payload whose header lacks a ``needed`` column gives
+    its header row only.
     """
     csv.field_size_limit(sys.maxsize)  # a cell may hold a whole document
     for batch in batches:
-        for rid, path, data in zip(batch["response_id"], batch["report_path"], batch["payload"]):
+        for *payload, data in zip(batch["response_id"], batch["report_path"], batch["batch"], batch["payload"]):
             text = bytes(data).decode("utf-8-sig", errors="replace")
             rows = (row for row in csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True,
                                               strict=False) if row)
             header = next(rows, [])
+            complete = set(needed) <= set(dedupe_names(header))
             count, pending = 0, []
             for row in rows:
                 pending.append(row)
                 if len(pending) == RECORDS_PER_CHUNK:
-                    yield _chunk(rid, path, header, count + 1, pending, None)
+                    if complete:
+                        yield _chunk(payload, header, count + 1, pending, None)
                     count += len(pending)
                     pending = []
-            if pending:
-                yield _chunk(rid, path, header, count + 1, pending, None)
-                count += len(pending)
+            if pending and complete:
+                yield _chunk(payload, header, count + 1, pending, None)
             # The header row carries no fields: whatever order filters run in, no typed parse of a data
             # column ever sees header text.
-            yield _chunk(rid, path, header, 0, [None], count)
+            yield _chunk(payload, header, 0, [None], count + len(pending))
 
 
-def payload_records(decoded: DataFrame) -> DataFrame:
+def payload_records(decoded: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
     """CSV records of every good payload: ``line_no`` 0 is the header (with ``records`` and no
     ``fields``), then 1, 2, ...
 
     ``fields`` holds the field texts after unquoting, nothing trimmed; a CR before a line end is not
-    part of a value.
+    part of a value. ``batch`` is carried along where the responses have it. A payload whose header (repeats made unique)
+    lacks one of the ``needed`` columns gives no records but its header; the header is checked once per payload.
     """
-    good = decoded.where(F.col("reason").isNull()).select("response_id", "report_path", "payload")
-    return good.mapInPandas(_split_csv, RECORD_SCHEMA)
+    batch = F.col("batch") if "batch" in decoded.columns else F.lit(None).cast("bigint")
+    good = decoded.where(F.col("reason").isNull()).select("response_id", "report_path", batch.alias("batch"), "payload")
+    return good.mapInPandas(partial(_split_csv, list(needed)), RECORD_SCHEMA)
 
 
-def records_of(responses: DataFrame, report_files: list[str] | None = None) -> DataFrame:
+def records_of(responses: DataFrame, report_files: list[str] | None = None, needed: Sequence[str] = ()) -> DataFrame:
     """CSV records of the good responses, only of the named report files when given (filtered before
     anything is decoded)."""
     if report_files:
         responses = responses.where(report_name(F.col("report_path")).isin(report_files))
-    return payload_records(decode_responses(responses))
+    return payload_records(decode_responses(responses), needed)
 
 
 def payload_cells(records: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.session import new_run_folder
+
 TableProvider = Callable[[str], DataFrame]
 
 
@@ -35,3 +37,14 @@ class MappingTables:
             return self.frames[name]
         except KeyError:
             raise KeyError(f"no table named {name!r}") from None
+
+
+def written(frame: DataFrame, label: str) -> DataFrame:
+    """Write the rows once to the session's shared folder and read them back.
+
+    Later steps then reread a table instead of repeating the work, an executor lost meanwhile costs
+    nothing, and the planner knows the table's size when it picks a join.
+    """
+    path = new_run_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

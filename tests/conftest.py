@@ -17,7 +17,7 @@ ERP_TABLES = [
     "wie_work_orders_b", "wie_wo_status_history", "inv_material_txns", "egp_system_items_b",
     "wie_wo_statuses_tl", "inv_transaction_types_vl", "inv_organization_definitions_v",
     "wis_work_definitions", "report_responses", "etl_registry", "fnd_tables", "fnd_columns",
-    "doo_headers_all", "doo_fulfill_lines_all",
+    "doo_headers_all", "doo_fulfill_lines_all", "wsh_delivery_details",
 ]
 
 

@@ -172,11 +172,15 @@ def test_csv_scan_infer(spark):
     # Made-up CSV for the test.
     folder = tempfile.mkdtemp(prefix="infer-")
     with open(os.path.join(folder, "part.csv"), "w") as fh:
-        fh.write('id,qty,code,gap,note\n1,1.5,007,NA,"a, b"\n2,2,X1,,x\n3,1e3,008,4,\n')
+        fh.write('id,qty,code,gap,power,plus,big,none,note\n1,1.5,007,NA,1,+1,9223372036854775807,,"a, b"\n'
+                 '2,2,08,,1e3,2,9223372036854775808,NULL,x\n3,-0.25,12,-4,2,3,1,nan,\n')
     df = files.csv_scan_infer(spark, folder)
-    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "double", "string", "double", "string"]
+    assert dict(df.dtypes) == {"id": "bigint", "qty": "double", "code": "string", "gap": "bigint", "power": "string",
+                               "plus": "string", "big": "string", "none": "string", "note": "string"}
     rows = [tuple(r) for r in df.orderBy("id").collect()]
-    assert rows == [(1, 1.5, "007", None, "a, b"), (2, 2.0, "X1", None, "x"), (3, 1000.0, "008", 4.0, None)]
+    assert rows == [(1, 1.5, "007", None, "1", "+1", "9223372036854775807", None, "a, b"),
+                    (2, 2.0, "08", None, "1e3", "2", "9223372036854775808", None, "x"),
+                    (3, -0.25, "12", -4, "2", "3", "1", None, None)]
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])

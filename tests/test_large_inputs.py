@@ -89,8 +89,31 @@ def test_reports_with_one_file_name_get_tables_of_their_own(spark, tmp_path):
     outcomes = stored_reports.extract_reports(spark, responses, str(tmp_path))
     assert {r.response_id: (r.outcome, r.data_rows) for r in outcomes.collect()} == {
         1: ("ok", 2), 2: ("ok", 1), 3: ("ok", 1), 4: ("quarantined", None)}
-    first = spark.read.parquet(stored_reports.table_folder(str(tmp_path), "/a/R.xdo"))
+    first = stored_reports.read_report(spark, str(tmp_path), "/a/R.xdo")
     assert dict(first.dtypes) == {"order_no": "bigint", "qty": "double", "note": "string"}
     assert {(r.order_no, r.qty, r.note) for r in first.collect()} == {(1, 2.5, None), (2, None, None), (3, None, "late")}
-    second = spark.read.parquet(stored_reports.table_folder(str(tmp_path), "/b/R.xdo"))
-    assert [tuple(r) for r in second.collect()] == [("x", 7)] and second.columns == ["name", "name_1"]
+    second = stored_reports.read_report(spark, str(tmp_path), "/b/R.xdo")
+    assert [tuple(r) for r in second.collect()] == [("x", "007")] and second.columns == ["name", "name_1"]
+
+
+def test_typed_tables_grow_by_batch_and_widen(spark, tmp_path):
+    # Made-up responses of one report over four months.
+    months = ["Code,Qty,Gap\n1,5,\n2,6,NA\n", "Code,Qty,Gap\n3,7,4\n", "Qty,Code,Gap\n1.50,4,5\n", "Code,Extra\n007,x\n"]
+    landed = [(i, "/a/R.xdo", 200, f"2025-0{i + 1}-15 00:00:00", "<reportBytes>" + base64.b64encode(text.encode()).decode() + "</reportBytes>")
+              for i, text in enumerate(months)]
+    responses = (spark.createDataFrame(landed, "response_id bigint, report_path string, status int, received_at string, body string")
+                 .withColumn("received_at", F.col("received_at").cast("timestamp_ntz")))
+    history = stored_reports.report_type_history(spark, responses, str(tmp_path / "monthly"))
+    assert {(r.column_name, r.batch_month.month, r.old_type, r.new_type) for r in history.collect()} == {
+        ("code", 1, None, "bigint"), ("qty", 1, None, "bigint"), ("gap", 2, None, "bigint"), ("qty", 3, "bigint", "double"),
+        ("code", 4, "bigint", "string"), ("extra", 4, None, "string")}
+    want = {("1", 5.0, None, None), ("2", 6.0, None, None), ("3", 7.0, 4, None), ("4", 1.5, 5, None), ("007", None, None, "x")}
+    assert {tuple(r) for r in stored_reports.read_report(spark, str(tmp_path / "monthly"), "/a/R.xdo").collect()} == want
+
+    table = stored_reports.report_table(spark, str(tmp_path / "runs"), "/a/R.xdo")
+    parts = []
+    for i in (0, 1, 2, 3, 3, 1):  # the last two repeat what is there
+        stored_reports.extract_batch(responses.where(F.col("response_id") == i), str(tmp_path / "runs"), i)
+        parts.append(set(table.state().parts))
+    assert parts == [{"batch 0"}, {"batch 0", "batch 1"}, {"up to 2"}, {"up to 3"}, {"up to 3"}, {"up to 3"}]
+    assert {tuple(r) for r in stored_reports.read_report(spark, str(tmp_path / "runs"), "/a/R.xdo").collect()} == want

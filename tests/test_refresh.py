@@ -7,13 +7,12 @@ import os
 import tempfile
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyworks.plans import refresh
 from tallyworks.sources import files
-from tallyworks.tables import ParquetTables
+from tallyworks.sources.published import PublishedTable
+from tallyworks.tables import MappingTables, ParquetTables
 from tests.conftest import duck_for, table_dir
 
 TODAY = "2025-12-31"
@@ -69,64 +68,97 @@ def small_tables(spark):
     return ParquetTables(spark, table_dir("sf0.001"))
 
 
-def test_planned_catch_up_equals_stepwise_runs(spark, small_tables):
-    registry = small_tables("etl_registry")
-    root = tempfile.mkdtemp(prefix="catchup-")
-    planned, planned_rows = refresh.refresh_until_current(
-        spark, registry, small_tables, os.path.join(root, "planned"), TODAY)
-    stepwise, stepwise_rows = refresh.refresh_runs_stepwise(
-        spark, registry, small_tables, os.path.join(root, "stepwise"), TODAY)
-    assert sorted(map(tuple, planned.collect())) == sorted(map(tuple, stepwise.collect()))
-    assert planned_rows == stepwise_rows
-    by_name = {r.target_table: r for r in planned.collect()}
-    assert by_name["dw_material_txns"].runs == 14 and by_name["dw_material_txns"].final_cursor == "2025-12-14"
-    assert by_name["dw_items_no_date"].still_behind is True
-    for name in ["dw_material_txns", "dw_work_orders", "dw_long_lookback"]:
-        a = spark.read.parquet(os.path.join(root, "planned", name))
-        b = spark.read.parquet(os.path.join(root, "stepwise", name))
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+def test_every_run_refreshes_every_target_until_none_moves(spark, small_tables):
+    """Targets 45, 20 and 3 days behind: the first moves twice, and the settled ones are refreshed in all three runs."""
+    source, column = "sql/wis_work_definitions.sql", "creation_date"
+    registry = spark.createDataFrame([
+        ("behind", source, None, column, "2025-11-16", 30, True), ("near", source, None, column, "2025-12-11", 30, True),
+        ("no_date", source, None, None, "2025-01-01", 30, True), ("bad_cursor", source, None, column, "soon", 30, True),
+        ("asleep", source, None, column, "2025-11-16", 30, False)], files.REGISTRY_SCHEMA)
+    root = tempfile.mkdtemp(prefix="until-")
+    got = refresh.refresh_until_current(spark, registry, small_tables, root, TODAY)
+    assert sorted(map(tuple, got.collect())) == [
+        ("bad_cursor", 0, "soon", "failed", False), ("behind", 2, "2025-12-14", "caught_up", False),
+        ("near", 0, "2025-12-11", "caught_up", False), ("no_date", 0, "2025-01-01", "catch_up", True)]
+    assert len(os.listdir(os.path.join(root, "registry"))) == 3
+    assert len(os.listdir(os.path.join(root, "targets", "no_date", "parts"))) == 3
 
 
 def test_accumulate_builds_full_history_and_rerun_is_idempotent(spark, small_tables):
     registry = spark.createDataFrame(
-        [("dw_material_txns", "sql/inv_material_txns.sql", None, "transaction_date", "2025-06-01", 30, True)],
+        [("dw_material_txns", "sql/inv_material_txns.sql", None, "transaction_date", "2025-10-01", 30, True)],
         files.REGISTRY_SCHEMA)
     root = tempfile.mkdtemp(prefix="accumulate-")
-    target = os.path.join(root, "dw_material_txns")
-    refresh.refresh_until_current(spark, registry, small_tables, root, TODAY, layout="accumulate")
-    first_count = spark.read.parquet(target).count()
-    refresh.refresh_until_current(spark, registry, small_tables, root, TODAY, layout="accumulate")
-    again = spark.read.parquet(target)
-    assert first_count == again.count()
-    stepwise_root = tempfile.mkdtemp(prefix="accumulate-step-")
-    refresh.refresh_runs_stepwise(spark, registry, small_tables, stepwise_root, TODAY, layout="accumulate")
-    step = spark.read.parquet(os.path.join(stepwise_root, "dw_material_txns"))
-    assert again.exceptAll(step).count() == 0 and step.exceptAll(again).count() == 0
-    want = duck_for(table_dir("sf0.001")).execute(
-        "SELECT count(*) FROM inv_material_txns WHERE transaction_date >= TIMESTAMP '2025-06-01' "
-        "AND transaction_date <= TIMESTAMP '2025-12-31'").fetchone()[0]
-    assert again.count() == want
-    days = again.select((F.col("txn_day") == F.to_date(F.substr(F.col("transaction_date"), F.lit(1), F.lit(10)))).alias("ok"))
-    assert days.where(~F.col("ok")).count() == 0
+    target = PublishedTable(spark, os.path.join(root, "targets", "dw_material_txns"))
+    want = refresh.windowed_extract(small_tables("inv_material_txns"), "transaction_date", "2025-10-01", TODAY)
+    want = want.withColumn("txn_day", F.to_date(F.substr("transaction_date", F.lit(1), F.lit(10))))
+    for _ in range(2):
+        refresh.refresh_until_current(spark, registry, small_tables, root, TODAY, layout="accumulate")
+        got = target.read()
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    december = target.read(only=lambda day: day >= "2025-12-01")
+    assert december.agg(F.min("txn_day")).first()[0] >= D(2025, 12, 1)
+
+
+def breaking_at(source, row_id: int):
+    """The source with a column that fails when the given row is read; made up for the test."""
+    return source.withColumn("name", F.when(F.col("id") == row_id, F.raise_error(F.lit("connection lost")))
+                             .otherwise(F.col("name")))
+
+
+def test_a_refresh_that_breaks_halfway_leaves_the_old_rows(spark):
+    rows = spark.range(1000).select("id", F.lit("a").alias("name"))
+    registry = spark.createDataFrame([("kept", "sql/kept.sql", None, None, None, 30, True)], files.REGISTRY_SCHEMA)
+    root = tempfile.mkdtemp(prefix="broken-")
+    table = PublishedTable(spark, os.path.join(root, "kept"))
+    first = refresh.refresh_run(spark, registry, MappingTables({"kept": rows}), root, TODAY)
+    reader = table.read()
+    broken = refresh.refresh_run(spark, registry, MappingTables({"kept": breaking_at(rows, 990)}), root, TODAY)
+    assert [o.status for o in first.outcomes + broken.outcomes] == ["written", "failed"]
+    assert table.read().count() == 1000
+    again = refresh.refresh_run(spark, registry, MappingTables({"kept": rows.where("id < 7")}), root, TODAY)
+    assert table.read().count() == 7 and reader.count() == 1000
+    assert 0 < again.outcomes[0].bytes_written < first.outcomes[0].bytes_written
+    assert len(table.unused_folders()) == 2
+
+
+def test_a_broken_day_keeps_all_days(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path / "days"))
+    rows = spark.range(100).select("id", F.lit("a").alias("name"), F.lit("2025-01-02 05:00:00").alias("at"))
+    window = (D(2025, 1, 1), D(2025, 1, 3))
+    refresh.publish_days(table, rows, "at", *window, "day")
+    with pytest.raises(Exception, match="connection lost"):
+        refresh.publish_days(table, breaking_at(rows, 50), "at", *window, "day")
+    assert table.read().count() == 100
+
+
+def test_what_readers_find_after_a_broken_run(spark, tmp_path):
+    rows = spark.range(40).select("id", F.lit("a").alias("name"), F.lit("2025-12-20 00:00:00").cast("timestamp_ntz").alias("at"))
+    runs = [("2025-12-29", rows), ("2025-12-30", breaking_at(rows, 39)), ("2025-12-31", rows.where("id < 3")), ("2027-01-01", rows)]
+    got = refresh.published_after_runs(spark, runs, "at", PublishedTable(spark, str(tmp_path / "t"))).collect()
+    assert [tuple(r)[1:4] for r in got] == [("written", 40, 40), ("failed", None, 40), ("written", 3, 3), ("empty", 0, 3)]
+    assert {(r.published_first, r.published_last) for r in got} == {("2025-12-20 00:00:00",) * 2}
+    assert [r.bytes_written is None for r in got] == [False, True, False, True]
 
 
 def test_an_old_window_leaves_the_rest_of_its_last_day(spark, tmp_path):
     """The window ends at midnight of 3 January; what the target holds for later that day stays."""
-    import datetime as dt
+    table = PublishedTable(spark, str(tmp_path / "t"))
 
     def write(rows: list[tuple[int, str]], start: int, end: int) -> int:
         source = spark.createDataFrame(rows, "id int, at string").withColumn("at", F.to_timestamp_ntz("at"))
         days = dt.date(2025, 1, start), dt.date(2025, 1, end)
         extract = refresh.windowed_extract(source, "at", *days)
-        return refresh.write_accumulate(spark, extract, "at", str(tmp_path / "t"), *days, "day")[1]
+        return refresh.publish_days(table, extract, "at", *days, "day").rows
 
     rows = [(1, "2025-01-01 08:00:00"), (2, "2025-01-02 08:00:00"), (3, "2025-01-03 00:00:00"), (4, "2025-01-03 09:00:00")]
     assert write(rows, 1, 5) == 4
     assert write([(7, "2025-01-01 07:00:00"), (8, "2025-01-03 00:00:00")], 1, 3) == 2
-    held = {r.id: str(r.day) for r in spark.read.parquet(str(tmp_path / "t")).collect()}
+    held = {r.id: str(r.day) for r in table.read().collect()}
     assert held == {"7": "2025-01-01", "8": "2025-01-03", "4": "2025-01-03"}
     assert write([], 1, 3) == 0
-    assert [r.id for r in spark.read.parquet(str(tmp_path / "t")).collect()] == ["4"]
+    assert [r.id for r in table.read().collect()] == ["4"]
 
 
 def test_refresh_run_statuses_and_cursors(spark, small_tables):
@@ -143,7 +175,7 @@ def test_refresh_run_statuses_and_cursors(spark, small_tables):
     moved = {r.target_table: r.cursor_date for r in saved.collect()}
     assert moved["dw_material_txns"] == "2025-06-15" and moved["dw_wo_status_history"] == "2025-12-10"
     for r in refresh.run_status(spark, run).where("status = 'written'").collect():
-        assert spark.read.parquet(os.path.join(root, "t", r.target_table)).count() == r.rows_written
+        assert PublishedTable(spark, os.path.join(root, "t", r.target_table)).read().count() == r.rows_written
 
 
 def test_backfill_slices_count_every_row_once(spark, small_tables):
@@ -161,11 +193,11 @@ def test_backfill_slices_count_every_row_once(spark, small_tables):
 
 
 def test_rolling_snapshot_replaces_earlier_rows(spark, small_tables):
-    target = os.path.join(tempfile.mkdtemp(prefix="rolling-"), "t")
+    target = PublishedTable(spark, os.path.join(tempfile.mkdtemp(prefix="rolling-"), "t"))
     source = small_tables("wie_wo_status_history")
     refresh.rolling_refresh(source, "status_change_date", target, "2025-06-30")
     refresh.rolling_refresh(source, "status_change_date", target, TODAY)
-    got = spark.read.parquet(target)
+    got = target.read()
     want = duck_for(table_dir("sf0.001")).execute(
         "SELECT count(*) FROM wie_wo_status_history WHERE status_change_date >= TIMESTAMP '2025-12-01' "
         "AND status_change_date <= TIMESTAMP '2025-12-31'").fetchone()[0]
@@ -174,12 +206,11 @@ def test_rolling_snapshot_replaces_earlier_rows(spark, small_tables):
 
 
 def test_empty_window_leaves_target_alone(spark, small_tables):
-    target = os.path.join(tempfile.mkdtemp(prefix="empty-"), "t")
+    target = PublishedTable(spark, os.path.join(tempfile.mkdtemp(prefix="empty-"), "t"))
     source = small_tables("wie_wo_status_history")
-    assert refresh.rolling_refresh(source, "status_change_date", target, TODAY) == "written"
-    before = spark.read.parquet(target).count()
-    assert refresh.rolling_refresh(source, "status_change_date", target, "2030-01-01") == "empty"
-    assert spark.read.parquet(target).count() == before
+    before = refresh.rolling_refresh(source, "status_change_date", target, TODAY).rows
+    assert before > 0 and refresh.rolling_refresh(source, "status_change_date", target, "2030-01-01").rows == 0
+    assert target.read().count() == before
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -193,48 +224,13 @@ def test_incremental_extract_window_is_closed(spark, name):
     assert ids == want
 
 
-def simulate(cursor: dt.date | None, lookback: int | None, today: dt.date, has_date: bool):
-    """The window rule applied run after run in plain Python: (moves, final cursor, final mode, windows)."""
-    lb = 30 if not lookback else lookback
-    moves, windows = 0, []
-    while True:
-        start = cursor if cursor is not None else today - dt.timedelta(days=lb)
-        if (today - start).days <= 30:
-            windows.append((today - dt.timedelta(days=30), today))
-            return moves, cursor, "caught_up", windows
-        end = min(start + dt.timedelta(days=14), today)
-        windows.append((start, end))
-        if not has_date:
-            return moves, cursor, "catch_up", windows
-        cursor, moves = end, moves + 1
-
-
-@settings(max_examples=40, deadline=None)
-@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-60, 900)), st.one_of(st.none(), st.integers(-10, 500)),
-                          st.booleans()), min_size=1, max_size=8))
-def test_catch_up_plan_matches_run_by_run_rule(spark, rows):
-    today = D(2025, 12, 31)
-    registry = [(f"t{i}", "sql/x.sql", None, "d" if has_date else None,
-                 None if back is None else (today - dt.timedelta(days=back)).isoformat(), lookback, True)
-                for i, (back, lookback, has_date) in enumerate(rows)]
-    plan = refresh.catch_up_plan(spark.createDataFrame(registry, files.REGISTRY_SCHEMA), today).collect()
-    for row, (back, lookback, has_date) in zip(plan, rows):
-        cursor = None if back is None else today - dt.timedelta(days=back)
-        moves, final_cursor, mode, windows = simulate(cursor, lookback, today, has_date)
-        assert row.moves == moves and row.final_mode == mode
-        assert row.final_cursor == (final_cursor.isoformat() if final_cursor else None)
-        # Consecutive windows leave no gap: each starts where the previous ended.
-        assert all(a[1] == b[0] for a, b in zip(windows[:-2], windows[1:-1]))
-        assert windows[-1] == (row.final_start, row.final_end)
-
-
 def test_repeated_refresh_changes_nothing(spark, small_tables):
     root = tempfile.mkdtemp(prefix="rerun-")
     targets = os.path.join(root, "t")
     registry = small_tables("etl_registry")
     first = refresh.refresh_run(spark, registry, small_tables, targets, TODAY)
     def rows_of(name):
-        rows = spark.read.parquet(os.path.join(targets, name)).collect()
+        rows = PublishedTable(spark, os.path.join(targets, name)).read().collect()
         return sorted((tuple(r) for r in rows), key=lambda r: tuple((x is None, x or "") for x in r))
 
     contents = {o.target_table: rows_of(o.target_table) for o in first.outcomes if o is not None and o.status == "written"}

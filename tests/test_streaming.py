@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import clean_extract
 from tallyworks.plans.stored_reports import extract_reports
+from tallyworks.sources.published import PublishedTable
 from tallyworks.streaming import anomaly_stream, refresh_stream, response_stream
 from tests.conftest import table_dir
 
@@ -32,18 +33,32 @@ def land(spark, part: str, landing: str, round_no: int) -> None:
 def test_refresh_stream_resumes_without_duplicates(spark):
     source, parts = land_in_rounds(spark, "wie_wo_status_history", "work_order_id")
     root = tempfile.mkdtemp(prefix="rstream-")
-    landing, target, ckpt = (os.path.join(root, n) for n in ("landing", "target", "ckpt"))
+    landing, folder, ckpt = (os.path.join(root, n) for n in ("landing", "target", "ckpt"))
+    target = PublishedTable(spark, folder)
     for i, part in enumerate(parts):
         land(spark, part, landing, i)
         refresh_stream.refresh_stream(spark, os.path.join(landing, "*"), source.schema, target, ckpt,
                                       files_per_batch=1)
     refresh_stream.refresh_stream(spark, os.path.join(landing, "*"), source.schema, target, ckpt)
-    got = spark.read.parquet(target)
+    got = target.read()
     want = clean_extract(source)
     assert got.count() == source.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_many_polls_leave_few_files(spark, tmp_path):
+    """A hundred polls of one row each, every one repeated as a restart may do."""
+    target = PublishedTable(spark, str(tmp_path / "t"))
+    one = spark.range(1).coalesce(1)
+    for number in range(100):
+        rows = one.select(F.lit(number).alias("n"))
+        for _ in range(1 if number % 10 else 2):
+            refresh_stream.add_batch(target, rows, number)
+        target.merge_small_parts(rows.schema, after_parts=10)
+    assert sorted(r.n for r in target.read().collect()) == list(range(100))
+    assert len(target.read().inputFiles()) <= 10
+
+
 def test_anomaly_stream_equals_batch_rule(spark):
     source, parts = land_in_rounds(spark, "inv_material_txns", "transaction_id")
     types = spark.read.parquet(os.path.join(table_dir("sf0.001"), "inv_transaction_types_vl.parquet"))
