@@ -14,6 +14,7 @@ case. Null texts count as empty, a null language as ``und``. An empty table give
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,14 +100,16 @@ def _count(data: bytes, lang: str, sizes: range, known: np.ndarray, before: np.n
 
 def _counts(texts: DataFrame, sizes: range, known: np.ndarray, before: np.ndarray | None, least: int) -> DataFrame:
     """Exact counts over all texts of the phrases that ``_count`` looks at, from ``least`` on."""
-    share = texts.sparkSession.sparkContext.broadcast((known, before))
+    tables = [None if bits is None else zlib.compress(bits.tobytes(), 1) for bits in (known, before)]  # mostly zeros
+    share = texts.sparkSession.sparkContext.broadcast(tables)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, before = [None if bits is None else np.frombuffer(zlib.decompress(bits), np.uint8) for bits in share.value]
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 same = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.large_binary()).to_pylist()
                 for data in _slices(same):
-                    yield from _count(data, lang, sizes, *share.value)
+                    yield from _count(data, lang, sizes, known, before)
 
     return (texts.mapInArrow(count, COUNTS).groupBy("lang", "size", "phrase")
             .agg(F.first("hash").alias("hash"), F.sum("n").alias("n")).where(F.col("n") >= least))
