@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.tables import read_table, written
 
 END = b"\xff"  # ends a piece; no UTF-8 text has this byte
-PIECE_ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)
+SEPARATORS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", END * 10 + b" ")
 SLICE_BYTES = 8_000_000
 FILTER_BITS = 27
 BLOCK_BITS = 15
@@ -37,7 +37,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def _slices(texts: list[bytes]) -> Iterator[bytes]:
     """The texts' pieces in runs of about ``SLICE_BYTES``; only a longer piece makes a longer run."""
-    data = END.join(texts).lower().translate(PIECE_ENDS)
+    data = END.join(texts).lower().translate(SEPARATORS)
     start = 0
     while start < len(data):
         end = len(data)
@@ -54,52 +54,57 @@ def _known(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _count(data: bytes, lang: str, sizes: range, known: np.ndarray, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _count(data: bytes, lang: str, sizes: range, known: np.ndarray, before: np.ndarray | None, named: bool) -> Iterator[pa.RecordBatch]:
     """Counts of a run's phrases of the given sizes whose two shorter phrases are ``known``, but not those where both were
-    known ``before``. A row of size 0 holds the number of words."""
-    tokens = np.array([END, *data.replace(END, b" " + END + b" ").split()], dtype=object)
-    codes, words = pd.factorize(tokens)
-    texts = pa.concat_arrays([pa.array([""]), pa.array(words[1:], pa.binary()).cast(pa.string())])
+    known ``before``. A row of size 0 holds the number of words. Phrases are told apart exactly; their text is ``named`` on demand."""
+    tokens = pc.split_pattern(pa.array([data.replace(END, b" " + END + b" ") + b" " + END], pa.large_binary()), " ")[0].values.dictionary_encode()
+    words, codes = tokens.dictionary, tokens.indices.to_numpy()
+    blank, end = words.index(b"").as_py(), words.index(END).as_py()
+    if blank >= 0:
+        codes = codes[codes != blank]
     language = pd.util.hash_array(np.array([lang], dtype=object), categorize=False)
-    word_hashes = (pd.util.hash_array(words, categorize=False) ^ language) * MIX
-
-    def counted(size: int, names: pa.Array, hashes: np.ndarray, n: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.repeat(pa.scalar(lang), len(rows)), pa.repeat(pa.scalar(size, pa.int32()), len(rows)), names.take(pa.array(rows)),
-                   pa.array(hashes[rows].view(np.int64)), pa.array(n[rows].astype(np.int64))]
+    word_hashes = (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) ^ language) * MIX
+    word = codes != end
+
+    def counted(size: int, starts: np.ndarray, hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        """One row for each phrase, given where it begins for the first time."""
+        texts = pa.nulls(len(starts), pa.string())
+        if named:
+            texts = pc.binary_join_element_wise(*[words.take(pa.array(codes[starts + k])) for k in range(size)], pa.scalar(b" ", words.type)).cast(pa.string())
+        columns = [pa.repeat(pa.scalar(lang), len(starts)), pa.repeat(pa.scalar(size, pa.int32()), len(starts)), texts,
+                   pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64))]
         return pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "hash", "n"])
 
-    if 1 in sizes:
-        n = np.bincount(codes, minlength=len(words))
-        n[0] = 0
-        yield counted(1, texts, word_hashes, n, np.flatnonzero(n))
-        yield counted(0, texts, word_hashes, np.array([n.sum()]), np.array([0]))
+    if named and 1 in sizes:
+        yield pa.RecordBatch.from_pydict({"lang": [lang], "size": pa.array([0], pa.int32()), "phrase": [""], "hash": [0], "n": [int(word.sum())]})
     # Per position: the number of the phrase that begins there, and whether it is known now, and was before.
-    phrase, names, hashes = codes, texts, word_hashes
-    now = (codes > 0) & _known(known, hashes)[phrase]
-    old = np.zeros_like(now) if before is None else (codes > 0) & _known(before, hashes)[phrase]
-    for size in range(2, sizes.stop):
-        at = np.flatnonzero(now[:-1] & now[1:])
+    phrase, hashes, at = codes, word_hashes, np.flatnonzero(word)
+    old = np.zeros(len(codes), bool)
+    for size in range(1, sizes.stop):
+        if size > 1:
+            at = np.flatnonzero(now[:-1] & now[1:])
+            repeated = (old[:-1] & old[1:])[at]
+            numbers, pairs = pd.factorize(phrase[at].astype(np.int64) * len(words) + codes[at + size - 1])
+            hashes = (hashes[pairs // len(words)] * MIX + word_hashes[pairs % len(words)]) * MIX
+            hashes ^= hashes >> np.uint64(29)
+            phrase = np.zeros(len(codes), np.int64)
+            phrase[at] = numbers
         if not len(at):
             return
-        numbers, pairs = pd.factorize(phrase[at].astype(np.int64) * len(words) + codes[at + size - 1])
-        first, last = pairs // len(words), pairs % len(words)
-        names = pc.binary_join_element_wise(names.take(pa.array(first)), texts.take(pa.array(last)), " ")
-        hashes = (hashes[first] * MIX + word_hashes[last]) * MIX
-        hashes ^= hashes >> np.uint64(29)
         if size in sizes:
-            repeated = np.zeros(len(pairs), bool)
-            repeated[numbers] = (old[:-1] & old[1:])[at]
-            yield counted(size, names, hashes, np.bincount(numbers), np.flatnonzero(~repeated))
-        phrase = np.zeros(len(codes), np.int64)
-        phrase[at] = numbers
+            starts, fresh = np.full(len(hashes), -1), at if size == 1 else at[~repeated]
+            starts[phrase[fresh][::-1]] = fresh[::-1]
+            rows = np.flatnonzero(starts >= 0)
+            yield counted(size, starts[rows], hashes[rows], np.bincount(phrase[at], minlength=len(hashes))[rows])
         begins = np.zeros(len(codes), bool)
         begins[at] = True
         now = begins & _known(known, hashes)[phrase]
-        old = np.zeros_like(now) if before is None else begins & _known(before, hashes)[phrase]
+        if before is not None:
+            old = begins & _known(before, hashes)[phrase]
 
 
-def _counts(texts: DataFrame, sizes: range, known: np.ndarray, before: np.ndarray | None, least: int) -> DataFrame:
-    """Exact counts over all texts of the phrases that ``_count`` looks at, from ``least`` on."""
+def _counts(texts: DataFrame, sizes: range, known: np.ndarray, before: np.ndarray | None = None, named: bool = True) -> DataFrame:
+    """What ``_count`` gives for every run of every language's texts."""
     tables = [None if bits is None else zlib.compress(bits.tobytes(), 1) for bits in (known, before)]  # mostly zeros
     share = texts.sparkSession.sparkContext.broadcast(tables)
 
@@ -109,16 +114,21 @@ def _counts(texts: DataFrame, sizes: range, known: np.ndarray, before: np.ndarra
             for lang in pc.unique(batch["lang"]).to_pylist():
                 same = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.large_binary()).to_pylist()
                 for data in _slices(same):
-                    yield from _count(data, lang, sizes, known, before)
+                    yield from _count(data, lang, sizes, known, before, named)
+
+    return texts.mapInArrow(count, COUNTS)
+
 
-    return (texts.mapInArrow(count, COUNTS).groupBy("lang", "size", "phrase")
-            .agg(F.first("hash").alias("hash"), F.sum("n").alias("n")).where(F.col("n") >= least))
+def _frequent(counts: DataFrame, least: int) -> DataFrame:
+    """Phrases with ``least`` occurrences or more over all texts."""
+    total = counts.groupBy("lang", "size", "phrase").agg(F.max("hash").alias("hash"), F.sum("n").alias("n"))
+    return written(total.where(F.col("n") >= least), "phrase-counts")
 
 
 def _with_bits(known: np.ndarray, phrases: DataFrame) -> np.ndarray:
     """The table of known phrases with the bits of these added; only blocks of bits reach the driver, 16 MB at most."""
     place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    blocks = (phrases.where("size > 0").groupBy(F.shiftright(place, BLOCK_BITS).alias("block"))
+    blocks = (phrases.groupBy(F.shiftright(place, BLOCK_BITS).alias("block"))
               .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(2**BLOCK_BITS - 1))).alias("bits")).collect())
     known = known.copy()
     for row in blocks:
@@ -134,13 +144,14 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, s
     drawn = written(texts.sample(sample, seed=1), "phrase-sample")
     known = np.zeros(2**FILTER_BITS // 8, np.uint8)
     for size in range(1, longest):  # a little below the expected count, so that few frequent phrases are missed
-        known = _with_bits(known, _counts(drawn, range(size, size + 1), known, None, max(2, int(0.6 * least * sample))))
-    found = [written(_counts(texts, range(1, longest + 1), known, None, least), "phrase-counts")]
+        proposed = _counts(drawn, range(size, size + 1), known, named=False).groupBy("hash").agg(F.sum("n").alias("n"))
+        known = _with_bits(known, proposed.where(F.col("n") >= max(2, int(0.6 * least * sample))))
+    found = [_frequent(_counts(texts, range(1, longest + 1), known), least)]
     while True:
-        wider = _with_bits(known, found[-1].where(F.col("size") < longest))
+        wider = _with_bits(known, found[-1].where(F.col("size").between(1, longest - 1)))
         if np.array_equal(wider, known):
             break
-        found.append(written(_counts(texts, range(2, longest + 1), wider, known, least), "phrase-counts"))
+        found.append(_frequent(_counts(texts, range(2, longest + 1), wider, known), least))
         known = wider
     every = found[0]
     for more in found[1:]:
