@@ -28,7 +28,7 @@ from tallyworks.llm.tables import read_table, written
 
 END = b"\xff"  # ends a piece; no UTF-8 text has this byte
 SEPARATORS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", END * 10 + b" ")
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 1_000_000
 FILTER_BITS = 27
 BLOCK_BITS = 15
 COUNTS = "lang string, size int, phrase string, hash bigint, n bigint"

@@ -61,7 +61,7 @@ def test_collocations_match_a_plain_count(spark):
 def test_long_texts_are_read_in_slices(monkeypatch):
     monkeypatch.setattr(phrases, "SLICE_BYTES", 50)
     texts = [b"one two, three four. " * 20, b"x" * 120, b"", b"a.b"]
-    whole = phrases.END.join(texts).translate(phrases.PIECE_ENDS)
+    whole = phrases.END.join(texts).translate(phrases.SEPARATORS)
     slices = list(phrases._slices(texts))
     assert b"".join(slices) == whole and len(slices) > 8
     assert all(s.startswith(phrases.END) for s in slices[1:])
