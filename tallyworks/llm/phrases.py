@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.tables import read_table, written
+from tallyworks.llm.tables import in_chunks, read_table, written
 
 END = b"\xff"  # ends a piece; no UTF-8 text has this byte
 SEPARATORS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", END * 10 + b" ")
@@ -37,16 +37,17 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def _slices(texts: list[bytes]) -> Iterator[bytes]:
     """The texts' pieces in runs of about ``SLICE_BYTES``; only a longer piece makes a longer run."""
-    data = END.join(texts).lower().translate(SEPARATORS)
-    start = 0
-    while start < len(data):
-        end = len(data)
-        if end - start > SLICE_BYTES:
-            end = data.rfind(END, start + 1, start + SLICE_BYTES)
-            end = end if end > 0 else data.find(END, start + SLICE_BYTES)
-            end = end if end > 0 else len(data)
-        yield data[start:end]
-        start = end
+    for some in in_chunks(texts, SLICE_BYTES):
+        data = END.join(some).lower().translate(SEPARATORS)
+        start = 0
+        while start < len(data):
+            end = len(data)
+            if end - start > 2 * SLICE_BYTES:
+                end = data.rfind(END, start + 1, start + SLICE_BYTES)
+                end = end if end > 0 else data.find(END, start + SLICE_BYTES)
+                end = end if end > 0 else len(data)
+            yield data[start:end]
+            start = end
 
 
 def _known(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:

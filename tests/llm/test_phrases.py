@@ -61,10 +61,10 @@ def test_collocations_match_a_plain_count(spark):
 def test_long_texts_are_read_in_slices(monkeypatch):
     monkeypatch.setattr(phrases, "SLICE_BYTES", 50)
     texts = [b"one two, three four. " * 20, b"x" * 120, b"", b"a.b"]
-    whole = phrases.END.join(texts).translate(phrases.SEPARATORS)
     slices = list(phrases._slices(texts))
-    assert b"".join(slices) == whole and len(slices) > 8
-    assert all(s.startswith(phrases.END) for s in slices[1:])
+    assert len(slices) > 8 and b"".join(slices).replace(phrases.END, b"") == b"".join(texts).translate(None, b".,")
+    pieces = [piece for s in slices for piece in s.split(phrases.END) if piece.strip()]
+    assert pieces == [b"one two", b" three four"] + [b" one two", b" three four"] * 19 + [b"x" * 120, b"a", b"b"]
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
