@@ -49,7 +49,7 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least:
 def candidates(documents: DataFrame, text_column: str) -> DataFrame:
     """All columns but the text, with ``text_key`` (a hash of the text) and ``found`` (sorted candidate spans)."""
     found = [_spans(F.col("_text"), rank, *kind) for rank, kind in enumerate([*BASE_KINDS, OPAQUE])]
-    rest = [F.col(c) for c in documents.columns if c != text_column]
+    rest = [F.col(f"`{c}`") for c in documents.columns if c != text_column]
     return (documents.select(F.struct(F.lit(0), *rest).alias("row"), F.coalesce(text_column, F.lit("")).alias("_text"))
             .select("row", F.xxhash64("_text").alias("text_key"), F.sort_array(F.concat(*found)).alias("found")))
 
@@ -87,7 +87,7 @@ def find_secrets(documents: DataFrame, text_column: str = "text", repository: st
               .join(held, "value").where(live | (F.col("span.rank") < len(BASE_KINDS)))
               .groupBy("text_key").agg(F.sort_array(F.collect_list(F.when(live, F.col("span")))).alias("live"),
                                        F.sort_array(F.collect_list(F.when(~live, F.col("span")))).alias("copied")))
-    return found, judged
+    return found, written(judged, "judged-secrets")  # as a table, so that a text with very many copies is split where they meet
 
 
 def _named(spans: Column) -> Column:
@@ -117,10 +117,12 @@ def mask_secrets(documents: DataFrame, text_column: str = "text", repository: st
                  owner: str = "source") -> DataFrame:
     """The documents with live-looking secrets masked; published examples and all other text stay."""
     _, judged = find_secrets(documents, text_column, repository, owner)
-    hits = judged.where(F.size("live") > 0).select(F.col("text_key").alias("_key"), F.col("live").alias("_live"))
-    joined = documents.join(written(hits, "live-secrets"), F.xxhash64(F.coalesce(text_column, F.lit(""))) == F.col("_key"), "left")
-    masked = F.when(F.col("_live").isNull(), F.col(text_column)).otherwise(masked_text(F.col(text_column), F.col("_live")))
-    return joined.withColumn(text_column, masked).select(*documents.columns)
+    hits = judged.where(F.size("live") > 0).select("text_key", "live")
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("text_key"))
+    text = F.col("document")[text_column]
+    masked = F.when(F.col("live").isNull(), text).otherwise(masked_text(text, F.col("live")))
+    return (rows.join(hits, "text_key", "left")
+            .select(*[masked.alias(c) if c == text_column else F.col("document")[c].alias(c) for c in documents.columns]))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

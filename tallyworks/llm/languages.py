@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyworks.llm.tables import field_type, in_chunks, read_table
 
@@ -165,10 +166,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, text_c
                  pa.array([m if k else "" for m, k in zip(mixed, known, strict=True)], pa.string())],
                 ["document", "language", "score", "languages"])
 
-    row = F.struct(*[F.col(c) for c in documents.columns])
     lettered = F.when(F.col(text_column).rlike(r"\p{L}"), F.lower(text_column).cast("binary"))
-    rows = documents.select(row.alias("document"), lettered.alias("text"))
-    return rows.mapInArrow(predict, f"document {field_type(rows, 'document')}, language string, score double, languages string")
+    rows = documents.select(F.struct("*").alias("document"), lettered.alias("text"))
+    found = T.StructType([rows.schema["document"]]).add("language", "string").add("score", "double").add("languages", "string")
+    return rows.mapInArrow(predict, found)
 
 
 def held_out(key_column: str) -> F.Column:

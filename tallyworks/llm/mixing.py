@@ -74,12 +74,17 @@ def cycling_weights(documents: DataFrame, cycle: int = 3) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, most_repeats: int = 3) -> DataFrame:
-    """The documents as the mix takes them: some left out, some up to ``most_repeats`` times."""
-    sizes = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    """The documents as the mix takes them: some left out, some up to ``most_repeats`` times.
+
+    Rows are told apart by id and text, so null and repeated ids do no harm; wholly equal rows are taken equally often.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    sizes = documents.select(row.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
     taken = (mix_sources(sizes, cycling_weights(documents), most_repeats).where("copies > 0")
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies")))
-    copies = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return copies.select(*documents.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+             .groupBy(F.xxhash64("doc_id").alias("row")).agg(F.max("copies").cast("int").alias("copies")))
+    copies = documents.select(F.struct("*").alias("document"), F.xxhash64(row).alias("row")).join(taken, "row")
+    return (copies.select("document", F.explode(F.sequence(F.lit(1), "copies")))
+            .select(*[F.col("document")[c].alias(c) for c in documents.columns]))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

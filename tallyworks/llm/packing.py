@@ -29,6 +29,12 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = {b: chr(b) for b in PRINTABLE} | {b: chr(256 + k) for k, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
 
 
+def ends_as_letter(character: str) -> bool:
+    """Whether a letter still ends in a letter once the tokenizer has normalised it. Some, such as the dotted capital I, end
+    in a combining mark then, which joins the punctuation behind it."""
+    return character.isalpha() and unicodedata.normalize("NFC", character).lower()[-1].isalpha()
+
+
 class WordIds(dict):
     """Token ids of words as bytes, looked up by word; for tokenizers that never join text across white space."""
 
@@ -39,7 +45,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".,!" and word[-2].isalpha():
+        if len(word) > 1 and word[-1] in ".,!" and ends_as_letter(word[-2]):
             ids = self[word[:-1]] + self[word[-1]]  # letters and marks are always tokens of their own
         elif word.isalpha() and word.islower() and unicodedata.is_normalized("NFC", word):
             plain = "".join([BYTE_CHARACTERS[b] for b in word.encode()])
@@ -106,21 +112,25 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     """The best lower bound on the number of bins over a family of dual-feasible functions.
 
     For a threshold t up to half the capacity, lengths over ``capacity - t`` count as whole bins, lengths under t
-    as nothing and the others as they are; no bin can hold more than one by that measure.
+    as nothing and the others as they are; no bin can hold more than one by that measure. Nor can it if lengths are
+    rounded down to halves, thirds, ... of a bin, after counting over a third as a half, over a quarter as a third, and so on.
     """
     count = np.bincount(lengths, minlength=capacity + 1)
     number, volume = (np.concatenate(([0], np.cumsum(v))) for v in (count, count * np.arange(capacity + 1)))
     t = np.arange(capacity // 2 + 1)
     upper = capacity - t
     measure = capacity * (number[-1] - number[upper + 1]) + volume[upper + 1] - volume[t]
-    return int(-(-measure.max() // capacity))
+    parts = np.arange(2, 11)[:, None]  # a length that is a whole multiple of its share counts as it is
+    share = (parts + 1) * np.arange(capacity + 1)
+    rounded = np.where(share % (capacity), share // capacity * capacity, parts * np.arange(capacity + 1)) @ count
+    return int(max(-(-measure.max() // capacity), (-(-rounded // (parts[:, 0] * capacity))).max()))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, merged_tasks: int = 8) -> DataFrame:
     """Adds sequence_id and offset to rows with doc_id, piece and length (1 to ``capacity``).
 
     Sequences have no gaps. Repeated rows are packed each on its own. A task holds its share of the pieces' lengths,
-    not the texts. An empty table gives an empty result.
+    not the texts. Tasks stop merging once a round saves no sequence. An empty table gives an empty result.
     """
     fields = pieces.schema.names
 
@@ -146,14 +156,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, merged_tasks: int = 8)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     tasks, round_, settled, open_ = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), 0, None, pieces
+    handed = None
     while True:
         packed = written(open_.repartition(tasks, F.xxhash64("doc_id", "piece", F.lit(round_)))
                          .mapInArrow(packer(round_, tasks == 1), f"{schema}, sequence_id bigint, offset bigint, settled boolean"),
                          "packed-pieces")
-        kept = packed.where("settled").drop("settled")
+        now, still_open = packed.select(F.countDistinct("sequence_id"), F.countDistinct(F.when(~F.col("settled"), F.col("sequence_id")))).first()
+        done = tasks == 1 or not still_open or now == handed
+        kept = packed.where(F.lit(done) | F.col("settled")).drop("settled")
         settled = kept if settled is None else settled.union(kept)
-        if tasks == 1:
+        if done:
             return settled
+        handed = still_open
         open_ = packed.where("not settled").select(*fields)
         tasks, round_ = -(-tasks // merged_tasks), round_ + 1
 

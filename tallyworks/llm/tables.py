@@ -1,4 +1,4 @@
-"""Reading the corpus and keeping intermediate tables in the cluster's shared folder."""
+"""Reading the corpus, and small helpers for its tables."""
 
 from __future__ import annotations
 
@@ -6,25 +6,15 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.session import new_run_folder
-from tallyworks.tables import ParquetTables
+from tallyworks.tables import ParquetTables, written
+
+__all__ = ["field_type", "in_chunks", "read_table", "written"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return ParquetTables(spark, folder)(name)
 
 
-def written(frame: DataFrame, label: str) -> DataFrame:
-    """Write the rows once to the shared folder and read them back.
-
-    Later steps then reread a table instead of repeating the work, an executor lost meanwhile costs
-    nothing, and the planner knows the table's size when it picks a join.
-    """
-    path = new_run_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def field_type(frame: DataFrame, column: str) -> str:
     return frame.select(column).schema[0].dataType.simpleString()
 

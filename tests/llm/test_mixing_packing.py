@@ -96,6 +96,43 @@ def test_bound_never_exceeds_an_exact_packing():
         assert packing.fewest_bins(np.array([26, 30, 40]), 50) == 3
 
 
+def test_every_letter_before_a_mark_has_the_tokenizers_ids():
+    text = packing.read_tokenizer()
+    words, tokenizer = packing.WordIds(text), Tokenizer.from_str(text)
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha() and not 0x3500 < ord(c) < 0xA000 and not 0xAC80 < ord(c) < 0xD780 and ord(c) < 0x17000]
+    assert len(letters) > 10_000
+    for mark in ".,!":
+        wrong = [c for c, found in zip(letters, tokenizer.encode_batch([f"a{c}{mark}" for c in letters], add_special_tokens=False))
+                 if words[f"a{c}{mark}"] != np.array(found.ids, "<u4").tobytes()]
+        assert not wrong
+
+
+def test_the_last_task_does_not_grow_with_pieces_over_a_third(spark, monkeypatch):
+    """Two pieces of about 1,400 fill a sequence of 4096 as well as any packing can; nearly all settle in the first round."""
+    handed = []
+    merge = packing.written
+    monkeypatch.setattr(packing, "written", lambda frame, label: handed.append(merge(frame, label)) or handed[-1])
+    for number in (4000, 8000):
+        handed.clear()
+        pieces = spark.range(number).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), (1366 + F.col("id") % 130).alias("length"))
+        assert check_sequences(packing.pack_pieces(pieces, 4096).collect(), 4096) <= number // 2 + 8
+        assert handed[-1].count() < 100 or len(handed) == 1
+
+
+def test_stages_take_any_column_name_and_any_ids(spark):
+    text = " ".join(f"word{k}" for k in range(80))
+    rows = [(None, text, "en", "s"), (None, text + " end", "en", "s"), (7, text.replace("word", "other"), "en", "s"), (7, text.replace("word", "third"), "en", "t"),
+            (7, text.replace("word", "third"), "en", "t")]
+    columns = ["doc_id", "text", "lang", "source", "_id", "_key", "_live", "_copies", "row", "text_key", "document", "meta.url", "n_chars"]
+    documents = spark.createDataFrame([(*r, *"abcdefgh", 1) for r in rows], "doc_id bigint, text string, lang string, source string, "
+                                      + ", ".join(f"`{c}` string" for c in columns[4:-1]) + ", n_chars bigint")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents, "")
+    assert sorted(r.text[:5] for r in kept.collect()) == ["other", "third", "word0"]
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        documents = corpus_pipeline.written(stage(spark, documents, ""), "any-columns")
+        assert documents.columns == columns and set(documents.select(*[f"`{c}`" for c in columns[4:-1]]).distinct().collect()) <= {tuple("abcdefgh")}
+
+
 def test_language_stage_keeps_mixtures_and_unlabelled_tables(spark):
     # Three made-up languages with different words.
     texts = {"aa": "alto brano cantare dolo " * 30, "bb": "thick whisk fjord glyph " * 30, "cc": "muzeum pokój krzesło " * 30}
