@@ -19,16 +19,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     if model is None:
         return docs
     kept = languages.identify_languages(docs, model).where(F.col("language") != languages.UNKNOWN)
-    columns = [F.coalesce("document.lang", "language").alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns]
+    columns = [F.coalesce("document.lang", "language").alias(c) if c == "lang" else F.col("document")[c].alias(c) for c in docs.columns]
     return kept.select(*columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of every near-duplicate group, once if its row is repeated."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, radius=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """Keeps the document with the smallest id of every near-duplicate group, once if its row is repeated.
+
+    Rows are told apart by id and text, so a group whose ids are null or repeated keeps one document too.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle_words=4, radius=4)
+    first = written(groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.xxhash64("doc_id").alias("row")).count(), "first-documents")
+    kept = (docs.select(F.struct("*").alias("document"), F.xxhash64(row).alias("row")).join(first.select("row"), "row", "left_semi")
+            .select("row", *[F.col("document")[c].alias(f"c{k}") for k, c in enumerate(docs.columns)]))
+    if not first.where("count > 1").isEmpty():  # the same row again, with its id
+        kept = kept.dropDuplicates(["row"])
+    return kept.drop("row").toDF(*docs.columns)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
