@@ -55,9 +55,12 @@ def _known(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _count(data: bytes, lang: str, sizes: range, known: np.ndarray, before: np.ndarray | None, named: bool) -> Iterator[pa.RecordBatch]:
+def _count(data: bytes, lang: str, sizes: range, known: np.ndarray, before: np.ndarray | None = None,
+           wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """Counts of a run's phrases of the given sizes whose two shorter phrases are ``known``, but not those where both were
-    known ``before``. A row of size 0 holds the number of words. Phrases are told apart exactly; their text is ``named`` on demand."""
+    known ``before``. Those that are themselves ``wanted`` come with their text, and a row of size 0 holds the number of words;
+    without such a choice every phrase comes as its hash only."""
+    named = wanted is not None
     tokens = pc.split_pattern(pa.array([data.replace(END, b" " + END + b" ") + b" " + END], pa.large_binary()), " ")[0].values.dictionary_encode()
     words, codes = tokens.dictionary, tokens.indices.to_numpy()
     blank, end = words.index(b"").as_py(), words.index(END).as_py()
@@ -95,7 +98,7 @@ def _count(data: bytes, lang: str, sizes: range, known: np.ndarray, before: np.n
         if size in sizes:
             starts, fresh = np.full(len(hashes), -1), at if size == 1 else at[~repeated]
             starts[phrase[fresh][::-1]] = fresh[::-1]
-            rows = np.flatnonzero(starts >= 0)
+            rows = np.flatnonzero((starts >= 0) & _known(wanted, hashes) if named else starts >= 0)
             yield counted(size, starts[rows], hashes[rows], np.bincount(phrase[at], minlength=len(hashes))[rows])
         begins = np.zeros(len(codes), bool)
         begins[at] = True
@@ -104,22 +107,27 @@ def _count(data: bytes, lang: str, sizes: range, known: np.ndarray, before: np.n
             old = begins & _known(before, hashes)[phrase]
 
 
-def _counts(texts: DataFrame, sizes: range, known: np.ndarray, before: np.ndarray | None = None, named: bool = True) -> DataFrame:
-    """What ``_count`` gives for every run of every language's texts."""
-    tables = [None if bits is None else zlib.compress(bits.tobytes(), 1) for bits in (known, before)]  # mostly zeros
-    share = texts.sparkSession.sparkContext.broadcast(tables)
+def _counts(texts: DataFrame, sizes: range, *tables: np.ndarray | None) -> DataFrame:
+    """What ``_count`` gives for every run of every language's texts; ``tables`` are known, before and wanted phrases."""
+    packed = [None if bits is None else zlib.compress(bits.tobytes(), 1) for bits in tables]  # mostly zeros
+    share = texts.sparkSession.sparkContext.broadcast(packed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, before = [None if bits is None else np.frombuffer(zlib.decompress(bits), np.uint8) for bits in share.value]
+        tables = [None if bits is None else np.frombuffer(zlib.decompress(bits), np.uint8) for bits in share.value]
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 same = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.large_binary()).to_pylist()
                 for data in _slices(same):
-                    yield from _count(data, lang, sizes, known, before, named)
+                    yield from _count(data, lang, sizes, *tables)
 
     return texts.mapInArrow(count, COUNTS)
 
 
+def _hash_totals(counts: DataFrame, least: int) -> DataFrame:
+    """Hashes with ``least`` occurrences or more; no phrase occurs more often than its hash."""
+    return counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
 def _frequent(counts: DataFrame, least: int) -> DataFrame:
     """Phrases with ``least`` occurrences or more over all texts."""
     total = counts.groupBy("lang", "size", "phrase").agg(F.max("hash").alias("hash"), F.sum("n").alias("n"))
@@ -143,16 +151,19 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, s
     language, with its exact count. A row of size 0 per language holds its number of words."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     drawn = written(texts.sample(sample, seed=1), "phrase-sample")
-    known = np.zeros(2**FILTER_BITS // 8, np.uint8)
+    none, every_size = np.zeros(2**FILTER_BITS // 8, np.uint8), range(1, longest + 1)
+    known = none
     for size in range(1, longest):  # a little below the expected count, so that few frequent phrases are missed
-        proposed = _counts(drawn, range(size, size + 1), known, named=False).groupBy("hash").agg(F.sum("n").alias("n"))
-        known = _with_bits(known, proposed.where(F.col("n") >= max(2, int(0.6 * least * sample))))
-    found = [_frequent(_counts(texts, range(1, longest + 1), known), least)]
+        proposed = _hash_totals(_counts(drawn, range(size, size + 1), known), max(2, int(0.6 * least * sample)))
+        known = _with_bits(known, proposed)
+    # Most phrases on the border are rare. Short hashes are enough to rule them out before texts are counted.
+    likely = _with_bits(none, _hash_totals(_counts(texts, every_size, known), least))
+    found = [_frequent(_counts(texts, every_size, known, None, likely), least)]
     while True:
         wider = _with_bits(known, found[-1].where(F.col("size").between(1, longest - 1)))
         if np.array_equal(wider, known):
             break
-        found.append(_frequent(_counts(texts, range(2, longest + 1), wider, known), least))
+        found.append(_frequent(_counts(texts, range(2, longest + 1), wider, known, ~none), least))
         known = wider
     every = found[0]
     for more in found[1:]:
