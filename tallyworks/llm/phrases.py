@@ -124,8 +124,9 @@ def _counts(texts: DataFrame, sizes: range, *tables: np.ndarray | None) -> DataF
 
 
 def _hash_totals(counts: DataFrame, least: int) -> DataFrame:
-    """Hashes with ``least`` occurrences or more; no phrase occurs more often than its hash."""
-    return counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    """Hashes with ``least`` occurrences or more; no phrase occurs more often than its hash. Forty bits of it are enough."""
+    short = F.col("hash").bitwiseAND(F.lit(-(2**24)).cast("bigint"))
+    return counts.groupBy(short.alias("hash")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def _frequent(counts: DataFrame, least: int) -> DataFrame:
