@@ -8,6 +8,9 @@ every key of the corpus, without a join. Everything runs as column expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from tallyworks.llm.tables import read_table, written
 
 BITS_PER_KEY = 12
 HASHES = 6
-MOST_LISTED = 20_000_000  # 30 MB for the first filter; the others are far smaller
+MOST_LISTED = 500_000  # longer lists are joined; up to here the first filter has 750 kB, the others far less
 
 # Words in the names of hosts that are blocked where no rule applies.
 SPAM_TERMS = ["bets", "casino", "pills", "poker", "viagra"]
@@ -30,41 +33,39 @@ def _positions(key: Column, level: int, bits: int) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(k)), F.lit(bits)) for k in range(HASHES)]
 
 
-def _bloom_filter(keys: DataFrame, level: int, count: int) -> np.ndarray:
-    """The filter's 64-bit words; each task combines its bits before they are shuffled."""
-    words = -(-count * BITS_PER_KEY // 64)
-    bit = F.explode(F.array(*_positions(F.col("key"), level, words * 64))).alias("bit")
-    rows = (keys.select(bit).selectExpr("bit div 64 AS word", "shiftleft(1L, CAST(bit % 64 AS INT)) AS bits")
-            .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
-    filled = np.zeros(words, np.int64)
-    filled[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return filled
+def _bloom_filter(keys: DataFrame, level: int, count: int) -> bytes:
+    """The filter's bits, lowest first in each byte; each task combines its bits before they are shuffled."""
+    size = -(-count * BITS_PER_KEY // 8)
+    bit = F.explode(F.array(*_positions(F.col("key"), level, size * 8))).alias("bit")
+    rows = (keys.select(bit).selectExpr("bit div 8 AS byte", "shiftleft(1, CAST(bit % 8 AS INT)) AS bits")
+            .groupBy("byte").agg(F.bit_or("bits").alias("bits")).toPandas())
+    filled = np.zeros(size, np.uint8)
+    filled[rows["byte"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.uint8)
+    return filled.tobytes()
+
 
+def _accepts(key: Column, level: int, bits: bytes) -> Column:
+    held = F.lit(bits)
 
-def _accepts(key: Column, level: int, words: np.ndarray) -> Column:
-    bits = F.lit(words)
-    tests = [F.getbit(F.get(bits, (p / 64).cast("int")), (p % 64).cast("int")) == 1 for p in _positions(key, level, len(words) * 64)]
-    both = tests[0]
-    for test in tests[1:]:
-        both = both & test
-    return both
+    def is_set(position: Column) -> Column:
+        byte = F.ascii(F.decode(held.substr((position / 8).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
+        return F.getbit(byte, (position % 8).cast("int")) == 1
+
+    return reduce(and_, map(is_set, _positions(key, level, len(bits) * 8)))
 
 
 class FilterCascade:
     """Exact membership in ``listed`` for every key of ``universe``; both have one column of keys.
 
-    The filters travel with the query plan, so lists over ``MOST_LISTED`` keys are refused: join those instead.
-    Null keys are in no list. Keys outside the universe may be misjudged.
+    Null keys are in no list. Keys outside the universe may be misjudged. The filters grow with the list; see ``with_listed``.
     """
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
         listed = written(listed.toDF("key").dropna().distinct(), "listed-keys")
         others = universe.toDF("key").dropna().distinct().join(listed, "key", "left_anti")
         inside, outside = listed, written(others, "other-keys")
-        self.filters: list[np.ndarray] = []
+        self.filters: list[bytes] = []
         while count := inside.count():
-            if count > MOST_LISTED:
-                raise ValueError(f"{count} listed keys are too many for filters; join the list instead")
             level = len(self.filters)
             self.filters.append(_bloom_filter(inside, level, count))
             mistaken = written(outside.where(_accepts(F.col("key"), level, self.filters[-1])), "mistaken-keys")
@@ -96,29 +97,45 @@ def rule_keys(host: Column, path: Column, verdict: str, labels: int, lengths: li
     return F.array_distinct(pairs)
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], blocked_hosts: DataFrame, url_column: str = "url") -> DataFrame:
-    """Adds host, path, rule and verdict to every row of ``pages``.
+def with_listed(rows: DataFrame, columns: list[str], keys: Column, listed: DataFrame, most_listed: int = MOST_LISTED) -> DataFrame:
+    """Adds ``listed``: those of the row's keys that are in the one column of ``listed``, in any order.
+
+    ``keys`` is an array worked out from ``columns`` alone. Lists of up to ``most_listed`` keys become filters.
+    """
+    listed = written(listed.toDF("key").dropna().distinct(), "listed")
+    asked = rows.select(*columns).distinct().select(*columns, F.explode(keys).alias("key"))
+    if listed.count() <= most_listed:
+        return rows.withColumn("listed", F.filter(keys, FilterCascade(listed, asked.select("key")).contains))
+    found = asked.join(listed, "key", "left_semi").groupBy(*columns).agg(F.collect_set("key").alias("listed"))
+    return rows.join(found, columns, "left").withColumn("listed", F.coalesce("listed", F.array().cast("array<string>")))
+
+
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], blocked_hosts: DataFrame, url_column: str = "url",
+               most_listed: int = MOST_LISTED) -> DataFrame:
+    """Adds host, path, rule and verdict to every row of ``pages``, in place of columns that have these names.
 
     A rule (verdict, host, path) covers its host and all subdomains where the URL's path starts with the rule's;
     the longest wins, ``allow`` before ``block`` among equal ones. URLs that no rule covers are blocked if their
-    host is in ``blocked_hosts`` (one column), else allowed. Null and malformed URLs have an empty host and path.
+    host is in ``blocked_hosts`` (one column, of any length), else allowed. Null and malformed URLs have an empty host and path.
+    Repeated rows stay repeated; an empty table gives an empty one.
     """
     host, path = split_url(F.col(url_column))
-    labels = max(len(h.split(".")) for _, h, _ in rules)
+    labels = max((len(h.split(".")) for _, h, _ in rules), default=0)
     lengths = sorted({len(p) for _, _, p in rules})
-    verdicts = sorted({v for v, _, _ in rules})
-    keys = F.concat(*[rule_keys(F.col("host"), F.col("path"), v, labels, lengths) for v in verdicts])
-    split = pages.withColumns({"host": host, "path": path})
-    universe = split.select("host", "path").distinct().select(F.explode(F.array_append(keys, F.concat(F.lit("host "), "host"))))
+    of_rules = [rule_keys(F.col("host"), F.col("path"), v, labels, lengths) for v in sorted({v for v, _, _ in rules})]
+    keys = F.concat(*of_rules, F.array(F.concat(F.lit("host "), "host")))
     listed = pages.sparkSession.createDataFrame([(f"{v} {h}{p}",) for v, h, p in rules], "key string")
-    cascade = FilterCascade(listed.union(blocked_hosts.select(F.concat(F.lit("host "), F.col(blocked_hosts.columns[0])))), universe)
+    listed = listed.union(blocked_hosts.select(F.concat(F.lit("host "), F.col(blocked_hosts.columns[0]))))
+    split = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
 
-    found = F.transform(F.filter(keys, cascade.contains), lambda k: F.struct(
-        F.length(F.substring_index(k, " ", -1)).alias("size"), (F.substring_index(k, " ", 1) == "allow").alias("allowed"),
+    fitting = F.transform(F.filter("listed", lambda k: ~k.startswith("host ")), lambda k: F.struct(
+        (F.length(k) - F.instr(k, " ")).alias("size"), k.startswith("allow ").alias("allowed"),
         F.substring_index(k, " ", 1).alias("verdict"), k.substr(F.instr(k, " ") + 1, F.length(k)).alias("rule")))
-    listed_host = cascade.contains(F.concat(F.lit("host "), F.col("host")))
-    return (split.withColumn("best", F.array_max(found)).withColumn("rule", F.col("best.rule"))
-            .withColumn("verdict", F.coalesce("best.verdict", F.when(listed_host, "block").otherwise("allow"))).drop("best"))
+    judged = with_listed(split, ["host", "path"], keys, listed, most_listed).withColumn("best", F.array_max(fitting))
+    on_list = F.exists("listed", lambda k: k.startswith("host "))
+    kept = [F.col("page")[c].alias(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    return judged.select(*kept, "host", "path", F.col("best.rule").alias("rule"),
+                         F.coalesce("best.verdict", F.when(on_list, "block").otherwise("allow")).alias("verdict"))
 
 
 def spam_hosts(pages: DataFrame, terms: list[str], url_column: str = "url") -> DataFrame:
