@@ -1,16 +1,21 @@
 """Personal data in documents: e-mail addresses, IP addresses, card numbers and phone numbers.
 
-Rules find the well-formed ones. A character tagger (a bidirectional LSTM with a conditional random field), trained on
-spans that the rules mark in a sample, finds others that only look like them. It reads windows around digits and at-signs,
-since every kind holds one. Windows overlap; where they do, each character's tag comes from the window that sees more
-of the text around it.
+Rules find the well-formed ones. A character tagger (a bidirectional LSTM with a conditional random field) finds those
+written otherwise, such as an address with spaces around its at-sign. It learns from spans that the rules mark in a sample,
+as they are and rewritten. It reads overlapping windows around digits and at-signs, since every kind holds one. Where windows
+overlap their scores are averaged, and each stretch of text is then decoded as a whole.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +33,17 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 WINDOW, MARGIN = 64, 20
+STEP = WINDOW - 2 * MARGIN
+SIGHT = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1])[:, None] + 1.0  # a window's weight falls towards its edges
+WINDOWS_TOGETHER = 4096
 CLASSES = " \n@.+-()_:/%,#'\""  # characters with a code of their own; the rest goes by its class
 CODES = len(CLASSES) + 6
 
+# Per kind, how the tagger's examples are rewritten: what is replaced, and by what.
+REWRITTEN = [[("@", " @ "), ("([@.])", r" \1 ")], [(r"\.", " . "), (r"\.", "-")],
+             [(r"[\x20-]?([0-9]{4})[\x20-]?(?=[0-9])", r"\1."), (r"[\x20-]?([0-9]{4})[\x20-]?(?=[0-9])", r"\1/")],
+             [(r"^\+", "00"), (r"[\x20().-]+", "/")]]
+
 
 def luhn_valid(digits: str) -> bool:
     values = [int(d) for d in reversed(digits)]
@@ -52,11 +65,12 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def character_codes(text: str) -> list[int]:
-    known = {c: k for k, c in enumerate(CLASSES)}
+@cache
+def character_code(c: str) -> int:
     own = len(CLASSES)
-    return [known[c] if c in known else own if c in "0123456789" else own + 1 if c.islower() else own + 2 if c.isupper()
-            else own + 3 if c.isspace() else own + 4 for c in text]
+    if c in CLASSES:
+        return CLASSES.index(c)
+    return own if c in "0123456789" else own + 1 if c.islower() else own + 2 if c.isupper() else own + 3 if c.isspace() else own + 4
 
 
 def stretches(text: str) -> Iterator[tuple[int, int]]:
@@ -73,25 +87,48 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
         yield start, min(end, len(text))
 
 
-def window_starts(start: int, end: int) -> range:
-    return range(start, max(start + 1, end - MARGIN), WINDOW - 2 * MARGIN)
+def window_starts(size: int) -> range:
+    return range(0, max(1, size - MARGIN), STEP)
 
 
-def windows_of(text: str, start: int, end: int) -> np.ndarray:
+def windows_of(stretch: str) -> np.ndarray:
     """Codes of the stretch's windows, one row each, padded behind its end."""
-    codes = np.full((len(window_starts(start, end)), WINDOW), CODES - 1)
-    for row, at in enumerate(window_starts(start, end)):
-        part = character_codes(text[at : min(at + WINDOW, end)])
-        codes[row, : len(part)] = part
-    return codes
-
-
-def reconciled(tags: np.ndarray, size: int) -> np.ndarray:
-    """One tag for each of a stretch's characters from its overlapping windows."""
-    step = WINDOW - 2 * MARGIN
-    at = np.arange(size)
-    row = np.clip((at - MARGIN) // step, 0, len(tags) - 1)
-    return tags[row, at - row * step]
+    starts = window_starts(len(stretch))
+    codes = np.full(starts[-1] + WINDOW, CODES - 1, np.uint8)
+    codes[: len(stretch)] = [character_code(c) for c in stretch]
+    return np.lib.stride_tricks.sliding_window_view(codes, WINDOW)[::STEP]
+
+
+def merged_scores(scores: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """One row of scores for each character of every stretch, from the ``counts`` windows that it has in ``scores``."""
+    room = (counts - 1) * STEP + WINDOW
+    number = np.arange(len(scores)) - np.repeat(np.cumsum(counts) - counts, counts)
+    places = (np.repeat(np.cumsum(room) - room, counts) + number * STEP)[:, None] + np.arange(WINDOW)
+    total, weight = np.zeros((room.sum(), scores.shape[2])), np.zeros((room.sum(), 1))
+    apart = -(-WINDOW // STEP)  # windows so many places apart don't overlap
+    for turn in range(apart):
+        rows = number % apart == turn
+        total[places[rows]] += SIGHT * scores[rows]
+        weight[places[rows]] += SIGHT
+    return np.split(total / weight, np.cumsum(room)[:-1])
+
+
+def decoded(pieces: list[str], tagger: SequenceTagger) -> list[np.ndarray]:
+    """The most likely tags of every stretch's characters; stretches of similar length are decoded together."""
+    windows = [windows_of(s) for s in pieces]
+    codes = np.concatenate(windows)
+    scores = merged_scores(np.concatenate([tagger.scores(codes[k : k + 512]) for k in range(0, len(codes), 512)]), np.array(list(map(len, windows))))
+    tags: list[np.ndarray] = [np.empty(0)] * len(windows)
+    widths = np.array([1 << len(s).bit_length() for s in pieces])
+    for width in np.unique(widths).tolist():
+        rows = np.flatnonzero(widths == width).tolist()
+        padded = np.full((len(rows), width, scores[0].shape[1]), -1e6)
+        padded[:, :, 0] = 0  # behind its end a stretch holds nothing
+        for at, row in enumerate(rows):
+            padded[at, : len(pieces[row])] = scores[row][: len(pieces[row])]
+        for row, best in zip(rows, tagger.best_tags(padded), strict=True):
+            tags[row] = best[: len(pieces[row])]
+    return tags
 
 
 def tagged_spans(tags: np.ndarray, offset: int) -> Iterator[tuple[int, int, int]]:
@@ -111,47 +148,75 @@ def _plausible(kind: int, text: str) -> bool:
     numbers = re.findall("[0-9]+", text)
     digits = "".join(numbers)
     if kind == 0:
-        return "@" in text
+        return re.search(r"[^\s]\s?@\s?[^\s].*\.\s?[A-Za-z0-9]", text) is not None
     if kind == 1:
         return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
     return 13 <= len(digits) <= 19 and luhn_valid(digits) if kind == 2 else 8 <= len(digits) <= 15
 
 
-def all_spans(text: str, tagger: SequenceTagger | None) -> tuple[list, list]:
-    """The rules' spans, and with them the tagger's that overlap none of them."""
-    base = rule_spans(text)
-    more = []
+def tagger_spans(texts: Iterable[str], tagger: SequenceTagger) -> Iterator[tuple[int, int, int, int]]:
+    """(text's number, kind, start, end) of what the tagger finds; short stretches go through it together."""
+    held, windows = [], 0
+
+    def found() -> Iterator[tuple[int, int, int, int]]:
+        for (row, start, stretch), tags in zip(held, decoded([h[2] for h in held], tagger), strict=True):
+            for kind, a, b in tagged_spans(tags, 0):
+                if _plausible(kind, stretch[a:b]):
+                    yield row, kind, start + a, start + b
+
+    for row, text in enumerate(texts):
+        for start, end in stretches(text):
+            held.append((row, start, text[start:end]))
+            windows += len(window_starts(end - start))
+            if windows >= WINDOWS_TOGETHER:
+                yield from found()
+                held, windows = [], 0
+    if held:
+        yield from found()
+
+
+def with_more(base: list[tuple[int, int, int]], more: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The rules' spans, and with them those others that overlap none of them."""
     taken = sorted((a, b) for _, a, b in base)
-    starts, ends = [a for a, _ in taken], np.maximum.accumulate([b for _, b in taken]) if taken else []
-    for start, end in stretches(text) if tagger else ():
-        codes = windows_of(text, start, end)
-        tags = np.concatenate([tagger.decode(codes[k : k + 512]) for k in range(0, len(codes), 512)])
-        for kind, a, b in tagged_spans(reconciled(tags, end - start), start):
-            before = int(np.searchsorted(starts, b)) if taken else 0
-            if _plausible(kind, text[a:b]) and not (before and ends[before - 1] > a):
-                more.append((kind, a, b))
-    return base, sorted(base + more)
+    starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+    return sorted(base + [(k, a, b) for k, a, b in more if not (before := bisect_left(starts, b)) or ends[before - 1] <= a])
+
+
+def rewritten(text: str, spans: list[tuple[int, int, int]]) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with its spans written otherwise, and where they are then; of overlapping spans only the first stays."""
+    parts, moved, size, done = [], [], 0, 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        if start < done:
+            continue
+        forms = REWRITTEN[kind]
+        new = re.sub(*forms[crc32(text[start:end].encode()) % len(forms)], text[start:end])
+        parts += [text[done:start], new]
+        size += start - done + len(new)
+        moved.append((kind, size - len(new), size))
+        done = end
+    return "".join([*parts, text[done:]]), moved
 
 
 def train_tagger(documents: DataFrame, text_column: str = "text", key_column: str = "doc_id", sampled: int = 20_000,
                  most_windows: int = 3000) -> SequenceTagger | None:
     """Learn from windows of about ``sampled`` documents, labelled by the rules' spans; None if they hold no span.
 
-    Equal windows count once. Up to half of the windows hold spans, the same number for every kind that has enough.
+    Texts with spans are read twice, the second time with the spans rewritten. Equal windows count once. Up to half of the windows hold spans, the same number for every kind that has enough.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, kinds = [], []
             for text in batch.column(0).to_pylist():
-                tags = np.zeros(len(text) + WINDOW, np.uint8)
-                for kind, start, end in rule_spans(text):
-                    tags[start], tags[start + 1 : end] = 2 * kind + 1, 2 * kind + 2
-                for start, end in stretches(text):
-                    codes = windows_of(text, start, end).astype(np.uint8)
-                    for row, at in zip(codes, window_starts(start, end), strict=True):
-                        own = np.where(np.arange(at, at + WINDOW) < end, tags[at : at + WINDOW], 0).astype(np.uint8)
-                        rows.append(row.tobytes() + own.tobytes())
-                        kinds.append(sum(1 << k for k in range(len(KINDS)) if ((own + 1) // 2 == k + 1).any()))
+                spans = rule_spans(text)
+                for version, marked in [(text, spans), rewritten(text, spans)][: 2 if spans else 1]:
+                    tags = np.zeros(len(version) + WINDOW, np.uint8)
+                    for kind, start, end in marked:
+                        tags[start], tags[start + 1 : end] = 2 * kind + 1, 2 * kind + 2
+                    for start, end in stretches(version):
+                        for codes, at in zip(windows_of(version[start:end]), window_starts(end - start), strict=True):
+                            own = tags[start + at : start + at + WINDOW] * (np.arange(at, at + WINDOW) < end - start).astype(np.uint8)
+                            rows.append(codes.tobytes() + own.tobytes())
+                            kinds.append(sum(1 << k for k in range(len(KINDS)) if ((own + 1) // 2 == k + 1).any()))
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(kinds, pa.int32())], ["row", "kinds"])
 
     share = int(min(1.0, sampled / max(1, documents.count())) * (1 << 20))
@@ -183,12 +248,16 @@ def find_personal_data(documents: DataFrame, tagger: SequenceTagger | None, id_c
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            texts = (t.as_py() or "" for t in batch.column(1))
+            more = defaultdict(list)
+            for row, *span in tagger_spans(texts, tagger) if tagger else ():
+                more[row].append(tuple(span))
             counts, digests, spans = [], [], []
-            for text in batch.column(1):
-                base, every = all_spans(text.as_py() or "", tagger)
+            for row, text in enumerate(batch.column(1)):
+                base = rule_spans(text.as_py() or "")
                 counts.append([sum(s[0] == k for s in base) for k in range(len(KINDS))])
                 digests.append(hashlib.sha256(named(base).encode()).hexdigest())
-                spans.append(named(every))
+                spans.append(named(with_more(base, more[row])))
             numbers = np.array(counts, np.int64).reshape(-1, len(KINDS)).T
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers), pa.array(digests, pa.string()), pa.array(spans, pa.string())],
                                              ["doc_id", *[f"n_{k}" for k in KINDS], "base_sha256", "spans"])

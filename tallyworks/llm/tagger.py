@@ -107,13 +107,17 @@ class SequenceTagger:
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         """The most likely tags of every sequence."""
-        scores, moves = self.scores(codes), self.weights["moves"]
+        return self.best_tags(self.scores(codes))
+
+    def best_tags(self, scores: np.ndarray) -> np.ndarray:
+        """The best path of tags through every sequence's scores."""
+        moves = self.weights["moves"]
         best, came = scores[:, 0], []
         for t in range(1, scores.shape[1]):
             paths = best[:, :, None] + moves
-            came.append(paths.argmax(axis=1))
+            came.append(paths.argmax(axis=1).astype(np.uint8))
             best = paths.max(axis=1) + scores[:, t]
         tags = [best.argmax(axis=1)]
         for back in reversed(came):
-            tags.append(back[np.arange(len(codes)), tags[-1]])
+            tags.append(back[np.arange(len(scores)), tags[-1]])
         return np.stack(tags[::-1], axis=1)
