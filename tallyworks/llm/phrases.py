@@ -81,9 +81,10 @@ def _count(data: bytes, lang: str, sizes: range, known: np.ndarray, before: np.n
 
     if named and 1 in sizes:
         yield pa.RecordBatch.from_pydict({"lang": [lang], "size": pa.array([0], pa.int32()), "phrase": [""], "hash": [0], "n": [int(word.sum())]})
-    # Per position: the number of the phrase that begins there, and whether it is known now, and was before.
+    # Per position: the number of the phrase that begins there, and whether it is known now, and was before. One that was not
+    # counted before was not known either, even where its bit was set for another phrase.
     phrase, hashes, at = codes, word_hashes, np.flatnonzero(word)
-    old = np.zeros(len(codes), bool)
+    repeated, old = np.ones(len(at), bool), np.zeros(len(codes), bool)
     for size in range(1, sizes.stop):
         if size > 1:
             at = np.flatnonzero(now[:-1] & now[1:])
@@ -104,6 +105,7 @@ def _count(data: bytes, lang: str, sizes: range, known: np.ndarray, before: np.n
         begins[at] = True
         now = begins & _known(known, hashes)[phrase]
         if before is not None:
+            begins[at] = repeated
             old = begins & _known(before, hashes)[phrase]
 
 

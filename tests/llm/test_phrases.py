@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from tallyworks.llm import phrases
 
 
@@ -67,6 +69,20 @@ def test_long_texts_are_read_in_slices(monkeypatch):
     assert pieces == [b"one two", b" three four"] + [b" one two", b" three four"] * 19 + [b"x" * 120, b"a", b"b"]
 
 
+def test_a_phrase_reached_late_is_extended_though_it_shares_its_bit():
+    """``new york`` was not counted before, as ``new`` was not known, but another phrase had set its bit."""
+    none, every = np.zeros(2**phrases.FILTER_BITS // 8, np.uint8), np.full(2**phrases.FILTER_BITS // 8, 255, np.uint8)
+
+    def counted(*choice):
+        return {r["phrase"]: r["hash"] for b in phrases._count(b"new york city", "en", *choice) for r in b.to_pylist()}
+
+    hashes, before = counted(range(1, 6), every, None, every), none.copy()
+    for phrase in ("york", "city", "york city", "new york"):
+        place = (hashes[phrase] % 2**64) >> (64 - phrases.FILTER_BITS)
+        before[place >> 3] |= 1 << (place & 7)
+    assert set(counted(range(2, 6), every, before, every)) == {"new york", "new york city"}
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, l, r, n = 7 * 10**11 + 1, 8 * 10**11 + 3, 9 * 10**11 + 7, 9 * 10**15 + 11
     rows = [("en", 0, "", n), ("en", 1, "p", l), ("en", 1, "q", r), ("en", 2, "p q", a)]
