@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tallyworks.plans import audits, dictionary, items, manufacturing
+from tallyworks.sources import payloads
 from tallyworks.tables import ParquetTables
 from tests.conftest import table_dir
 
@@ -68,3 +69,9 @@ def test_refresh_extract_window_reaches_the_scan(small, plan_text):
     text = plan_text(extract)
     assert "GreaterThanOrEqual(transaction_date,2025-06-01T00:00)" in text
     assert "LessThanOrEqual(transaction_date,2025-06-15T00:00)" in text
+
+
+def test_type_inference_does_not_sort_cells(spark, plan_text):
+    records = spark.createDataFrame([], payloads.RECORD_SCHEMA)
+    above_cells = plan_text(payloads.csv_infer_types(records)).split("Generate")[0]
+    assert re.findall(r"(\w+Aggregate|Sort) ", above_cells)[-1] == "HashAggregate"
