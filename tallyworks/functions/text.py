@@ -51,7 +51,11 @@ def double_text(col: Column) -> Column:
     the same double is kept (trailing zeros dropped), so the digits do not depend on how the JVM
     prints doubles (older JVMs sometimes print one digit too many). Subnormal values, whose printed
     digits can be off in the last place, try every length from 1 digit up. NaN gives NULL.
+
+    Where the JVM prints at most 15 digits without an exponent, these are that text already; most numbers need no more than this.
     """
+    printed = col.cast("string")
+    short = (F.length(printed) <= 16) & ~printed.contains("E")
     def digits(n: int) -> Column:
         return F.format_string(f"%.{n - 1}e", col)
 
@@ -67,6 +71,8 @@ def double_text(col: Column) -> Column:
     subnormal = (col != 0) & (F.abs(col) < F.lit(2.2250738585072014e-308))
     finite = ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
     return (F.when(F.isnan(col), F.lit(None).cast("string"))
+            .when(short & printed.endswith(".0"), F.substr(printed, F.lit(1), F.length(printed) - 2))
+            .when(short & ~printed.endswith("0"), printed)
             .when(subnormal, plain_decimal_text(any_length))
             .when(finite, plain_decimal_text(first_fit(15)))
             .otherwise(col.cast("string")))

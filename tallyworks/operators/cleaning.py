@@ -21,8 +21,12 @@ BLANK_TEXT = r"(?U)^[\s\x{1c}-\x{1f}]*$"
 
 
 def blank_to_null(col: Column) -> Column:
-    """NULL for blank text and the placeholders ``nan``, ``None``, ``NaT``; other text is not trimmed."""
-    return F.when(col.rlike(BLANK_TEXT) | col.isin(PLACEHOLDER_TEXT), F.lit(None).cast("string")).otherwise(col)
+    """NULL for blank text and the placeholders ``nan``, ``None``, ``NaT``; other text is not trimmed.
+
+    Text that begins with a visible ASCII character is not blank; comparing it is far cheaper than matching the pattern.
+    """
+    blank = ~((col >= "!") & (col < "\x7f")) & col.rlike(BLANK_TEXT)
+    return F.when(blank | col.isin(PLACEHOLDER_TEXT), F.lit(None).cast("string")).otherwise(col)
 
 
 @lru_cache(maxsize=10_000)

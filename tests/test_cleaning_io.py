@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions import rules
 from tallyworks.functions.names import dedupe_names, dedupe_names_col, normalize_name
 from tallyworks.functions.text import double_text
-from tallyworks.operators.cleaning import clean_extract
+from tallyworks.operators.cleaning import blank_to_null, clean_extract
 from tallyworks.sources import files
 from tests.conftest import table_dir
 
@@ -259,3 +259,15 @@ def test_ageing_buckets_match_thresholds(spark, hours):
     got = [r[0] for r in spark.createDataFrame([(h,) for h in hours], "h double")
            .select(rules.ageing_bucket(F.col("h"))).collect()]
     assert got == [_bucket(h) for h in hours]
+
+
+def test_quick_texts_equal_the_careful_ones(spark):
+    """Numbers and texts on both sides of the limits up to which the JVM's text or a plain comparison is enough."""
+    numbers = {0.0: "0", 5.0: "5", -12.5: "-12.5", 0.001: "0.001", 0.002: "0.002", 0.0001: "0.0001", 1e7: "10000000", 1234567.0: "1234567",
+               0.1 + 0.2: "0.30000000000000004", 123456.789012345: "123456.789012345", -1234.56789012345: "-1234.56789012345",
+               2.0**60: "1152921504606847000", float("inf"): "Infinity", float("nan"): None}
+    frame = spark.createDataFrame([(k, n) for k, n in enumerate([*numbers, -0.0])], "k int, n double").orderBy("k")
+    assert [r[0] for r in frame.select(double_text(F.col("n"))).collect()] == [*numbers.values(), "-0"]
+    texts = {"": None, " ": None, "\t \x1c": None, "nan": None, "None": None, " a": " a", "!": "!", "~ ": "~ ", "\x7f": "\x7f", "é": "é"}
+    frame = spark.createDataFrame(list(enumerate(texts)), "k int, t string").orderBy("k")
+    assert [r[0] for r in frame.select(blank_to_null(F.col("t"))).collect()] == list(texts.values())
