@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import credentials, languages, mixing, packing, simhash
-from tallyworks.llm.tables import read_table, written
+from tallyworks.llm.tables import in_files, places, read_table, repeated_in_place, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,16 +26,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of every near-duplicate group, once if its row is repeated.
 
-    Rows are told apart by id and text, so a group whose ids are null or repeated keeps one document too.
+    Rows are told apart by id, text and place, so a group whose ids are null or repeated keeps one document too.
     """
-    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    docs = in_files(docs)
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"), *places(docs))
     groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle_words=4, radius=4)
-    first = written(groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.xxhash64("doc_id").alias("row")).count(), "first-documents")
-    kept = (docs.select(F.struct("*").alias("document"), F.xxhash64(row).alias("row")).join(first.select("row"), "row", "left_semi")
-            .select("row", *[F.col("document")[c].alias(f"c{k}") for k, c in enumerate(docs.columns)]))
-    if not first.where("count > 1").isEmpty():  # the same row again, with its id
-        kept = kept.dropDuplicates(["row"])
-    return kept.drop("row").toDF(*docs.columns)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.file", "doc_id.at", F.lit(1).alias("copies"))
+    return repeated_in_place(docs, first)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

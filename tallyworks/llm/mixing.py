@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.tables import read_table, written
+from tallyworks.llm.tables import in_files, places, read_table, repeated_in_place, written
 from tallyworks.llm.words import word_count
 
 def source_targets(sources: DataFrame, most_repeats: int) -> DataFrame:
@@ -78,13 +78,13 @@ def mixed_documents(documents: DataFrame, most_repeats: int = 3) -> DataFrame:
 
     Rows are told apart by id and text, so null and repeated ids do no harm; wholly equal rows are taken equally often.
     """
+    documents = in_files(documents)
     row = F.struct("doc_id", F.xxhash64("text").alias("text"))
-    sizes = documents.select(row.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
-    taken = (mix_sources(sizes, cycling_weights(documents), most_repeats).where("copies > 0")
-             .groupBy(F.xxhash64("doc_id").alias("row")).agg(F.max("copies").cast("int").alias("copies")))
-    copies = documents.select(F.struct("*").alias("document"), F.xxhash64(row).alias("row")).join(taken, "row")
-    return (copies.select("document", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*[F.col("document")[c].alias(c) for c in documents.columns]))
+    sizes = written(documents.select(row.alias("doc_id"), "source", word_count(F.col("text")).alias("size"), *places(documents)), "placed-sizes")
+    taken = (mix_sources(sizes.select("doc_id", "source", "size"), cycling_weights(sizes), most_repeats).where("copies > 0")
+             .groupBy(F.xxhash64("doc_id").alias("row")).agg(F.max("copies").alias("copies")))
+    copies = sizes.select(F.xxhash64("doc_id").alias("row"), "file", "at").join(taken, "row")
+    return repeated_in_place(documents, copies, most_repeats)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyworks.llm import mixing, packing
+from tallyworks.llm.tables import in_files, written
 from tests.conftest import table_dir
 
 
@@ -155,3 +156,31 @@ def test_pipeline_stages_return_documents(spark, odd_documents, no_documents):
         assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
         if source is documents:
             assert 0.5 * documents.count() < docs.select("doc_id").distinct().count() < documents.count()
+
+
+def test_choosing_documents_does_not_shuffle_their_texts(spark, capsys):
+    """The list of all chosen documents would be too large to send to every task here; their marks are not."""
+    text = F.concat_ws(" ", *[F.hex(F.xxhash64("id", F.lit(k))) for k in range(12)])
+    documents = written(spark.range(20_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.format_string("s%d", F.col("id") % 2).alias("source")), "many-texts")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        for chosen in (corpus_pipeline.keep_one_of_each_group(spark, documents, ""), mixing.mixed_documents(documents)):
+            capsys.readouterr()
+            chosen.explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+            assert chosen.select("doc_id").distinct().count() > 10_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_that_share_a_place_in_a_file_are_told_apart(spark):
+    texts = [(k, " ".join(f"word{k}x{n}" for n in range(60)), "s") for k in range(100)]
+    files = written(spark.createDataFrame([*texts, texts[0]], "doc_id bigint, text string, source string"), "repeated-rows")
+    assert in_files(files) is files
+    twice = files.distinct().crossJoin(spark.range(2)).select((F.col("doc_id") * 2 + F.col("id")).alias("doc_id"), "text", "source")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, twice, "").collect()
+    assert sorted(r.doc_id for r in kept) == [2 * k for k in range(100)]
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, files, "").collect()) == list(range(100))
+    assert sorted(r.doc_id for r in mixing.mixed_documents(files.distinct()).collect()) == list(range(100))
