@@ -9,6 +9,7 @@ hands on more of them. What is handed on meets in fewer tasks and is packed agai
 from __future__ import annotations
 
 import os
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -23,18 +24,35 @@ from pyspark.sql import functions as F
 from tallyworks.llm.tables import field_type, read_table, written
 
 CACHED_WORDS = 1_000_000
+SLICE_BYTES = 16_000_000
 END_ID = 1
+MARKS = ".,:;!?$%&*#)\"'"
 # Byte-level tokenizers write each byte as a printable character: itself where it has one, else from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = {b: chr(b) for b in PRINTABLE} | {b: chr(256 + k) for k, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
 
 
+def little_endian(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def ends_as_letter(character: str) -> bool:
     """Whether a letter still ends in a letter once the tokenizer has normalised it. Some, such as the dotted capital I, end
     in a combining mark then, which joins the punctuation behind it."""
     return character.isalpha() and unicodedata.normalize("NFC", character).lower()[-1].isalpha()
 
 
+def plain_letters(word: str) -> str:
+    """The word as the tokenizer's model takes it if it has only letters that normalising just lower-cases, else nothing."""
+    if word.isascii():
+        return word.lower() if word.isalpha() else ""
+    small = word.lower()
+    # Python lower-cases a capital sigma at a word's end to another letter than elsewhere.
+    if not (word.isalpha() and small.isalpha() and small.islower() and "Σ" not in word and unicodedata.is_normalized("NFC", word)):
+        return ""
+    return "".join([BYTE_CHARACTERS[b] for b in small.encode()])
+
+
 class WordIds(dict):
     """Token ids of words as bytes, looked up by word; for tokenizers that never join text across white space."""
 
@@ -43,24 +61,38 @@ class WordIds(dict):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".,!" and ends_as_letter(word[-2]):
-            ids = self[word[:-1]] + self[word[-1]]  # letters and marks are always tokens of their own
-        elif word.isalpha() and word.islower() and unicodedata.is_normalized("NFC", word):
-            plain = "".join([BYTE_CHARACTERS[b] for b in word.encode()])
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(plain)], "<u4").tobytes()
+        letters = word.rstrip(MARKS)
+        if letters and letters != word and ends_as_letter(letters[-1]):
+            ids = self[letters] + self[word[len(letters):]]  # letters and marks are always tokens of their own
+        elif plain := plain_letters(word):
+            ids = little_endian([t.id for t in self.model.tokenize(plain)])
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = little_endian(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of the text, with the end-of-document id behind them."""
-        words = text.replace("\n", " ").split(" ")
-        return b"".join(map(self.__getitem__, words)) + END_ID.to_bytes(4, "little")
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Little-endian 32-bit ids of every text; each different word is looked up once for all of them."""
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.values.dictionary_encode()
+        ids = pa.array(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), pa.scalar(b"", pa.large_binary()))
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in slices whose texts, in the second column, begin within ``most_bytes`` of each other."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        slices = (np.cumsum(sizes) - sizes) // most_bytes
+        edges = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(edges, edges[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
 
 
 def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = 4096, id_column: str = "doc_id",
@@ -68,10 +100,10 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = 4096
     """(doc_id, piece, start, length, ids_crc32) for every piece of every document; a null text counts as empty."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(tokenizer_json)
-        for batch in batches:
+        for batch in in_slices(batches):
             rows, pieces = [], []
-            for row, text in enumerate(batch.column(1)):
-                ids = words.encode(text.as_py() or "")
+            for row, text_ids in enumerate(words.encode(batch.column(1).fill_null(""))):
+                ids = text_ids.as_py() + END_ID.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append(row)
