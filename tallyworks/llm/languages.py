@@ -148,7 +148,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, text_c
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, score, mixed = [], [], []
-            for texts in in_chunks([t or b"" for t in batch.column(1).to_pylist()], most_bytes):
+            for texts in in_chunks((t.as_py() or b"" for t in batch.column(1)), most_bytes):
                 if model is None:
                     shares = np.zeros((len(texts), 1))
                 else:
@@ -159,12 +159,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, text_c
                 for row in shares:
                     order = [k for k in np.argsort(-row, kind="stable") if row[k] >= 0.005]
                     mixed.append(" ".join(f"{model.languages[k]}:{row[k]:.2f}" for k in order))
-            known = np.array([t is not None for t in batch.column(1).to_pylist()]) & np.array([b is not None for b in best])
+            known = batch.column(1).is_valid().to_numpy(zero_copy_only=False) & np.array([b is not None for b in best])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([b if k else UNKNOWN for b, k in zip(best, known, strict=True)], pa.string()),
                  pa.array(np.where(known, np.clip(score, 0, 1), 0.0)),
                  pa.array([m if k else "" for m, k in zip(mixed, known, strict=True)], pa.string())],
                 ["document", "language", "score", "languages"])
+        pa.default_memory_pool().release_unused()  # the Python process stays for later tasks
 
     lettered = F.when(F.col(text_column).rlike(r"\p{L}"), F.lower(text_column).cast("binary"))
     rows = documents.select(F.struct("*").alias("document"), lettered.alias("text"))

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.tables import field_type, read_table, written
 
-CACHED_WORDS = 1_000_000
-SLICE_BYTES = 16_000_000
+CACHED_WORDS = 500_000
+SLICE_BYTES = 4_000_000
 END_ID = 1
 MARKS = ".,:;!?$%&*#)\"'"
 # Byte-level tokenizers write each byte as a printable character: itself where it has one, else from 256 on.
@@ -66,8 +66,9 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(MARKS)
         if letters and letters != word and ends_as_letter(letters[-1]):
-            ids = self[letters] + self[word[len(letters):]]  # letters and marks are always tokens of their own
-        elif plain := plain_letters(word):
+            # Letters and marks are always tokens of their own, so only these are remembered, not every word with marks behind it.
+            return self[letters] + self[word[len(letters):]]
+        if plain := plain_letters(word):
             ids = little_endian([t.id for t in self.model.tokenize(plain)])
         else:
             ids = little_endian(self.tokenizer.encode(word, add_special_tokens=False).ids)
@@ -112,6 +113,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = 4096
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(piece.astype(np.int32)),
                                               pa.array(start), pa.array(length), pa.array(crc)],
                                              ["doc_id", "piece", "start", "length", "ids_crc32"])
+        pa.default_memory_pool().release_unused()  # the Python process stays for later tasks
 
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(cut, f"doc_id {field_type(documents, id_column)}, piece int, start bigint, length bigint, ids_crc32 bigint")

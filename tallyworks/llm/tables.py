@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,16 +21,17 @@ def field_type(frame: DataFrame, column: str) -> str:
     return frame.select(column).schema[0].dataType.simpleString()
 
 
-def in_chunks(texts: list[bytes], most_bytes: int) -> Iterator[list[bytes]]:
-    """Consecutive texts holding up to ``most_bytes`` together; a longer text comes alone."""
-    start = size = 0
-    for at, text in enumerate(texts):
-        if at > start and size + len(text) > most_bytes:
-            yield texts[start:at]
-            start, size = at, 0
+def in_chunks(texts: Iterable[bytes], most_bytes: int) -> Iterator[list[bytes]]:
+    """Consecutive texts holding up to ``most_bytes`` together; a longer text comes alone. Texts are taken as they are needed."""
+    chunk, size = [], 0
+    for text in texts:
+        if chunk and size + len(text) > most_bytes:
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(text)
         size += len(text)
-    if texts:
-        yield texts[start:]
+    if chunk:
+        yield chunk
 
 
 def places(documents: DataFrame) -> list[Column]:

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyworks.llm import mixing, packing
-from tallyworks.llm.tables import in_files, written
+from tallyworks.llm.tables import in_chunks, in_files, written
 from tests.conftest import table_dir
 
 
@@ -145,6 +145,26 @@ def test_slices_hold_every_row_in_order():
     assert [s.num_rows for s in slices] == [4, 1, 2]
 
 
+def test_encoding_takes_little_memory_beside_its_texts():
+    texts = pa.array(["some words that come again and again " * 50] * 10_000)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+    words, usual = packing.WordIds(packing.read_tokenizer()), pa.default_memory_pool()
+    counted = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(counted)
+    try:
+        assert sum(len(words.encode(part.column(1))) for part in packing.in_slices(iter([batch]))) == len(texts)
+    finally:
+        pa.set_memory_pool(usual)
+    assert 0 < counted.max_memory() < 3 * texts.nbytes
+
+
+def test_chunks_take_texts_as_they_are_needed():
+    taken = []
+    chunks = in_chunks((taken.append(n) or b"x" * n for n in (5, 5, 1, 30, 0, 2, 9)), 10)
+    assert next(chunks) == [b"x" * 5] * 2 and taken == [5, 5, 1]
+    assert [list(map(len, c)) for c in chunks] == [[1], [30], [0, 2], [9]]
+
+
 def test_the_last_task_does_not_grow_with_pieces_over_a_third(spark, monkeypatch):
     """Two pieces of about 1,400 fill a sequence of 4096 as well as any packing can; nearly all settle in the first round."""
     handed = []
